@@ -69,6 +69,36 @@ def parse_series_lines(lines: DataFrame) -> Parsed:
     return Parsed(rows, _rejects(f, short, "too_few_fields"))
 
 
+def classify_series_value_lines(lines: DataFrame) -> DataFrame:
+    """Every value line with its status and, for good lines, typed fields.
+
+    Status is ``header`` for lines containing ``year``, ``too_few_fields``
+    for fewer than 4 tab fields, ``bad_year_or_period`` when the year or the
+    period number is not an integer, else ``ok``. ``footnote`` is the trimmed
+    field 4 of non-header lines.
+    """
+    c = split_fields(F.col("line"), "\t", trim="jvm")
+    period_digits = F.substring(field(c, 2), 2, 1 << 30)
+    status = (
+        F.when(F.col("line").contains(VALUE_MARKER), F.lit("header"))
+        .when(F.size(c) < 4, F.lit("too_few_fields"))
+        .when(~is_integer(field(c, 1)) | ~is_integer(period_digits), F.lit("bad_year_or_period"))
+        .otherwise(F.lit("ok"))
+    )
+    good = status == "ok"
+    return lines.select(
+        "source",
+        "line_no",
+        "line",
+        status.alias("status"),
+        F.when(good, field(c, 0)).alias("series_id"),
+        F.when(good, field(c, 1).try_cast("int")).alias("year"),
+        F.when(good, period_digits.try_cast("int")).alias("period"),
+        F.when(good, number_or(field(c, 3), None)).alias("value"),
+        F.when(status != "header", field(c, 4)).alias("footnote"),
+    )
+
+
 def parse_series_value_lines(lines: DataFrame) -> Parsed:
     """Series id, year, period number and value of the monthly value files.
 
@@ -77,29 +107,14 @@ def parse_series_value_lines(lines: DataFrame) -> Parsed:
     fewer than 4 fields, a non-integer year or a non-integer period number are
     quarantined.
     """
-    f = _split_tab_lines(lines, VALUE_MARKER)
-    c = F.col("_f")
-    period_digits = F.substring(field(c, 2), 2, 1 << 30)
-    bad = (F.size(c) < 4) | ~is_integer(field(c, 1)) | ~is_integer(period_digits)
-    rows = f.where(~bad).select(
-        "source",
-        "line_no",
-        field(c, 0).alias("series_id"),
-        field(c, 1).try_cast("int").alias("year"),
-        period_digits.try_cast("int").alias("period"),
-        number_or(field(c, 3), None).alias("value"),
+    classified = classify_series_value_lines(lines)
+    rows = classified.where(F.col("status") == "ok").select("source", "line_no", "series_id", "year", "period", "value")
+    rejects = classified.where(F.col("status").isin("too_few_fields", "bad_year_or_period")).select(
+        "source", "line_no", "line", F.col("status").alias("reason")
     )
-    reason = F.when(F.size(c) < 4, F.lit("too_few_fields")).otherwise(F.lit("bad_year_or_period"))
-    rejects = f.where(bad).select("source", "line_no", "line", reason.alias("reason"))
     return Parsed(rows, rejects)
 
 
-def series_value_footnotes(lines: DataFrame) -> DataFrame:
-    """The trimmed footnote field (4) of each parsed value line."""
-    f = _split_tab_lines(lines, VALUE_MARKER)
-    return f.select("source", "line_no", field(F.col("_f"), 4).alias("footnote"))
-
-
 def read_series_value_csv_lines(lines: DataFrame) -> DataFrame:
     """The value files read as headed, tab-separated CSV with a declared schema.
 
