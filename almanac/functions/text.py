@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that the JVM's String.trim removes: U+0000 through U+0020.
-_JVM_BLANK_ENDS = "\\A[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
+JVM_BLANKS = "".join(chr(c) for c in range(0x21))
 
 # An optional sign and decimal digits.
 INTEGER_PATTERN = "\\A[+-]?[0-9]+\\z"
@@ -16,7 +16,7 @@ NUMBER_PATTERN = "\\A[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 def jvm_trim(col: Column) -> Column:
     """Strip U+0000..U+0020 from both ends (tabs, CR and NUL included)."""
-    return F.regexp_replace(col, _JVM_BLANK_ENDS, "")
+    return F.trim(col, F.lit(JVM_BLANKS))
 
 
 def drop_trailing_cr(col: Column) -> Column:
@@ -24,24 +24,37 @@ def drop_trailing_cr(col: Column) -> Column:
     return F.when(col.endswith("\r"), col.substr(F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
-def split_fields(col: Column, sep: str, trim: str | None = None) -> Column:
-    """Split on a literal separator, keeping empty trailing fields.
+def split_fields(col: Column, sep: str) -> Column:
+    """Split on a literal one-character separator, keeping empty trailing
+    fields. A plain character that is not a regex metacharacter takes the
+    JVM's fast non-regex split."""
+    pattern = sep if sep not in ".$|()[{^?*+\\" else "\\" + sep
+    return F.split(col, pattern, -1)
 
-    ``trim`` is ``"space"`` for SQL trim (spaces only), ``"jvm"`` for the JVM
-    rule, or ``None`` to keep fields as they are.
+
+def field(fields: Column, i: int, trim: str | None = None) -> Column:
+    """Zero-based field ``i`` of a split array; null past the end.
+
+    ``trim`` is ``"space"`` for SQL trim (spaces only), ``"jvm"`` for the
+    JVM rule, or ``None`` to keep the field as it is.
     """
-    pattern = "\\Q" + sep + "\\E"
-    parts = F.split(col, pattern, -1)
+    value = F.get(fields, i)
     if trim == "space":
-        return F.transform(parts, lambda x: F.trim(x))
+        return F.trim(value)
     if trim == "jvm":
-        return F.transform(parts, jvm_trim)
-    return parts
+        return jvm_trim(value)
+    return value
 
 
-def field(fields: Column, i: int) -> Column:
-    """Zero-based field ``i`` of a split array; null past the end."""
-    return F.get(fields, i)
+def with_computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that later filters and projections use many times.
+
+    The values are produced by a one-row generator, so the optimizer cannot
+    copy their expressions into pushed-down filters: each is evaluated once
+    per row however often it is referenced.
+    """
+    packed = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
 
 
 def is_integer(col: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from almanac.functions.text import field, is_integer, number_or, split_fields
+from almanac.functions.text import field, is_integer, number_or, split_fields, with_computed_once
 from almanac.sources.parsed import Parsed
 
 AREA_MARKER = "area_type"
@@ -34,9 +34,7 @@ SERIES_VALUE_CSV_SCHEMA = T.StructType(
 
 
 def _split_tab_lines(lines: DataFrame, marker: str) -> DataFrame:
-    return lines.where(~F.col("line").contains(marker)).withColumn(
-        "_f", split_fields(F.col("line"), "\t", trim="jvm")
-    )
+    return lines.where(~F.col("line").contains(marker)).withColumn("_f", split_fields(F.col("line"), "\t"))
 
 
 def _rejects(df: DataFrame, bad, reason: str) -> DataFrame:
@@ -48,7 +46,7 @@ def parse_area_lines(lines: DataFrame) -> Parsed:
     f = _split_tab_lines(lines, AREA_MARKER)
     short = F.size("_f") < 3
     rows = f.where(~short).select(
-        "source", "line_no", field(F.col("_f"), 1).alias("area_code"), field(F.col("_f"), 2).alias("area_text")
+        "source", "line_no", field(F.col("_f"), 1, trim="jvm").alias("area_code"), field(F.col("_f"), 2, trim="jvm").alias("area_text")
     )
     return Parsed(rows, _rejects(f, short, "too_few_fields"))
 
@@ -61,10 +59,10 @@ def parse_series_lines(lines: DataFrame) -> Parsed:
     rows = f.where(~short).select(
         "source",
         "line_no",
-        field(c, 0).alias("series_id"),
-        field(c, 2).alias("area_code"),
-        field(c, 3).alias("measure_code"),
-        field(c, 6).alias("title"),
+        field(c, 0, trim="jvm").alias("series_id"),
+        field(c, 2, trim="jvm").alias("area_code"),
+        field(c, 3, trim="jvm").alias("measure_code"),
+        field(c, 6, trim="jvm").alias("title"),
     )
     return Parsed(rows, _rejects(f, short, "too_few_fields"))
 
@@ -75,27 +73,34 @@ def classify_series_value_lines(lines: DataFrame) -> DataFrame:
     Status is ``header`` for lines containing ``year``, ``too_few_fields``
     for fewer than 4 tab fields, ``bad_year_or_period`` when the year or the
     period number is not an integer, else ``ok``. ``footnote`` is the trimmed
-    field 4 of non-header lines.
+    field 4 of non-header lines. Intermediates are staged as columns so each
+    is computed once per line.
     """
-    c = split_fields(F.col("line"), "\t", trim="jvm")
-    period_digits = F.substring(field(c, 2), 2, 1 << 30)
+    split = lines.select("source", "line_no", "line", split_fields(F.col("line"), "\t").alias("_parts"))
+    fields = split.select(
+        "source", "line_no", "line", F.size("_parts").alias("_n"),
+        *[field(F.col("_parts"), i, trim="jvm").alias(f"_f{i}") for i in range(5)],
+    )
+    f = {i: F.col(f"_f{i}") for i in range(5)}
+    staged = fields.withColumn("_period", F.substring(f[2], 2, 1 << 30))
     status = (
         F.when(F.col("line").contains(VALUE_MARKER), F.lit("header"))
-        .when(F.size(c) < 4, F.lit("too_few_fields"))
-        .when(~is_integer(field(c, 1)) | ~is_integer(period_digits), F.lit("bad_year_or_period"))
+        .when(F.col("_n") < 4, F.lit("too_few_fields"))
+        .when(~is_integer(f[1]) | ~is_integer(F.col("_period")), F.lit("bad_year_or_period"))
         .otherwise(F.lit("ok"))
     )
-    good = status == "ok"
-    return lines.select(
-        "source",
-        "line_no",
-        "line",
-        status.alias("status"),
-        F.when(good, field(c, 0)).alias("series_id"),
-        F.when(good, field(c, 1).try_cast("int")).alias("year"),
-        F.when(good, period_digits.try_cast("int")).alias("period"),
-        F.when(good, number_or(field(c, 3), None)).alias("value"),
-        F.when(status != "header", field(c, 4)).alias("footnote"),
+    marked = staged.withColumn("_status", status)
+    good = F.col("_status") == "ok"
+    typed = {
+        "status": F.col("_status"),
+        "series_id": F.when(good, f[0]),
+        "year": F.when(good, f[1].try_cast("int")),
+        "period": F.when(good, F.col("_period").try_cast("int")),
+        "value": F.when(good, number_or(f[3], None)),
+        "footnote": F.when(F.col("_status") != "header", f[4]),
+    }
+    return with_computed_once(marked.select("source", "line_no", "line", "_status", "_period", *f.values()), typed).select(
+        "source", "line_no", "line", *typed
     )
 
 

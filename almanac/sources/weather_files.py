@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.functions.text import drop_trailing_cr, field, is_integer, is_number, number_or, split_fields
+from almanac.functions.text import (
+    drop_trailing_cr,
+    field,
+    is_integer,
+    is_number,
+    number_or,
+    split_fields,
+    with_computed_once,
+)
 from almanac.sources.parsed import Parsed
 
 HEADER_MARKER = "Day"
@@ -37,34 +45,42 @@ def classify_weather_lines(lines: DataFrame) -> DataFrame:
     is a header; fewer than 10 comma fields is rejected; a ``.`` in field 7,
     8 or 9 drops the day silently; non-integer fields 0, 1, 2, 4 or
     non-numeric 7, 8, 9 are rejected.
+
+    The work is staged so each intermediate (the split, each trimmed field,
+    the status) is a column computed once per line and then referenced.
     """
-    text = drop_trailing_cr(F.col("line"))
-    f = split_fields(text, ",", trim="space")
-    temps = [field(f, i) for i in (7, 8, 9)]
-    ints_ok = is_integer(field(f, 0)) & is_integer(field(f, 1)) & is_integer(field(f, 2)) & is_integer(field(f, 4))
-    nums_ok = is_number(temps[0]) & is_number(temps[1]) & is_number(temps[2])
+    text = lines.select("source", "line_no", "line", drop_trailing_cr(F.col("line")).alias("_text"))
+    split = text.select("*", split_fields(F.col("_text"), ",").alias("_parts"))
+    fields = split.select(
+        "source", "line_no", "line", "_text", F.size("_parts").alias("_n"),
+        *[field(F.col("_parts"), i, trim="space").alias(f"_f{i}") for i in range(FIELD_COUNT)],
+    )
+    f = {i: F.col(f"_f{i}") for i in range(FIELD_COUNT)}
+    ints_ok = is_integer(f[0]) & is_integer(f[1]) & is_integer(f[2]) & is_integer(f[4])
+    nums_ok = is_number(f[7]) & is_number(f[8]) & is_number(f[9])
     status = (
-        F.when(text.contains(HEADER_MARKER), F.lit(STATUS_HEADER))
-        .when(F.size(f) < FIELD_COUNT, F.lit(STATUS_TOO_SHORT))
-        .when((temps[0] == MISSING) | (temps[1] == MISSING) | (temps[2] == MISSING), F.lit(STATUS_MISSING))
+        F.when(F.col("_text").contains(HEADER_MARKER), F.lit(STATUS_HEADER))
+        .when(F.col("_n") < FIELD_COUNT, F.lit(STATUS_TOO_SHORT))
+        .when((f[7] == MISSING) | (f[8] == MISSING) | (f[9] == MISSING), F.lit(STATUS_MISSING))
         .when(~(ints_ok & nums_ok), F.lit(STATUS_BAD_NUMBER))
         .otherwise(F.lit(STATUS_OK))
     )
-    good = status == STATUS_OK
-    return lines.select(
-        "source",
-        "line_no",
-        "line",
-        status.alias("status"),
-        F.when(good, field(f, 0).try_cast("int")).alias("day"),
-        F.when(good, field(f, 1).try_cast("int")).alias("doy"),
-        F.when(good, field(f, 2).try_cast("int")).alias("month"),
-        F.when(good, field(f, 4).try_cast("int")).alias("year"),
-        F.when(good, number_or(field(f, 5), NOT_A_NUMBER)).alias("precip"),
-        F.when(good, number_or(field(f, 6), NOT_A_NUMBER)).alias("snow"),
-        F.when(good, temps[0].try_cast("double")).alias("tave"),
-        F.when(good, temps[1].try_cast("double")).alias("tmax"),
-        F.when(good, temps[2].try_cast("double")).alias("tmin"),
+    marked = fields.withColumn("_status", status)
+    good = F.col("_status") == STATUS_OK
+    typed = {
+        "status": F.col("_status"),
+        "day": F.when(good, f[0].try_cast("int")),
+        "doy": F.when(good, f[1].try_cast("int")),
+        "month": F.when(good, f[2].try_cast("int")),
+        "year": F.when(good, f[4].try_cast("int")),
+        "precip": F.when(good, number_or(f[5], NOT_A_NUMBER)),
+        "snow": F.when(good, number_or(f[6], NOT_A_NUMBER)),
+        "tave": F.when(good, f[7].try_cast("double")),
+        "tmax": F.when(good, f[8].try_cast("double")),
+        "tmin": F.when(good, f[9].try_cast("double")),
+    }
+    return with_computed_once(marked.select("source", "line_no", "line", "_status", *f.values()), typed).select(
+        "source", "line_no", "line", *typed
     )
 
 
