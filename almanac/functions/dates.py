@@ -12,8 +12,19 @@ YEAR_PERIOD_DAYS = 365
 
 
 def parse_day(col: Column) -> Column:
-    """``yyyyMMdd`` text to a date; null unless it is 8 digits and a real day."""
-    return F.when(col.rlike("\\A[0-9]{8}\\z"), F.try_to_date(col, "yyyyMMdd"))
+    """``yyyyMMdd`` text to a date; null unless it is 8 digits and a real day.
+
+    Built from the digits with ``make_date`` after checking the month and the
+    day against the month's length, which gives the same days as parsing
+    with the ``yyyyMMdd`` pattern at a fraction of the cost.
+    """
+    year = F.substring(col, 1, 4).try_cast("int")
+    month = F.substring(col, 5, 2).try_cast("int")
+    day = F.substring(col, 7, 2).try_cast("int")
+    shaped = col.rlike("\\A[0-9]{8}\\z") & month.between(1, 12)
+    month_days = F.dayofmonth(F.last_day(F.when(shaped, F.make_date(year, month, F.lit(1)))))
+    real = shaped & day.between(F.lit(1), month_days)
+    return F.when(real, F.make_date(year, month, day))
 
 
 def year_of(date: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.functions.dates import parse_day
+from almanac.functions.text import with_computed_once
 from almanac.sources.parsed import Parsed
 
 OBSERVATION_COLUMNS = ["sid", "date", "element", "value", "mflag", "qflag", "sflag", "obs_time", "received_at"]
@@ -22,8 +23,12 @@ SENTINEL = -9999.0
 
 
 def with_day(observations: DataFrame) -> DataFrame:
-    """Add ``date``: the parsed day, null when obs_date is not a real day."""
-    return observations.withColumn("date", parse_day(F.col("obs_date")))
+    """Add ``date``: the parsed day, null when obs_date is not a real day.
+
+    The day is computed once per row even when a filter on it is pushed
+    down (see ``with_computed_once``).
+    """
+    return with_computed_once(observations, {"date": parse_day(F.col("obs_date"))})
 
 
 def valid_observations(observations: DataFrame) -> DataFrame:
@@ -44,12 +49,16 @@ def load_observations(observations: DataFrame) -> Parsed:
 
 
 def element_rows(observations: DataFrame, *elements: str, valid_day: bool = True, non_null: bool = False) -> DataFrame:
-    """Rows whose element text is exactly one of ``elements``."""
-    df = valid_observations(observations) if valid_day else with_day(observations)
+    """Rows whose element text is exactly one of ``elements``.
+
+    The element (and value) test comes first, so it reaches the Parquet scan
+    and only the kept rows have their day parsed.
+    """
     cond = F.col("element").isin(*elements)
     if non_null:
         cond = cond & F.col("value").isNotNull()
-    return df.where(cond)
+    picked = observations.where(cond)
+    return valid_observations(picked) if valid_day else with_day(picked)
 
 
 # DuckDB statement of the typed feed (rows with a real day), over a view
