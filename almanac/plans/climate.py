@@ -47,8 +47,13 @@ def _passes() -> F.Column:
 
 
 def fit_station_centres(spark: SparkSession, stations: DataFrame, k: int = CLUSTERS, seed: int = KMEANS_SEED) -> DataFrame:
-    """Fit k-means to station locations; centres: cluster, centre_lat, centre_lon."""
-    model = fit_kmeans(stations, ["lat", "lon"], k=k, seed=seed)
+    """Fit k-means to station locations; centres: cluster, centre_lat, centre_lon.
+
+    With fewer distinct locations than k, k is lowered to that number: more
+    centres than points cannot lower the cost, and the smaller fit is faster.
+    """
+    distinct_points = stations.select("lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL").distinct().count()
+    model = fit_kmeans(stations, ["lat", "lon"], k=max(1, min(k, distinct_points)), seed=seed)
     return centres_table(spark, model, ["centre_lat", "centre_lon"])
 
 

@@ -27,16 +27,22 @@ from almanac.sources.weather_files import REJECTED, STATUS_OK, classify_weather_
 from almanac.streaming.sinks import read_appended, read_current, start_append, start_upsert
 
 
-def observation_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """The observation feed arriving as Parquet files in ``folder``."""
-    return (
-        spark.readStream.schema(OBSERVATION_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    )
+def _file_stream(spark: SparkSession, schema, folder: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def observation_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The observation feed arriving as Parquet files in ``folder`` (a path
+    or glob); ``files_per_batch`` bounds the size of a micro-batch."""
+    return _file_stream(spark, OBSERVATION_SCHEMA, folder, files_per_batch)
 
 
-def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Text lines (source, line_no, line) arriving as Parquet files."""
-    return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _file_stream(spark, LINE_SCHEMA, folder, files_per_batch)
 
 
 def _sub(folder: str, name: str) -> str:
