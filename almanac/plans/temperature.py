@@ -274,7 +274,7 @@ _DUCK_READINGS = (
     "FROM hi JOIN lo ON hi.sid = lo.sid AND hi.date = lo.date) "
 )
 
-STATION_MEAN_TEMPERATURE_DUCKDB_SQL = _DUCK_READINGS + """
+STATION_MEAN_TEMPERATURE_PAIRWISE_DUCKDB_SQL = _DUCK_READINGS + """
 SELECT m.sid, m.tave, s.lat, s.lon, s.name
 FROM (SELECT sid, avg(tave_f) AS tave FROM pairs GROUP BY sid) m JOIN stations s ON m.sid = s.sid
 """
@@ -286,7 +286,7 @@ SELECT sid, count(*) AS pairs, stddev_pop(tmax) AS tmax_sd, stddev_pop(tmin) AS
 FROM pairs GROUP BY sid
 """
 
-STATION_YEARLY_MEAN_TEMPERATURE_DUCKDB_SQL = _DUCK_READINGS + """
+STATION_YEARLY_MEAN_TEMPERATURE_PAIRWISE_DUCKDB_SQL = _DUCK_READINGS + """
 SELECT m.sid, m.year, m.tave, m.pairs, s.lat, s.lon, s.name
 FROM (SELECT sid, CAST(year(date) AS INTEGER) AS year, avg(tave_f) AS tave, count(*) AS pairs
       FROM pairs GROUP BY sid, year(date)) m
@@ -333,3 +333,32 @@ STATION_YEARLY_PRECIP_DUCKDB_SQL = (
        count(*) FILTER (WHERE value IS NULL) AS null_values
 FROM obs WHERE element = 'PRCP' GROUP BY sid, year(date)"""
 )
+
+# The pair means again, from per-day counts and sums as the jobs compute them.
+# With exact sums both engines then round identically, so results agree to
+# the last bit rather than within a tolerance.
+_DUCK_DAYS = (
+    "WITH stations AS (" + STATION_CATALOG_DUCKDB_SQL + "), obs AS (" + VALID_OBSERVATIONS_DUCKDB_SQL + "), "
+    "sides AS (SELECT sid, date, element, count(*) AS n_rows, count(value) AS n_values, sum(value) AS total "
+    "FROM obs WHERE element IN ('TMAX', 'TMIN') GROUP BY sid, date, element), "
+    "days AS (SELECT hi.sid, hi.date, hi.n_rows * lo.n_rows AS pairs, hi.n_values * lo.n_values AS valid_pairs, "
+    "coalesce(lo.n_values * hi.total, 0.0) + coalesce(hi.n_values * lo.total, 0.0) AS pair_sum "
+    "FROM sides hi JOIN sides lo ON hi.sid = lo.sid AND hi.date = lo.date "
+    "WHERE hi.element = 'TMAX' AND lo.element = 'TMIN') "
+)
+_DUCK_MEAN = (
+    "CASE WHEN sum(valid_pairs) > 0 THEN sum(pair_sum) / CAST(sum(valid_pairs) AS DOUBLE) / 20.0 "
+    "* CAST(1.8 AS DOUBLE) + 32.0 END"
+)
+
+STATION_MEAN_TEMPERATURE_DUCKDB_SQL = _DUCK_DAYS + f"""
+SELECT m.sid, m.tave, s.lat, s.lon, s.name
+FROM (SELECT sid, {_DUCK_MEAN} AS tave FROM days GROUP BY sid) m JOIN stations s ON m.sid = s.sid
+"""
+
+STATION_YEARLY_MEAN_TEMPERATURE_DUCKDB_SQL = _DUCK_DAYS + f"""
+SELECT m.sid, m.year, m.tave, m.pairs, s.lat, s.lon, s.name
+FROM (SELECT sid, CAST(year(date) AS INTEGER) AS year, {_DUCK_MEAN} AS tave, CAST(sum(pairs) AS BIGINT) AS pairs
+      FROM days GROUP BY sid, year(date)) m
+JOIN stations s ON m.sid = s.sid
+"""

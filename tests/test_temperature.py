@@ -24,6 +24,23 @@ CASES = [
 ]
 
 
+PAIRWISE = [
+    ("station_mean_temperature", t.station_mean_temperature_job, t.STATION_MEAN_TEMPERATURE_PAIRWISE_DUCKDB_SQL),
+    (
+        "station_yearly_mean_temperature",
+        t.station_yearly_mean_temperature_job,
+        t.STATION_YEARLY_MEAN_TEMPERATURE_PAIRWISE_DUCKDB_SQL,
+    ),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", PAIRWISE, ids=[c[0] for c in PAIRWISE])
+def test_pair_means_match_mean_over_every_pair(spark, folder, name, job, sql):
+    root = data_dir(folder)
+    assert_same_rows(spark_rows(job(spark, root)), duck_rows(root, sql), rel=1e-8)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb(spark, folder, name, job, sql):
