@@ -13,7 +13,9 @@ and the amplitude is hypot(a, b). The moments are ordinary Spark aggregates
 (mergeable, computed with partial aggregation), so every group of a table is
 fitted in one aggregation instead of one model fit per group. The fit is
 unique only when the rows cover at least 3 distinct values of doy mod 365;
-below that a, b, c and the amplitude are null.
+below that a, b, c and the amplitude are null. The distinct days are kept
+as a 365-bit set in six ``bit_or`` words, so the check needs no collected
+sets.
 """
 
 from __future__ import annotations
@@ -50,15 +52,39 @@ def harmonic_moments(prefix: str, value: Column, date: Column, where: Column | N
         F.avg(s).alias(f"{prefix}_ms"),
         F.avg(c).alias(f"{prefix}_mc"),
         F.avg(y).alias(f"{prefix}_my"),
-        # At most 365 distinct values per group, so the set stays small.
-        F.size(F.collect_set(day)).alias(f"{prefix}_days"),
+        *_day_bitmap(prefix, day),
     ]
 
 
+_WORDS = (YEAR_PERIOD_DAYS + 63) // 64
+
+
+def _day_bitmap(prefix: str, day: Column) -> list[Column]:
+    """Which days of the cycle occur, as bits of six 64-bit words.
+
+    ``bit_or`` keeps a fixed-width buffer, so the whole profile stays in a
+    hash aggregation; the distinct-day count is the number of set bits.
+    """
+    one = F.lit(1).cast("long")
+    return [
+        F.bit_or(F.when((day >= 64 * w) & (day < 64 * (w + 1)), F.call_function("shiftleft", one, (day - 64 * w).cast("int")))).alias(f"{prefix}_w{w}")
+        for w in range(_WORDS)
+    ]
+
+
+def distinct_days(prefix: str) -> Column:
+    """Number of distinct days of the cycle seen by the moments ``prefix``."""
+    counts = [F.bit_count(F.coalesce(F.col(f"{prefix}_w{w}"), F.lit(0).cast("long"))) for w in range(_WORDS)]
+    total = counts[0]
+    for c in counts[1:]:
+        total = total + c
+    return total
+
+
 def harmonic_coefficients(prefix: str) -> dict[str, Column]:
     """Columns a, b, c and amplitude from the moments named by ``prefix``."""
-    m = {k: F.col(f"{prefix}_{k}") for k in ("vss", "vcc", "csc", "csy", "ccy", "ms", "mc", "my", "days")}
-    ok = m["days"] >= MIN_DISTINCT_DAYS
+    m = {k: F.col(f"{prefix}_{k}") for k in ("vss", "vcc", "csc", "csy", "ccy", "ms", "mc", "my")}
+    ok = distinct_days(prefix) >= MIN_DISTINCT_DAYS
     det = m["vss"] * m["vcc"] - m["csc"] * m["csc"]
     a = F.when(ok, F.try_divide(m["csy"] * m["vcc"] - m["ccy"] * m["csc"], det))
     b = F.when(ok, F.try_divide(m["ccy"] * m["vss"] - m["csy"] * m["csc"], det))
@@ -67,4 +93,5 @@ def harmonic_coefficients(prefix: str) -> dict[str, Column]:
 
 
 def moment_columns(prefix: str) -> list[str]:
-    return [f"{prefix}_{k}" for k in ("rows", "vss", "vcc", "csc", "csy", "ccy", "ms", "mc", "my", "days")]
+    names = ["rows", "vss", "vcc", "csc", "csy", "ccy", "ms", "mc", "my"] + [f"w{w}" for w in range(_WORDS)]
+    return [f"{prefix}_{k}" for k in names]
