@@ -7,10 +7,9 @@ are offered:
   and day, the product of the two sides. Duplicated readings multiply, which
   is the defined result. The join is a plain equi-join; adaptive execution
   splits a skewed key's partition at run time.
-- ``paired_days`` never builds the product. It first reduces each side to
-  per-day statistics (rows, non-null count, sum, mean, sum of squared
-  deviations), joins those one-to-one per day, and derives what statistics
-  over all pairs would be. A day with m highs and n lows contributes m * n
+- ``paired_days`` never builds the product. One aggregation per station-day
+  reduces both sides to statistics (rows, non-null count, sum, mean, sum of
+  squared deviations), from which statistics over all pairs follow. A day with m highs and n lows contributes m * n
   pairs without m * n rows ever existing, so a station that resends one day
   thousands of times costs nothing extra.
 
@@ -40,38 +39,37 @@ def pair_rows(highs: DataFrame, lows: DataFrame, key: list[str]) -> DataFrame:
     return hi.join(lo, key).select(*key, "tmax", "tmin", midrange_fahrenheit(F.col("tmax"), F.col("tmin")).alias("tave_f"))
 
 
-def day_side_stats(readings: DataFrame, key: list[str], weight: str | None = None, spread: bool = False) -> DataFrame:
-    """Per key and element: rows, non-null count and sum of ``value``.
-
-    With ``weight``, each row stands for that many identical readings. With
-    ``spread`` (unweighted only), also the mean and the sum of squared
-    deviations of the non-null values.
-    """
-    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    v = F.col("value")
-    aggs = [
-        F.sum(w).alias("rows"),
-        F.coalesce(F.sum(F.when(v.isNotNull(), w)), F.lit(0).cast("long")).alias("n"),
-        F.sum(v * w).alias("total"),
-    ]
-    if spread:
-        aggs += [F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2")]
-    return readings.groupBy(*key, "element").agg(*aggs)
-
-
 def paired_days(readings: DataFrame, key: list[str], weight: str | None = None, spread: bool = False) -> DataFrame:
     """One row per key having both a TMAX and a TMIN reading.
 
-    Columns: key..., x_* for the highs and y_* for the lows (rows, n, total,
-    and with ``spread`` mean and m2), plus ``pairs`` = x_rows * y_rows and
-    ``valid_pairs`` = x_n * y_n (pairs where both values are non-null), and
-    ``pair_sum`` = the sum of tmax + tmin over the valid pairs.
+    A single aggregation per key with conditional aggregates gives, for the
+    highs (x_*) and the lows (y_*): rows, n (non-null values) and total (sum
+    of values), and with ``spread`` (unweighted only) the mean and the sum of
+    squared deviations m2. With ``weight``, each row stands for that many
+    identical readings. Derived: ``pairs`` = x_rows * y_rows, ``valid_pairs``
+    = x_n * y_n (pairs with both values), ``pair_sum`` = sum of tmax + tmin
+    over the valid pairs.
     """
-    stats = day_side_stats(readings.where(F.col("element").isin(TMAX, TMIN)), key, weight, spread)
-    fields = ["rows", "n", "total"] + (["mean", "m2"] if spread else [])
-    hi = stats.where(F.col("element") == TMAX).select(*key, *[F.col(f).alias(f"x_{f}") for f in fields])
-    lo = stats.where(F.col("element") == TMIN).select(*key, *[F.col(f).alias(f"y_{f}") for f in fields])
-    days = hi.join(lo, key)
+    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    v = F.col("value")
+    zero = F.lit(0).cast("long")
+    aggs = []
+    for side, element in (("x", TMAX), ("y", TMIN)):
+        is_side = F.col("element") == element
+        aggs += [
+            F.coalesce(F.sum(F.when(is_side, w)), zero).alias(f"{side}_rows"),
+            F.coalesce(F.sum(F.when(is_side & v.isNotNull(), w)), zero).alias(f"{side}_n"),
+            F.sum(F.when(is_side, v * w)).alias(f"{side}_total"),
+        ]
+        if spread:
+            side_v = F.when(is_side, v)
+            aggs += [F.avg(side_v).alias(f"{side}_mean"), (F.var_pop(side_v) * F.count(side_v)).alias(f"{side}_m2")]
+    days = (
+        readings.where(F.col("element").isin(TMAX, TMIN))
+        .groupBy(*key)
+        .agg(*aggs)
+        .where((F.col("x_rows") > 0) & (F.col("y_rows") > 0))
+    )
     return days.select(
         "*",
         (F.col("x_rows") * F.col("y_rows")).alias("pairs"),

@@ -66,20 +66,23 @@ WITH readings AS (
   SELECT sid, try_to_date(obs_date, 'yyyyMMdd') AS day, element, value
   FROM {observations}
   WHERE element IN ('TMAX', 'TMIN') AND obs_date RLIKE '^[0-9]{{8}}$'
-), sides AS (
-  SELECT sid, day, element, count(*) AS n_rows, count(value) AS n_values, sum(value) AS total
+), days AS (
+  SELECT sid, day,
+         count_if(element = 'TMAX') AS x_rows,
+         count_if(element = 'TMIN') AS y_rows,
+         count_if(element = 'TMAX' AND value IS NOT NULL) AS x_n,
+         count_if(element = 'TMIN' AND value IS NOT NULL) AS y_n,
+         sum(CASE WHEN element = 'TMAX' THEN value END) AS x_total,
+         sum(CASE WHEN element = 'TMIN' THEN value END) AS y_total
   FROM readings
   WHERE day IS NOT NULL
-  GROUP BY sid, day, element
-), days AS (
-  SELECT hi.sid,
-         hi.n_values * lo.n_values AS valid_pairs,
-         coalesce(lo.n_values * hi.total, 0D) + coalesce(hi.n_values * lo.total, 0D) AS pair_sum
-  FROM sides hi JOIN sides lo ON hi.sid = lo.sid AND hi.day = lo.day
-  WHERE hi.element = 'TMAX' AND lo.element = 'TMIN'
+  GROUP BY sid, day
 ), means AS (
-  SELECT sid, try_divide(sum(pair_sum), CAST(sum(valid_pairs) AS DOUBLE)) / 20D * 1.8D + 32D AS tave
+  SELECT sid,
+         try_divide(sum(coalesce(y_n * x_total, 0D) + coalesce(x_n * y_total, 0D)), CAST(sum(x_n * y_n) AS DOUBLE))
+           / 20D * 1.8D + 32D AS tave
   FROM days
+  WHERE x_rows > 0 AND y_rows > 0
   GROUP BY sid
 )
 SELECT m.sid, m.tave, s.lat, s.lon, s.name
