@@ -53,3 +53,31 @@ def test_dataframe_and_sql_forms_agree_exactly(spark):
     a = sorted(spark_rows(t.station_mean_temperature_job(spark, root)))
     b = sorted(spark_rows(t.station_mean_temperature_sql_job(spark, root)))
     assert a == b
+
+
+def _capped_sql(n: int) -> str:
+    from almanac.sources.observations import VALID_OBSERVATIONS_DUCKDB_SQL
+    from almanac.sources.stations import STATION_CATALOG_DUCKDB_SQL
+
+    cut = (
+        "(SELECT sid, date, value FROM obs WHERE element = '{e}' ORDER BY sid, date, value NULLS FIRST LIMIT " + str(n) + ")"
+    )
+    return (
+        "WITH stations AS (" + STATION_CATALOG_DUCKDB_SQL + "), obs AS (" + VALID_OBSERVATIONS_DUCKDB_SQL + "), "
+        "hi AS " + cut.format(e="TMAX") + ", lo AS " + cut.format(e="TMIN") + ", "
+        "pairs AS (SELECT hi.sid, (hi.value + lo.value) / 20.0 * CAST(1.8 AS DOUBLE) + 32.0 AS tave_f "
+        "FROM hi JOIN lo ON hi.sid = lo.sid AND hi.date = lo.date) "
+        "SELECT m.sid, m.tave, s.lat, s.lon, s.name FROM (SELECT sid, avg(tave_f) AS tave FROM pairs GROUP BY sid) m "
+        "JOIN stations s ON m.sid = s.sid"
+    )
+
+
+@pytest.mark.parametrize("n", [1, 700, 5000])
+def test_capped_cuts_each_element_in_order(spark, n):
+    from almanac.sources.stations import parse_station_lines
+    from almanac.sources.tables import RawTables
+
+    root = data_dir("odd")
+    tables = RawTables(spark, root)
+    got = t.station_mean_temperature_capped(tables.observations, parse_station_lines(tables.station_lines).rows, n)
+    assert_same_rows(spark_rows(got), duck_rows(root, _capped_sql(n)), rel=1e-8)
