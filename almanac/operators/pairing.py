@@ -5,8 +5,8 @@ are offered:
 
 - ``pair_rows`` emits one row per (TMAX row, TMIN row) of the same station
   and day, the product of the two sides. Duplicated readings multiply, which
-  is the defined result. The join is a plain equi-join; adaptive execution
-  splits a skewed key's partition at run time.
+  is the defined result. Keys whose product would overload a task are split
+  over several salted tasks (``split_plan``).
 - ``paired_days`` never builds the product. One aggregation per station-day
   reduces both sides to statistics (rows, non-null count, sum, mean, sum of
   squared deviations), from which statistics over all pairs follow. A day with m highs and n lows contributes m * n
@@ -32,13 +32,64 @@ from almanac.sources.observations import TMAX, TMIN
 F_PER_TENTH_PAIR = 1.8 / 20.0
 
 
-def pair_rows(highs: DataFrame, lows: DataFrame, key: list[str]) -> DataFrame:
-    """Every high with every low of the same key: key, tmax, tmin, tave_f."""
+# Pairs one task should produce for a single key before the key is split.
+PAIRS_PER_TASK = 2_000_000
+# Most keys split explicitly; this bounds the broadcast table of split keys.
+MAX_SPLIT_KEYS = 10_000
+MAX_SPLITS = 512
+
+
+def split_plan(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Keys whose pair count needs several tasks, with how many splits.
+
+    Exact per-key counts of both sides; a key is split when m * n exceeds
+    ``pairs_per_task``. At most MAX_SPLIT_KEYS keys (the largest products)
+    are returned, so the table can be broadcast; any further hot keys are
+    left to adaptive execution's skew handling.
+    """
+    m = highs.groupBy(*key).agg(F.count(F.lit(1)).alias("_m"))
+    n = lows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    root = max(1, int(pairs_per_task**0.5))
+    # A key can only exceed the limit if one side has at least sqrt(limit) rows.
+    candidates = m.where(F.col("_m") >= root).select(*key).unionByName(n.where(F.col("_n") >= root).select(*key)).distinct()
+    sized = candidates.join(m, key).join(n, key).withColumn("_pairs", F.col("_m") * F.col("_n"))
+    hot = sized.where(F.col("_pairs") > pairs_per_task).orderBy(F.desc("_pairs")).limit(MAX_SPLIT_KEYS)
+    splits = F.least(F.ceil(F.col("_pairs") / F.lit(float(pairs_per_task))), F.lit(MAX_SPLITS)).cast("int")
+    return hot.select(*key, splits.alias("_splits"))
+
+
+def pair_rows_unsplit(highs: DataFrame, lows: DataFrame, key: list[str]) -> DataFrame:
+    """Every high with every low of the same key, as a plain equi-join.
+
+    For streams, where per-key counts are not known in advance; the join
+    state keeps both sides until their partners arrive.
+    """
     hi = highs.select(*key, F.col("value").alias("tmax"))
     lo = lows.select(*key, F.col("value").alias("tmin"))
     return hi.join(lo, key).select(*key, "tmax", "tmin", midrange_fahrenheit(F.col("tmax"), F.col("tmin")).alias("tave_f"))
 
 
+def pair_rows(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Every high with every low of the same key: key, tmax, tmin, tave_f.
+
+    A key whose pairs would overload one task is split: its highs are
+    spread over ``_splits`` salts and its lows are copied to each salt, so
+    the key's pairs are produced by that many tasks. Every pair is still
+    produced exactly once. The salt is a seeded random number, which gives
+    the same value when a scan split is recomputed.
+    """
+    plan = F.broadcast(split_plan(highs, lows, key, pairs_per_task))
+    hi = highs.select(*key, F.col("value").alias("tmax")).join(plan, key, "left")
+    lo = lows.select(*key, F.col("value").alias("tmin")).join(plan, key, "left")
+    hi = hi.withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.floor(F.rand(17) * F.col("_splits"))).cast("int"))
+    lo = lo.withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_splits").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_splits") - 1))),
+    )
+    pairs = hi.drop("_splits").join(lo.drop("_splits"), [*key, "_salt"])
+    return pairs.select(*key, "tmax", "tmin", midrange_fahrenheit(F.col("tmax"), F.col("tmin")).alias("tave_f"))
+
+
 def paired_days(readings: DataFrame, key: list[str], weight: str | None = None, spread: bool = False) -> DataFrame:
     """One row per key having both a TMAX and a TMIN reading.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from almanac.operators.pairing import mean_pair_fahrenheit, pair_rows
+from almanac.operators.pairing import mean_pair_fahrenheit, pair_rows_unsplit
 from almanac.plans.feed import LATEST_COLUMNS, OBSERVATION_KEY
 from almanac.plans.weather_files import RAINY_INCHES
 from almanac.sources.labor import classify_series_value_lines
@@ -136,7 +136,7 @@ def daily_pairs_stream(feed: DataFrame, out: str, checkpoint: str) -> list[Strea
     readings = _good_days(feed)
     highs = readings.where(F.col("element") == TMAX)
     lows = readings.where(F.col("element") == TMIN)
-    pairs = pair_rows(highs, lows, ["sid", "date"])
+    pairs = pair_rows_unsplit(highs, lows, ["sid", "date"])
     return [start_append(pairs, _sub(out, "table"), _sub(checkpoint, "table"))]
 
 

@@ -140,3 +140,15 @@ def test_station_lines_keep_padding_and_quarantine_bad_lines(spark):
     assert (rows[1].state, rows[1].gsn_flag, rows[1].hcn_flag, rows[1].wmo_id) == ("MN", "GSN", "HCN", "12345")
     assert rows[4].state is None and rows[4].wmo_id is None and rows[4].lat == -77.5
     assert sorted(r.line_no for r in parsed.rejects.collect()) == [2, 3, 5]
+
+
+def test_pair_rows_splits_hot_keys_without_losing_pairs(spark):
+    from almanac.operators.pairing import pair_rows
+
+    highs = [("hot", "d", float(i)) for i in range(60)] + [("hot", "d", 5.0)] * 20 + [("cold", "d", 1.0), ("cold", "e", None)]
+    lows = [("hot", "d", float(-i)) for i in range(40)] + [("cold", "d", 2.0), ("cold", "e", 3.0), ("lone", "d", 0.0)]
+    schema = "sid string, date string, value double"
+    got = pair_rows(spark.createDataFrame(highs, schema), spark.createDataFrame(lows, schema), ["sid", "date"], pairs_per_task=50)
+    rows = sorted((r.sid, r.date, r.tmax, r.tmin) for r in got.collect())
+    want = sorted((h[0], h[1], h[2], lo[2]) for h in highs for lo in lows if h[:2] == lo[:2])
+    assert rows == want
