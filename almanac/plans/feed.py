@@ -226,8 +226,13 @@ def observation_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_station_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the wide daily table partitioned by year and returns it."""
-    wide = daily_station_wide(observation_latest_values(RawTables(spark, data_dir).observations))
+    """Writes the wide daily table partitioned by year and returns it.
+
+    The current value of a key depends on that key's rows only, so the feed
+    is cut to the five elements (at the scan) before picking current rows.
+    """
+    feed_rows = RawTables(spark, data_dir).observations.where(F.col("element").isin(*WIDE_ELEMENTS))
+    wide = daily_station_wide(observation_latest_values(feed_rows))
     table = save_table(wide.withColumn("year", F.year("date")), "daily_station_wide", partition_by=["year"])
     return table.select("sid", "date", "tmax", "tmin", "prcp", "snow", "snwd", "elements")
 
