@@ -20,7 +20,7 @@ from almanac.functions.dates import day_of_year_angle
 from almanac.operators.clustering import assign_nearest, centres_table, fit_kmeans
 from almanac.operators.seasonal import harmonic_coefficients, harmonic_moments
 from almanac.session import TABLE_PREFIX, save_table
-from almanac.sources.observations import PRCP, TMAX, TMIN, element_rows, with_day
+from almanac.sources.observations import PRCP, TMAX, TMIN, VALID_OBSERVATIONS_DUCKDB_SQL, element_rows, with_day
 from almanac.sources.stations import parse_station_lines
 from almanac.sources.tables import RawTables
 
@@ -224,3 +224,29 @@ FROM observations GROUP BY sid
 HAVING count(*) FILTER (WHERE element = 'TMAX') >= 20 AND count(*) FILTER (WHERE element = 'TMIN') >= 20
    AND count(*) FILTER (WHERE element = 'PRCP') >= 3
 """
+
+_DUCK_FIT_ROWS = (
+    "r AS (SELECT sid, element, value AS y, "
+    "sin(CAST(dayofyear(date) AS DOUBLE) / 365.0 * 2.0 * pi()) AS s, "
+    "cos(CAST(dayofyear(date) AS DOUBLE) / 365.0 * 2.0 * pi()) AS c, "
+    "dayofyear(date) % 365 AS d "
+    "FROM (" + VALID_OBSERVATIONS_DUCKDB_SQL + ") WHERE element IN ('TMAX', 'TMIN') AND value IS NOT NULL), "
+    "m AS (SELECT sid, element, count(*) AS rows, var_pop(s) AS vss, var_pop(c) AS vcc, covar_pop(s, c) AS csc, "
+    "covar_pop(s, y) AS csy, covar_pop(c, y) AS ccy, avg(s) AS ms, avg(c) AS mc, avg(y) AS my, "
+    "count(DISTINCT d) AS nd FROM r GROUP BY sid, element), "
+    "f AS (SELECT sid, element, rows, ms, mc, my, "
+    "CASE WHEN nd >= 3 THEN (csy * vcc - ccy * csc) / (vss * vcc - csc * csc) END AS a, "
+    "CASE WHEN nd >= 3 THEN (ccy * vss - csy * csc) / (vss * vcc - csc * csc) END AS b FROM m)"
+)
+
+# Ordinary least squares per (sid, element) by the normal equations.
+STATION_SEASONAL_FIT_DUCKDB_SQL = (
+    "WITH " + _DUCK_FIT_ROWS + " SELECT sid, element, rows, a, b, my - a * ms - b * mc AS c, sqrt(a * a + b * b) AS amplitude FROM f"
+)
+
+STATION_CLIMATE_PROFILE_DUCKDB_SQL = (
+    "WITH " + _DUCK_FIT_ROWS + ", p AS (" + STATION_CLIMATE_PROFILE_STATS_DUCKDB_SQL + ") "
+    "SELECT p.sid, p.tmax, p.tmin, p.tmaxstd, p.tminstd, p.precip, "
+    "sqrt(hi.a * hi.a + hi.b * hi.b) AS tmax_amplitude, sqrt(lo.a * lo.a + lo.b * lo.b) AS tmin_amplitude "
+    "FROM p LEFT JOIN f hi ON hi.sid = p.sid AND hi.element = 'TMAX' LEFT JOIN f lo ON lo.sid = p.sid AND lo.element = 'TMIN'"
+)

@@ -160,3 +160,16 @@ def test_three_blobs_are_recovered(spark):
         by_blob.setdefault(r.sid[1], set()).add(r.cluster)
     assert all(len(v) == 1 for v in by_blob.values())
     assert len({next(iter(v)) for v in by_blob.values()}) == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fit_and_profile_match_duckdb(spark, folder):
+    root = data_dir(folder)
+    assert_same_rows(
+        spark_rows(cl.station_seasonal_fit_job(spark, root)), duck_rows(root, cl.STATION_SEASONAL_FIT_DUCKDB_SQL), rel=1e-7
+    )
+    assert_same_rows(
+        spark_rows(cl.station_climate_profile_job(spark, root)),
+        duck_rows(root, cl.STATION_CLIMATE_PROFILE_DUCKDB_SQL),
+        rel=1e-7,
+    )
