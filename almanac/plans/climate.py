@@ -250,3 +250,13 @@ STATION_CLIMATE_PROFILE_DUCKDB_SQL = (
     "sqrt(hi.a * hi.a + hi.b * hi.b) AS tmax_amplitude, sqrt(lo.a * lo.a + lo.b * lo.b) AS tmin_amplitude "
     "FROM p LEFT JOIN f hi ON hi.sid = p.sid AND hi.element = 'TMAX' LEFT JOIN f lo ON lo.sid = p.sid AND lo.element = 'TMIN'"
 )
+
+SEASONAL_FITTED_VALUES_DUCKDB_SQL = (
+    "WITH " + _DUCK_FIT_ROWS + ", k AS (SELECT sid, element, a, b, my - a * ms - b * mc AS c FROM f), "
+    "v AS (SELECT o.sid, o.date, o.element, o.value, "
+    "k.a * sin(CAST(dayofyear(o.date) AS DOUBLE) / 365.0 * 2.0 * pi()) "
+    "+ k.b * cos(CAST(dayofyear(o.date) AS DOUBLE) / 365.0 * 2.0 * pi()) + k.c AS fitted "
+    "FROM (" + VALID_OBSERVATIONS_DUCKDB_SQL + ") o JOIN k ON k.sid = o.sid AND k.element = o.element "
+    "WHERE o.value IS NOT NULL) "
+    "SELECT sid, date, element, value, fitted, value - fitted AS residual FROM v"
+)

@@ -173,3 +173,8 @@ def test_fit_and_profile_match_duckdb(spark, folder):
         duck_rows(root, cl.STATION_CLIMATE_PROFILE_DUCKDB_SQL),
         rel=1e-7,
     )
+    assert_same_rows(
+        spark_rows(cl.seasonal_fitted_values_job(spark, root)),
+        duck_rows(root, cl.SEASONAL_FITTED_VALUES_DUCKDB_SQL),
+        rel=1e-7,
+    )
