@@ -52,6 +52,7 @@ def test_percentile_rank_bounds(spark):
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
+# Series, areas and zip codes below are made up for the test.
 @pytest.fixture()
 def hand_tables(spark):
     values = spark.createDataFrame(

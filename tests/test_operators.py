@@ -80,6 +80,7 @@ def test_histogram_edges(spark):
 
 
 def test_contained_join_matches_nested_loop(spark):
+    # Titles and county names are made up for the test.
     titles = [
         (1, "Unemployment Rate: Pine Lake County, MN (U)"),
         (2, "Unemployment Rate: Pinewood County, MN (U)"),
@@ -121,6 +122,7 @@ def test_text_lines_are_numbered_in_file_order(spark):
 
 
 def test_station_lines_keep_padding_and_quarantine_bad_lines(spark):
+    # Station lines are made up for the test; some are cut or corrupted on purpose.
     chars = [" "] * 85
     for start, text in ((0, "ST000000001"), (12, " 45.0000"), (21, " -93.0000"), (31, " 250.0"), (38, "MN"),
                         (41, "NORTH FIELD"), (72, "GSN"), (76, "HCN"), (80, "12345")):

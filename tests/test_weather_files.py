@@ -26,6 +26,7 @@ def test_matches_duckdb(spark, folder, name, job, sql):
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(root, sql))
 
 
+# Made-up history lines for the test, with deliberately broken ones.
 HAND_LINES = [
     "Day,Doy,Month,Unused,Year,Precip,Snow,Tave,Tmax,Tmin",
     "1,1,1,x,2000,0.0,2.0,5,10,0",
