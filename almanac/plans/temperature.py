@@ -14,6 +14,8 @@ them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,13 +96,19 @@ def station_mean_temperature_sql(
     spark: SparkSession,
     observations: DataFrame,
     stations: DataFrame,
-    observations_view: str = "observations",
-    stations_view: str = "stations",
+    observations_view: str | None = None,
+    stations_view: str | None = None,
 ) -> DataFrame:
     """``station_mean_temperature`` answered by one SQL statement.
 
-    Both inputs are registered as temporary views under the given names.
+    Both inputs are registered as temporary views under the given names, or
+    under names unique to this call, so concurrent calls in one session
+    cannot see each other's inputs. The statement is analysed at once, so
+    the result does not change if the views are replaced later.
     """
+    tag = uuid.uuid4().hex[:8]
+    observations_view = observations_view or f"observations_{tag}"
+    stations_view = stations_view or f"stations_{tag}"
     observations.createOrReplaceTempView(observations_view)
     stations.createOrReplaceTempView(stations_view)
     return spark.sql(STATION_MEAN_TEMPERATURE_SPARK_SQL.format(observations=observations_view, stations=stations_view))
