@@ -107,11 +107,17 @@ def station_mean_temperature_sql(
     the result does not change if the views are replaced later.
     """
     tag = uuid.uuid4().hex[:8]
+    observations_view_arg, stations_view_arg = observations_view, stations_view
     observations_view = observations_view or f"observations_{tag}"
     stations_view = stations_view or f"stations_{tag}"
     observations.createOrReplaceTempView(observations_view)
     stations.createOrReplaceTempView(stations_view)
-    return spark.sql(STATION_MEAN_TEMPERATURE_SPARK_SQL.format(observations=observations_view, stations=stations_view))
+    result = spark.sql(STATION_MEAN_TEMPERATURE_SPARK_SQL.format(observations=observations_view, stations=stations_view))
+    for view, given in ((observations_view, observations_view_arg), (stations_view, stations_view_arg)):
+        if given is None:
+            # The analysed statement keeps its inputs; only the names go.
+            spark.catalog.dropTempView(view)
+    return result
 
 
 def station_mean_temperature_capped(observations: DataFrame, stations: DataFrame, n: int = DEFAULT_CAP) -> DataFrame:
