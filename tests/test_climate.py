@@ -8,6 +8,7 @@ import datetime
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 
@@ -178,3 +179,44 @@ def test_fit_and_profile_match_duckdb(spark, folder):
         duck_rows(root, cl.SEASONAL_FITTED_VALUES_DUCKDB_SQL),
         rel=1e-7,
     )
+
+
+def test_climate_regions_match_duckdb_for_fixed_assignment(spark):
+    from almanac.sources.stations import STATION_CATALOG_DUCKDB_SQL
+    from support import duck_connection
+
+    root = data_dir("sf0.01")
+    stations = cl._stations(cl.RawTables(spark, root))
+    # Five clusters by line number, so a station listed twice may sit in two.
+    assignment = stations.select("source", "line_no", "sid", "lat", "lon", (F.col("line_no") % 5).cast("int").alias("cluster"))
+    got = spark_rows(cl.climate_regions(cl.RawTables(spark, root).observations, assignment))
+    con = duck_connection(root)
+    con.execute("CREATE VIEW assignment AS SELECT sid, lat, lon, CAST(line_no % 5 AS INTEGER) AS cluster FROM (" + STATION_CATALOG_DUCKDB_SQL + ")")
+    sql = """
+    WITH obs AS (SELECT o.*, CASE WHEN regexp_full_match(obs_date, '[0-9]{8}') THEN CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) END AS date
+                 FROM observations o),
+    j AS (SELECT obs.*, a.cluster, a.lat, a.lon FROM obs JOIN assignment a ON a.sid = obs.sid),
+    r AS (SELECT cluster, element, value AS y, sin(CAST(dayofyear(date) AS DOUBLE) / 365.0 * 2.0 * pi()) AS s,
+                 cos(CAST(dayofyear(date) AS DOUBLE) / 365.0 * 2.0 * pi()) AS c, dayofyear(date) % 365 AS d
+          FROM j WHERE element IN ('TMAX', 'TMIN') AND value IS NOT NULL AND date IS NOT NULL),
+    f AS (SELECT cluster, element, CASE WHEN count(DISTINCT d) >= 3 THEN
+                 sqrt(power((covar_pop(s, y) * var_pop(c) - covar_pop(c, y) * covar_pop(s, c)), 2)
+                    + power((covar_pop(c, y) * var_pop(s) - covar_pop(s, y) * covar_pop(s, c)), 2))
+                 / (var_pop(s) * var_pop(c) - covar_pop(s, c) * covar_pop(s, c)) END AS amp
+          FROM r GROUP BY cluster, element),
+    p AS (SELECT cluster, avg(lat) AS lat, avg(lon) AS lon, stddev_samp(lat) AS latstd, stddev_samp(lon) AS lonstd,
+                 avg(value) FILTER (WHERE element = 'TMAX') AS tmax, avg(value) FILTER (WHERE element = 'TMIN') AS tmin,
+                 stddev_samp(value) FILTER (WHERE element = 'TMAX') AS tmaxstd,
+                 stddev_samp(value) FILTER (WHERE element = 'TMIN') AS tminstd,
+                 avg(value) FILTER (WHERE element = 'PRCP') AS precip
+          FROM j GROUP BY cluster
+          HAVING count(*) FILTER (WHERE element = 'TMAX') >= 20 AND count(*) FILTER (WHERE element = 'TMIN') >= 20
+             AND count(*) FILTER (WHERE element = 'PRCP') >= 3)
+    SELECT p.cluster, p.lat, p.lon, p.latstd, p.lonstd, p.tmax, p.tmin, p.tmaxstd, p.tminstd, p.precip, hi.amp, lo.amp
+    FROM p LEFT JOIN f hi ON hi.cluster = p.cluster AND hi.element = 'TMAX'
+           LEFT JOIN f lo ON lo.cluster = p.cluster AND lo.element = 'TMIN'
+    """
+    want = [tuple(r) for r in con.execute(sql).fetchall()]
+    con.close()
+    assert len(want) > 0
+    assert_same_rows(got, want, rel=1e-7)
