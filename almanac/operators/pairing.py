@@ -9,9 +9,10 @@ are offered:
   over several salted tasks (``split_plan``).
 - ``paired_days`` never builds the product. One aggregation per station-day
   reduces both sides to statistics (rows, non-null count, sum, mean, sum of
-  squared deviations), from which statistics over all pairs follow. A day with m highs and n lows contributes m * n
-  pairs without m * n rows ever existing, so a station that resends one day
-  thousands of times costs nothing extra.
+  squared deviations), from which statistics over all pairs follow. A day
+  with m highs and n lows contributes m * n pairs without m * n rows ever
+  existing, so a station that resends one day thousands of times costs
+  nothing extra.
 
 Over the pairs of one day with highs x_i (m rows, m' non-null) and lows y_j
 (n rows, n' non-null): each non-null x_i appears n times; each non-null y_j
@@ -34,7 +35,8 @@ F_PER_TENTH_PAIR = 1.8 / 20.0
 
 # Pairs one task should produce for a single key before the key is split.
 PAIRS_PER_TASK = 2_000_000
-# Most keys split explicitly; this bounds the broadcast table of split keys.
+# Largest number of keys split explicitly (bounds the broadcast split table),
+# and the most tasks one key is split over.
 MAX_SPLIT_KEYS = 10_000
 MAX_SPLITS = 512
 
