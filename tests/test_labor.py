@@ -104,3 +104,16 @@ def test_hand_county_map_matches_every_contained_county(hand_tables):
     assert got == [("Pine", "MN", 3.0, 44.0, -92.0), ("Pine Lake", "MN", 3.0, 46.5, -93.5)]
     unmatched = {(r.county, r.state) for r in lb.unmatched_county_centroids(lb.zip_code_centroids(zips), series).collect()}
     assert unmatched == {("Pine", "WI"), (None, "MN")}
+
+
+def test_merging_later_lines_equals_one_pass(spark):
+    from pyspark.sql import functions as F
+
+    from almanac.sources.labor import parse_series_value_lines
+    from almanac.sources.tables import read_table
+
+    rows = parse_series_value_lines(read_table(spark, data_dir("odd"), "series_value_lines")).rows
+    cut = rows.approxQuantile("line_no", [0.5], 0.01)[0]
+    first = lb.series_value_latest(rows.where(F.col("line_no") < cut))
+    merged = lb.merge_series_value_latest(first, rows.where(F.col("line_no") >= cut))
+    assert_same_rows(spark_rows(merged), spark_rows(lb.series_value_latest(rows)))
