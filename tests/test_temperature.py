@@ -81,3 +81,52 @@ def test_capped_cuts_each_element_in_order(spark, n):
     tables = RawTables(spark, root)
     got = t.station_mean_temperature_capped(tables.observations, parse_station_lines(tables.station_lines).rows, n)
     assert_same_rows(spark_rows(got), duck_rows(root, _capped_sql(n)), rel=1e-8)
+
+
+# Station ids, readings and station lines below are made up for the test.
+_FIXTURE_READINGS = [
+    ("ST000000001", "20170101", "TMAX", 300.0),
+    ("ST000000001", "20170101", "TMIN", 100.0),
+    ("ST000000001", "20170101", "PRCP", 5.0),
+    ("ST000000001", "20170102", "TMAX", 100.0),
+    ("ST000000001", "20170102", "TMIN", -100.0),
+    ("ST000000001", "20170103", "TMAX", 500.0),
+    ("ST000000002", "20170101", "TMAX", -400.0),
+    ("ST000000002", "20170101", "TMIN", -400.0),
+    ("ST000000003", "20170101", "TMAX", 10.0),
+    ("ST000000003", "20170101", "TMIN", 0.0),
+]
+
+
+def _fixture_frames(spark, readings):
+    import datetime
+
+    from almanac.sources.stations import parse_station_lines
+
+    t0 = datetime.datetime(2017, 1, 5)
+    obs = spark.createDataFrame(
+        [(s, d, e, v, None, None, "N", None, t0) for s, d, e, v in readings],
+        "sid string, obs_date string, element string, value double, mflag string, qflag string, sflag string, "
+        "obs_time string, received_at timestamp_ntz",
+    )
+    lines = [
+        "ST000000001  45.0000  -93.0000  250.0 MN NORTH FIELD                    END",
+        "ST000000002 -77.5000  166.2500   24.0    ICE CAMP                       END",
+    ]
+    stations = parse_station_lines(
+        spark.createDataFrame([("s", i + 1, line) for i, line in enumerate(lines)], "source string, line_no bigint, line string")
+    ).rows
+    return obs, stations
+
+
+def test_fixture_station_means_and_repeats(spark):
+    obs, stations = _fixture_frames(spark, _FIXTURE_READINGS)
+    got = {r.sid: (r.tave, r.name) for r in t.station_mean_temperature(obs, stations).collect()}
+    assert set(got) == {"ST000000001", "ST000000002"}
+    assert got["ST000000001"][0] == pytest.approx(50.0) and got["ST000000002"][0] == pytest.approx(-40.0)
+    assert len(got["ST000000001"][1]) == 30
+    repeated, stations = _fixture_frames(spark, [_FIXTURE_READINGS[0], *_FIXTURE_READINGS])
+    again = {r.sid: r.tave for r in t.station_mean_temperature(repeated, stations).collect()}
+    assert again["ST000000001"] == pytest.approx(56.0)
+    sql = {r.sid: r.tave for r in t.station_mean_temperature_sql(spark, repeated, stations).collect()}
+    assert sql == again
