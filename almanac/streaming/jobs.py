@@ -13,9 +13,14 @@ Folder layout under ``out``: ``table`` (main output), ``quarantine`` or
 
 from __future__ import annotations
 
+import datetime
+
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from almanac.operators.pairing import mean_pair_fahrenheit, pair_rows_unsplit
 from almanac.plans.feed import LATEST_COLUMNS, OBSERVATION_KEY
@@ -147,6 +152,9 @@ def daily_pairs_stream_result(spark: SparkSession, out: str) -> DataFrame:
 # On-time daily counts ---------------------------------------------------------------
 
 ON_TIME_LAG_DAYS = 7
+MS_PER_DAY = 86_400_000
+ON_TIME_OUTPUT = "date date, element string, rows long, stations long"
+ON_TIME_STATE = "elements array<struct<element: string, rows: long, sids: array<string>>>"
 
 
 def on_time(date, received_at, lag_days: int):
@@ -154,11 +162,77 @@ def on_time(date, received_at, lag_days: int):
     return received_at < F.date_add(date, 1 + lag_days).cast("timestamp_ntz")
 
 
-def on_time_daily_counts_stream(feed: DataFrame, out: str, checkpoint: str, lag_days: int = ON_TIME_LAG_DAYS) -> list[StreamingQuery]:
-    """Count on-time rows per (day, element, station); late rows go to a
-    side output."""
+def arrival_time(received_at):
+    """The arrival wall-clock time as an event-time timestamp.
+
+    Watermarks need a TIMESTAMP column; the feed's TIMESTAMP_NTZ is carried
+    over by its microseconds since 1970-01-01, independent of any time zone.
+    """
+    epoch = F.lit(datetime.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, received_at))
+
+
+def _on_time_counter(lag_days: int):
+    """State per day: for each element, on-time rows and their stations.
+
+    Each call adds the batch's rows, emits the current counts of the
+    elements it touched and sets the state to expire at the day's deadline;
+    once the arrival watermark passes it, no on-time row can still come, so
+    the state is dropped. Keying by day keeps the number of calls per batch
+    to the days present.
+    """
+
+    def count(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        per_element = {}
+        if state.exists:
+            for entry in state.get[0]:
+                per_element[entry[0]] = [entry[1], set(entry[2])]
+        touched = set()
+        for batch in batches:
+            for element, rows in batch.groupby("element", sort=False):
+                counts = per_element.setdefault(element, [0, set()])
+                counts[0] += len(rows)
+                counts[1].update(rows["sid"].tolist())
+                touched.add(element)
+        state.update(([(e, n, sorted(sids)) for e, (n, sids) in per_element.items()],))
+        day = key[0]
+        days_since_epoch = (day - datetime.date(1970, 1, 1)).days
+        state.setTimeoutTimestamp((days_since_epoch + 1 + lag_days) * MS_PER_DAY)
+        emitted = sorted(touched)
+        yield pd.DataFrame(
+            {
+                "date": [day] * len(emitted),
+                "element": emitted,
+                "rows": [per_element[e][0] for e in emitted],
+                "stations": [len(per_element[e][1]) for e in emitted],
+            }
+        )
+
+    return count
+
+
+def on_time_daily_counts_stream(
+    feed: DataFrame, out: str, checkpoint: str, lag_days: int = ON_TIME_LAG_DAYS, disorder: str = "0 seconds"
+) -> list[StreamingQuery]:
+    """Count on-time rows and their stations per (day, element); late rows go
+    to a side output.
+
+    The feed arrives in received_at order (``disorder`` allows that much
+    reordering), so the arrival watermark closes a day at its deadline and
+    its state is dropped: state holds only days still open.
+    """
     rows = _good_days(feed).withColumn("_on_time", on_time(F.col("date"), F.col("received_at"), lag_days))
-    counts = rows.where("_on_time").groupBy("date", "element", "sid").agg(F.count(F.lit(1)).alias("rows"))
+    timely = (
+        rows.where("_on_time")
+        .select("date", "element", "sid", arrival_time(F.col("received_at")).alias("_arrival"))
+        .withWatermark("_arrival", disorder)
+    )
+    counts = timely.groupBy("date").applyInPandasWithState(
+        _on_time_counter(lag_days), ON_TIME_OUTPUT, ON_TIME_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    )
     late = rows.where(~F.col("_on_time")).select(*OBSERVATION_COLUMNS)
     return [
         start_upsert(counts, _sub(out, "counts"), _sub(checkpoint, "counts")),
@@ -167,8 +241,7 @@ def on_time_daily_counts_stream(feed: DataFrame, out: str, checkpoint: str, lag_
 
 
 def on_time_daily_counts_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    counts = read_current(spark, _sub(out, "counts"), ["date", "element", "sid"])
-    return counts.groupBy("date", "element").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("stations"))
+    return read_current(spark, _sub(out, "counts"), ["date", "element"]).select("date", "element", "rows", "stations")
 
 
 # Weather summary ------------------------------------------------------------------
