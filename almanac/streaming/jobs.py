@@ -340,3 +340,17 @@ __all__ = [
     "weather_summary_stream",
     "weather_summary_stream_result",
 ]
+
+
+# DuckDB statement of the on-time rule applied to the whole feed at once,
+# which the streamed counts must equal, over a view ``observations``.
+ON_TIME_DAILY_COUNTS_DUCKDB_SQL = f"""
+SELECT date, element, count(*) AS rows, count(DISTINCT sid) AS stations
+FROM (
+  SELECT sid, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS date, element, received_at
+  FROM observations
+  WHERE regexp_full_match(obs_date, '[0-9]{{8}}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL
+)
+WHERE received_at < CAST(date + {1 + ON_TIME_LAG_DAYS} AS TIMESTAMP)
+GROUP BY date, element
+"""
