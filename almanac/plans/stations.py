@@ -21,6 +21,22 @@ def station_latest_metadata(stations: DataFrame) -> DataFrame:
     ).select("sid", *METADATA_COLUMNS, "listings")
 
 
+def merge_station_latest_metadata(current: DataFrame, listings: DataFrame) -> DataFrame:
+    """Merge newly parsed station listings into a current-metadata table.
+
+    ``current`` carries the winning listing's source and line_no beside the
+    metadata; the winner across both is the greatest (source, line_no), and
+    listings add up. Each batch of listings is merged once.
+    """
+    fresh = best_row(
+        listings, ["sid"], [F.col("source"), F.col("line_no")], ["source", "line_no", *METADATA_COLUMNS], count_as="listings"
+    )
+    both = current.select(*fresh.columns).unionByName(fresh)
+    winners = best_row(both, ["sid"], [F.col("source"), F.col("line_no")], ["source", "line_no", *METADATA_COLUMNS])
+    totals = both.groupBy("sid").agg(F.sum("listings").alias("listings"))
+    return winners.join(totals, "sid").select("sid", "source", "line_no", *METADATA_COLUMNS, "listings")
+
+
 def station_catalog_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the station list; rejected lines go to a quarantine table."""
     parsed = parse_station_lines(RawTables(spark, data_dir).station_lines)

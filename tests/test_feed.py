@@ -76,3 +76,17 @@ def test_active_stations_within_error(spark):
     for day, rows, stations in exact:
         assert got[day].rows == rows
         assert abs(got[day].stations - stations) <= 0.05 * stations + 1
+
+
+def test_merging_later_listings_equals_one_pass(spark):
+    from pyspark.sql import functions as F
+
+    from almanac.sources.stations import parse_station_lines
+    from almanac.sources.tables import read_table
+
+    rows = parse_station_lines(read_table(spark, data_dir("odd"), "station_lines")).rows
+    first = rows.where(F.col("line_no") <= 20)
+    current = st.merge_station_latest_metadata(first.limit(0).select("sid", "source", "line_no", *st.METADATA_COLUMNS, F.lit(0).cast("long").alias("listings")), first)
+    merged = st.merge_station_latest_metadata(current, rows.where(F.col("line_no") > 20))
+    got = merged.select("sid", *st.METADATA_COLUMNS, "listings")
+    assert_same_rows(spark_rows(got), spark_rows(st.station_latest_metadata(rows)))
