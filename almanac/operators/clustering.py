@@ -2,10 +2,11 @@
 
 Fitting uses MLlib's distributed k-means on raw feature values (flat
 Euclidean distance, no wrap-around). Assignment to a stored set of centres is
-an expression, not a join: the centres (a model of at most k rows, checked)
-are gathered into one array by a scalar subquery, and each point takes the
-smallest (squared distance, cluster) pair over that array, so ties go to the
-lowest cluster number.
+an expression, not a join: the centres (a model of at most k rows; the size
+is checked) are gathered into one array by a scalar subquery, and each point
+takes the smallest (squared distance, cluster) pair over that array, so ties
+go to the lowest cluster number. Larger centre tables are assigned block by
+block, keeping the nearest over the blocks.
 """
 
 from __future__ import annotations
@@ -44,21 +45,19 @@ def centres_table(spark: SparkSession, model: KMeansModel, names: list[str]) ->
     return spark.createDataFrame(rows, schema)
 
 
-def assign_nearest(points: DataFrame, centres: DataFrame, point_cols: tuple[str, str], centre_cols: tuple[str, str]) -> DataFrame:
-    """Add cluster and the centre's two coordinates to every point row.
+def _with_nearest(
+    points: DataFrame, centres: DataFrame, point_cols: tuple[str, str], centre_cols: tuple[str, str], name: str
+) -> DataFrame:
+    """Add ``name``: the (d2, id, x, y) struct of the nearest of ``centres``.
 
-    The centre with the smallest squared Euclidean distance wins; ties go to
-    the lowest cluster number. Points with a null coordinate get nulls.
+    The centres are gathered into one array column by a scalar subquery,
+    then every point takes the smallest struct over that array.
     """
-    n_centres = centres.count()
-    if n_centres > MAX_CENTRES:
-        raise ValueError(f"{n_centres} centres exceed the assignment limit of {MAX_CENTRES}")
     cx, cy = centre_cols
     packed = centres.select(
         F.collect_list(F.struct(F.col("cluster").cast("int").alias("id"), F.col(cx).alias("x"), F.col(cy).alias("y")))
     ).scalar()
-    px, py = (F.col(point_cols[0]), F.col(point_cols[1]))
-    with_centres = points.withColumn("_centres", packed)
+    px, py = F.col(point_cols[0]), F.col(point_cols[1])
     best = F.array_min(
         F.transform(
             "_centres",
@@ -70,11 +69,50 @@ def assign_nearest(points: DataFrame, centres: DataFrame, point_cols: tuple[str,
             ),
         )
     )
-    usable = px.isNotNull() & py.isNotNull()
     return (
-        with_centres.withColumn("_best", F.when(usable, best))
-        .withColumn("cluster", F.col("_best.id"))
+        points.withColumn("_centres", packed)
+        .withColumn(name, F.when(px.isNotNull() & py.isNotNull(), best))
+        .drop("_centres")
+    )
+
+
+def assign_nearest(
+    points: DataFrame,
+    centres: DataFrame,
+    point_cols: tuple[str, str],
+    centre_cols: tuple[str, str],
+    key: list[str] | None = None,
+    max_centres: int = MAX_CENTRES,
+) -> DataFrame:
+    """Add cluster and the centre's two coordinates to every point row.
+
+    The centre with the smallest squared Euclidean distance wins; ties go to
+    the lowest cluster number. Points with a null coordinate get nulls. Up to
+    ``max_centres`` centres travel as one array; beyond that, the centres are
+    split into blocks of that size, each block is assigned the same way, and
+    the nearest over all blocks is kept per point (``key`` identifies a point
+    row for that last step).
+    """
+    cx, cy = centre_cols
+    n_centres = centres.count()
+    if n_centres <= max_centres:
+        with_best = _with_nearest(points, centres, point_cols, centre_cols, "_best")
+    else:
+        if not key:
+            raise ValueError(f"{n_centres} centres need a point key for block-wise assignment")
+        blocks = -(-n_centres // max_centres)
+        tagged = centres.withColumn("_block", F.pmod(F.col("cluster"), F.lit(blocks)))
+        located = points.select(*key, *point_cols)
+        candidates = None
+        for b in range(blocks):
+            block = tagged.where(F.col("_block") == b)
+            part = _with_nearest(located, block, point_cols, centre_cols, "_best").select(*key, "_best")
+            candidates = part if candidates is None else candidates.unionByName(part)
+        nearest = candidates.groupBy(*key).agg(F.min("_best").alias("_best"))
+        with_best = points.join(nearest, key, "left")
+    return (
+        with_best.withColumn("cluster", F.col("_best.id"))
         .withColumn(cx, F.col("_best.x"))
         .withColumn(cy, F.col("_best.y"))
-        .drop("_centres", "_best")
+        .drop("_best")
     )

@@ -59,7 +59,9 @@ def fit_station_centres(spark: SparkSession, stations: DataFrame, k: int = CLUST
 
 def cluster_assign(stations: DataFrame, centres: DataFrame) -> DataFrame:
     """Label each station row with its nearest centre (ties: lowest cluster)."""
-    labelled = assign_nearest(stations.select(*STATION_POINT_COLUMNS), centres, ("lat", "lon"), ("centre_lat", "centre_lon"))
+    labelled = assign_nearest(
+        stations.select(*STATION_POINT_COLUMNS), centres, ("lat", "lon"), ("centre_lat", "centre_lon"), key=["source", "line_no"]
+    )
     return labelled.select(*STATION_POINT_COLUMNS, "cluster", "centre_lat", "centre_lon")
 
 
