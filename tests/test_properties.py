@@ -48,3 +48,23 @@ def test_histogram_matches_python(spark, values):
         if v is not None and -20 <= v <= 107:
             want[min(math.floor(v) + 20, 126)] += 1
     assert got == want
+
+
+text_alphabet = st.sampled_from(list("abAB é,"))
+
+
+@SETTINGS
+@given(
+    titles=st.lists(st.one_of(st.none(), st.text(text_alphabet, max_size=12)), min_size=0, max_size=25),
+    names=st.lists(st.one_of(st.none(), st.text(text_alphabet, max_size=4)), min_size=0, max_size=10),
+)
+def test_contained_join_matches_nested_loop(spark, titles, names):
+    from almanac.operators.substring_join import join_on_contained
+
+    left = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "id int, title string")
+    right = spark.createDataFrame([(j, n) for j, n in enumerate(names)], "nid int, name string")
+    got = sorted((r.id, r.nid) for r in join_on_contained(left, right, "title", "name").collect())
+    want = sorted(
+        (i, j) for i, t in enumerate(titles) for j, n in enumerate(names) if t is not None and n is not None and n in t
+    )
+    assert got == want
