@@ -68,3 +68,53 @@ def test_contained_join_matches_nested_loop(spark, titles, names):
         (i, j) for i, t in enumerate(titles) for j, n in enumerate(names) if t is not None and n is not None and n in t
     )
     assert got == want
+
+
+readings_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["S1", "S1", "S2"]),
+        st.sampled_from(["20170101", "20170102", "20170103"]),
+        st.sampled_from(["TMAX", "TMIN"]),
+        st.one_of(st.none(), st.integers(-300, 400)),
+    ),
+    min_size=0,
+    max_size=60,
+)
+
+
+@SETTINGS
+@given(readings=readings_strategy)
+def test_pair_statistics_match_product(spark, readings):
+    import datetime
+    import statistics
+
+    import pytest
+
+    from almanac.plans import temperature as t
+
+    stamp = datetime.datetime(2017, 2, 1)
+    obs = spark.createDataFrame(
+        [(s, d, e, None if v is None else float(v), None, None, None, None, stamp) for s, d, e, v in readings],
+        "sid string, obs_date string, element string, value double, mflag string, qflag string, sflag string, "
+        "obs_time string, received_at timestamp_ntz",
+    )
+    pairs = [
+        (s, hi, lo)
+        for s, d, e, hi in readings
+        if e == "TMAX"
+        for s2, d2, e2, lo in readings
+        if e2 == "TMIN" and (s2, d2) == (s, d)
+    ]
+    spread = {r.sid: r for r in t.station_temperature_spread(obs).collect()}
+    assert set(spread) == {p[0] for p in pairs}
+    for sid, row in spread.items():
+        mine = [p for p in pairs if p[0] == sid]
+        assert row.pairs == len(mine)
+        highs = [float(h) for _, h, _ in mine if h is not None]
+        lows = [float(lo) for _, _, lo in mine if lo is not None]
+        midranges = [(h + lo) / 20 * 1.8 + 32 for _, h, lo in mine if h is not None and lo is not None]
+        for got, vals in ((row.tmax_sd, highs), (row.tmin_sd, lows), (row.tave_sd, midranges)):
+            if not vals:
+                assert got is None
+            else:
+                assert got == pytest.approx(statistics.pstdev(vals), rel=1e-9, abs=1e-9)
