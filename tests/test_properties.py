@@ -118,3 +118,50 @@ def test_pair_statistics_match_product(spark, readings):
                 assert got is None
             else:
                 assert got == pytest.approx(statistics.pstdev(vals), rel=1e-9, abs=1e-9)
+
+
+@SETTINGS
+@given(readings=readings_strategy, n=st.integers(0, 40))
+def test_station_means_and_cut_match_brute_force(spark, readings, n):
+    import datetime
+
+    import pytest
+
+    from almanac.plans import temperature as t
+
+    stamp = datetime.datetime(2017, 2, 1)
+    obs = spark.createDataFrame(
+        [(s, d, e, None if v is None else float(v), None, None, None, None, stamp) for s, d, e, v in readings],
+        "sid string, obs_date string, element string, value double, mflag string, qflag string, sflag string, "
+        "obs_time string, received_at timestamp_ntz",
+    )
+    # Station records made up for the test; S2 is listed twice.
+    stations = spark.createDataFrame(
+        [("S1", 1.0, 2.0, "ONE"), ("S2", 3.0, 4.0, "TWO"), ("S2", 3.5, 4.5, "TWO B")], "sid string, lat double, lon double, name string"
+    )
+
+    def means(rows):
+        out = {}
+        for s, d, e, hi in rows:
+            if e != "TMAX":
+                continue
+            for s2, d2, e2, lo in rows:
+                if e2 == "TMIN" and (s2, d2) == (s, d):
+                    out.setdefault(s, []).append(None if hi is None or lo is None else (hi + lo) / 20 * 1.8 + 32)
+        return {s: (sum(v for v in vals if v is not None) / len([v for v in vals if v is not None])
+                    if any(v is not None for v in vals) else None) for s, vals in out.items()}
+
+    def check(got_df, expect):
+        got = sorted((r.sid, r.tave, r.name) for r in got_df.collect())
+        want = sorted((s, m, name) for s, m in expect.items() for sid, name in (("S1", "ONE"), ("S2", "TWO"), ("S2", "TWO B")) if sid == s)
+        assert [(g[0], g[2]) for g in got] == [(w[0], w[2]) for w in want]
+        for g, w in zip(got, want):
+            assert (g[1] is None and w[1] is None) or g[1] == pytest.approx(w[1], rel=1e-12)
+
+    check(t.station_mean_temperature(obs, stations), means(readings))
+
+    def first_n(element):
+        rows = sorted((r for r in readings if r[2] == element), key=lambda r: (r[0], r[1], r[3] is not None, r[3] or 0))
+        return rows[:n]
+
+    check(t.station_mean_temperature_capped(obs, stations, n), means(first_n("TMAX") + first_n("TMIN")))
