@@ -165,3 +165,24 @@ def test_station_means_and_cut_match_brute_force(spark, readings, n):
         return rows[:n]
 
     check(t.station_mean_temperature_capped(obs, stations, n), means(first_n("TMAX") + first_n("TMIN")))
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["k1", "k1", "k2"]), st.integers(0, 3), st.one_of(st.none(), st.integers(-2, 2))),
+        min_size=0,
+        max_size=40,
+    )
+)
+def test_latest_by_key_matches_python(spark, rows):
+    from almanac.operators.extremes import latest_by_key
+
+    df = spark.createDataFrame(rows, "k string, arrived int, value int")
+    got = {r.k: (r.arrived, r.value, r.versions) for r in latest_by_key(df, ["k"], [F.col("arrived"), F.col("value")], ["arrived", "value"]).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == k]
+        best = max(mine, key=lambda r: (r[1], r[2] is not None, r[2] if r[2] is not None else 0))
+        want[k] = (best[1], best[2], len(mine))
+    assert got == want
