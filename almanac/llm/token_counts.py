@@ -1,19 +1,21 @@
 """Token counts and token ids of whole texts by a given public tokenizer.
 
-Texts are cut before single spaces into segments such as `` word``. No token
-spans such a cut, so the tokens of a text are those of its segments in order,
-and a text of any length is encoded in small parts. Each distinct segment of a
-slice is encoded once, in batches of about equal bytes, and remembered by the
-worker for later slices.
+Texts are cut before single spaces, and between a letter and the sentence mark
+after it, into segments such as `` word`` and ``,``. No token spans such a cut,
+so the tokens of a text are those of its segments in order, and a text of any
+length is encoded in small parts. Each distinct segment of a slice is encoded
+once, in batches of about equal bytes, and remembered by the worker for later
+slices.
 
 Tokenizer files are the ``.json`` files of the library ``tokenizers``. Special
 strings inside a text are handled as the library does by default; none of them
-may hold a space.
+may hold a space or a sentence mark.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from almanac.llm.text_arrays import chunks, texts_of
 
 #: Segments looked at together, and the most that a worker remembers.
-SLICE_SEGMENTS = 1_000_000
+SLICE_SEGMENTS = 4_000_000
 REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 #: Texts encoded together, in bytes.
@@ -41,6 +43,12 @@ def _may_follow_cut() -> np.ndarray:
     return allowed
 
 
+def _is_mark() -> np.ndarray:
+    marks = np.zeros(256, dtype=bool)
+    marks[list(b".,!?;:")] = True
+    return marks
+
+
 def segment_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """All places where a segment starts or a text ends, ascending."""
     cut = np.zeros(len(data) + 1, dtype=bool)
@@ -48,6 +56,8 @@ def segment_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     before, after = data[:-2], data[2:]
     solid = (before != 32) & ((before < 9) | (before > 13))
     cut[1:-2] = spaces & solid & _may_follow_cut()[after] if len(data) > 2 else False
+    letters = ((data[:-1] | 32) >= 97) & ((data[:-1] | 32) <= 122)
+    cut[1:-1] |= letters & _is_mark()[data[1:]]
     cut[bounds] = True
     return np.flatnonzero(cut)
 
@@ -66,7 +76,9 @@ class SegmentEncoder:
 
     def __init__(self, path: str):
         self._encode = _library_encoder(path)
+        # Once half of the room is used up, what was not asked for since then goes.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _batches(self, segments: list[str]) -> Iterator[list[str]]:
         batch, size = [], 0
@@ -80,17 +92,17 @@ class SegmentEncoder:
             yield batch
 
     def ids(self, segments: list[str]) -> list[bytes]:
-        known = self._known
-        found = [known.get(s) for s in segments]
-        missing = [s for s, ids in zip(segments, found, strict=True) if ids is None]
-        fresh: dict[str, bytes] = {}
-        for batch in self._batches(missing):
-            encoded = self._encode(batch)
-            fresh.update((s, np.array(ids, dtype="<u4").tobytes()) for s, ids in zip(batch, encoded, strict=True))
-        if len(known) > REMEMBERED:
-            known.clear()
-        known.update((s, ids) for s, ids in fresh.items() if len(s) <= LONGEST_REMEMBERED)
-        return [fresh[s] if ids is None else ids for s, ids in zip(segments, found, strict=True)]
+        found = [self._known.get(s) or self._older.get(s) for s in segments]
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        at = 0
+        for batch in self._batches([segments[k] for k in missing]):
+            for ids in self._encode(batch):
+                found[missing[at]] = array("I", ids).tobytes()
+                at += 1
+        if len(self._known) > REMEMBERED // 2:
+            self._known, self._older = {}, self._known
+        self._known.update((s, ids) for s, ids in zip(segments, found, strict=True) if len(s) <= LONGEST_REMEMBERED)
+        return found
 
     def slices(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
         """For slices of the segments of ``texts``: the text and the entry of
@@ -151,7 +163,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text: str = "text", co
 
     @F.arrow_udf("long")
     def lengths(texts: pa.Array) -> pa.Array:
-        parts = [text_lengths(part, tokenizer_path) for part in chunks(texts, 8 << 20)]
+        parts = [text_lengths(part, tokenizer_path) for part in chunks(texts, 16 << 20)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
 
     return docs.withColumn(count, lengths(F.col(text)))
