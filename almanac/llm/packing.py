@@ -72,7 +72,7 @@ def cut_documents(
 
     @F.arrow_udf(_PIECES)
     def pieces(texts: pa.Array) -> pa.Array:
-        parts = [_cut(part, tokenizer_path, capacity) for part in chunks(texts, 4 << 20)]
+        parts = [_cut(part, tokenizer_path, capacity) for part in chunks(texts, 16 << 20)]
         return pa.concat_arrays(parts) if parts else _cut(texts, tokenizer_path, capacity)
 
     others = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]

@@ -168,7 +168,9 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text")
     an empty result.
     """
     prints = fingerprints(docs.select(key, text), text=text).select(key, "simhash").checkpoint()
-    firsts = prints.groupBy("simhash").agg(F.min(key).alias("_first")).checkpoint()
+    # Each fingerprint gives about ninety rows below, so they are spread out.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = prints.groupBy("simhash").agg(F.min(key).alias("_first")).repartition(partitions, "simhash").checkpoint()
     components = connected_components(linked_fingerprints(firsts), "a", "b")
     grouped = firsts.join(components, firsts["simhash"] == components["node"], "left").select(
         "simhash", "_first", F.coalesce("component", "simhash").alias("_group")
