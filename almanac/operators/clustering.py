@@ -2,11 +2,10 @@
 
 Fitting uses MLlib's distributed k-means on raw feature values (flat
 Euclidean distance, no wrap-around). Assignment to a stored set of centres is
-an expression, not a join: the centres (a model of at most k rows; the size
-is checked) are gathered into one array by a scalar subquery, and each point
-takes the smallest (squared distance, cluster) pair over that array, so ties
-go to the lowest cluster number. Larger centre tables are assigned block by
-block, keeping the nearest over the blocks.
+an expression, not a join: the centres (a model of at most k rows) are
+gathered into one array by a scalar subquery, and each point takes the smallest
+(squared distance, cluster) pair over that array, so ties go to the lowest
+cluster number.
 """
 
 from __future__ import annotations
@@ -16,22 +15,27 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest centre table assigned by array lookup; it is a model, not data.
-MAX_CENTRES = 100_000
+# The fit stops where no centre moves further than this. A fit that has not
+# settled after so many rounds is an error.
+TOLERANCE = 1e-4
+MAX_ROUNDS = 1_000
 
 
-def fit_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 1, max_iter: int = 20) -> KMeansModel:
-    """Fit k-means to the rows of ``points`` (rows with a null feature are skipped)."""
+def fit_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 1) -> KMeansModel:
+    """Fit k-means to the rows of ``points`` until the centres settle (rows
+    with a null feature are skipped)."""
     usable = points
     for c in features:
         usable = usable.where(F.col(c).isNotNull())
     assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(usable.select(*features))
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_cluster")
+    km = KMeans(k=k, seed=seed, maxIter=MAX_ROUNDS, tol=TOLERANCE, featuresCol="_features", predictionCol="_cluster")
     persisted = assembled.persist()
     try:
         model = km.fit(persisted)
     finally:
         persisted.unpersist()
+    if model.summary.numIter >= MAX_ROUNDS:
+        raise RuntimeError(f"the centres still moved after {MAX_ROUNDS} rounds")
     return model
 
 
@@ -81,35 +85,14 @@ def assign_nearest(
     centres: DataFrame,
     point_cols: tuple[str, str],
     centre_cols: tuple[str, str],
-    key: list[str] | None = None,
-    max_centres: int = MAX_CENTRES,
 ) -> DataFrame:
     """Add cluster and the centre's two coordinates to every point row.
 
     The centre with the smallest squared Euclidean distance wins; ties go to
-    the lowest cluster number. Points with a null coordinate get nulls. Up to
-    ``max_centres`` centres travel as one array; beyond that, the centres are
-    split into blocks of that size, each block is assigned the same way, and
-    the nearest over all blocks is kept per point (``key`` identifies a point
-    row for that last step).
+    the lowest cluster number. Points with a null coordinate get nulls.
     """
     cx, cy = centre_cols
-    n_centres = centres.count()
-    if n_centres <= max_centres:
-        with_best = _with_nearest(points, centres, point_cols, centre_cols, "_best")
-    else:
-        if not key:
-            raise ValueError(f"{n_centres} centres need a point key for block-wise assignment")
-        blocks = -(-n_centres // max_centres)
-        tagged = centres.withColumn("_block", F.pmod(F.col("cluster"), F.lit(blocks)))
-        located = points.select(*key, *point_cols)
-        candidates = None
-        for b in range(blocks):
-            block = tagged.where(F.col("_block") == b)
-            part = _with_nearest(located, block, point_cols, centre_cols, "_best").select(*key, "_best")
-            candidates = part if candidates is None else candidates.unionByName(part)
-        nearest = candidates.groupBy(*key).agg(F.min("_best").alias("_best"))
-        with_best = points.join(nearest, key, "left")
+    with_best = _with_nearest(points, centres, point_cols, centre_cols, "_best")
     return (
         with_best.withColumn("cluster", F.col("_best.id"))
         .withColumn(cx, F.col("_best.x"))

@@ -35,19 +35,13 @@ F_PER_TENTH_PAIR = 1.8 / 20.0
 
 # Pairs one task should produce for a single key before the key is split.
 PAIRS_PER_TASK = 2_000_000
-# Largest number of keys split explicitly (bounds the broadcast split table),
-# and the most tasks one key is split over.
-MAX_SPLIT_KEYS = 10_000
-MAX_SPLITS = 512
 
 
 def split_plan(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Keys whose pair count needs several tasks, with how many splits.
 
     Exact per-key counts of both sides; a key is split when m * n exceeds
-    ``pairs_per_task``. At most MAX_SPLIT_KEYS keys (the largest products)
-    are returned, so the table can be broadcast; any further hot keys are
-    left to adaptive execution's skew handling.
+    ``pairs_per_task``, into as many parts as its pairs ask for.
     """
     m = highs.groupBy(*key).agg(F.count(F.lit(1)).alias("_m"))
     n = lows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
@@ -55,8 +49,8 @@ def split_plan(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task
     # A key can only exceed the limit if one side has at least sqrt(limit) rows.
     candidates = m.where(F.col("_m") >= root).select(*key).unionByName(n.where(F.col("_n") >= root).select(*key)).distinct()
     sized = candidates.join(m, key).join(n, key).withColumn("_pairs", F.col("_m") * F.col("_n"))
-    hot = sized.where(F.col("_pairs") > pairs_per_task).orderBy(F.desc("_pairs")).limit(MAX_SPLIT_KEYS)
-    splits = F.least(F.ceil(F.col("_pairs") / F.lit(float(pairs_per_task))), F.lit(MAX_SPLITS)).cast("int")
+    hot = sized.where(F.col("_pairs") > pairs_per_task)
+    splits = F.ceil(F.col("_pairs") / F.lit(float(pairs_per_task))).cast("int")
     return hot.select(*key, splits.alias("_splits"))
 
 
@@ -80,7 +74,7 @@ def pair_rows(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task:
     produced exactly once. The salt is a seeded random number, which gives
     the same value when a scan split is recomputed.
     """
-    plan = F.broadcast(split_plan(highs, lows, key, pairs_per_task))
+    plan = split_plan(highs, lows, key, pairs_per_task)
     hi = highs.select(*key, F.col("value").alias("tmax")).join(plan, key, "left")
     lo = lows.select(*key, F.col("value").alias("tmin")).join(plan, key, "left")
     hi = hi.withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.floor(F.rand(17) * F.col("_splits"))).cast("int"))

@@ -13,6 +13,8 @@ are all ordinary aggregates, so the job count does not grow with k.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,18 +51,16 @@ def _passes() -> F.Column:
 def fit_station_centres(spark: SparkSession, stations: DataFrame, k: int = CLUSTERS, seed: int = KMEANS_SEED) -> DataFrame:
     """Fit k-means to station locations; centres: cluster, centre_lat, centre_lon.
 
-    With fewer distinct locations than k, k is lowered to that number: more
-    centres than points cannot lower the cost, and the smaller fit is faster.
+    There are fewer than k centres if there are fewer distinct locations.
     """
-    distinct_points = stations.select("lat", "lon").where("lat IS NOT NULL AND lon IS NOT NULL").distinct().count()
-    model = fit_kmeans(stations, ["lat", "lon"], k=max(1, min(k, distinct_points)), seed=seed)
+    model = fit_kmeans(stations, ["lat", "lon"], k=k, seed=seed)
     return centres_table(spark, model, ["centre_lat", "centre_lon"])
 
 
 def cluster_assign(stations: DataFrame, centres: DataFrame) -> DataFrame:
     """Label each station row with its nearest centre (ties: lowest cluster)."""
     labelled = assign_nearest(
-        stations.select(*STATION_POINT_COLUMNS), centres, ("lat", "lon"), ("centre_lat", "centre_lon"), key=["source", "line_no"]
+        stations.select(*STATION_POINT_COLUMNS), centres, ("lat", "lon"), ("centre_lat", "centre_lon")
     )
     return labelled.select(*STATION_POINT_COLUMNS, "cluster", "centre_lat", "centre_lon")
 
@@ -157,20 +157,25 @@ def _stations(tables: RawTables) -> DataFrame:
     return parse_station_lines(tables.station_lines).rows
 
 
+def _centres_name(data_dir: str) -> str:
+    """The centres table of one data folder."""
+    return f"{CENTRES_TABLE}_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _stored_centres(spark: SparkSession, tables: RawTables) -> DataFrame:
-    """The centres table of the last clustering, fitted and written if none."""
-    name = TABLE_PREFIX + CENTRES_TABLE
+    """The centres of the folder's last clustering, fitted and written if none."""
+    name = TABLE_PREFIX + _centres_name(tables.data_dir)
     if spark.catalog.tableExists(name):
         return spark.table(name)
     centres = fit_station_centres(spark, _stations(tables))
-    return save_table(centres, CENTRES_TABLE)
+    return save_table(centres, _centres_name(tables.data_dir))
 
 
 def station_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the clusters, write the centres table, return the labelled stations."""
     t = RawTables(spark, data_dir)
     stations = _stations(t)
-    centres = save_table(fit_station_centres(spark, stations), CENTRES_TABLE)
+    centres = save_table(fit_station_centres(spark, stations), _centres_name(data_dir))
     return cluster_assign(stations, centres)
 
 

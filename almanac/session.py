@@ -24,12 +24,15 @@ def shared_root(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` when the session sets it (and registers it
     as the checkpoint directory of the context). Only when it is unset does it
-    fall back to a folder inside the session's warehouse directory.
+    fall back to a folder inside the session's warehouse directory, and only
+    where all work runs on this machine.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"on a cluster, {CHECKPOINT_KEY} must name a shared folder")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_almanac_shared"
     if not spark.sparkContext.getCheckpointDir():
@@ -89,6 +92,9 @@ def save_table(
         writer = writer_df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    # The old table stays readable until the new one is complete.
+    fresh = f"{table}_{uuid.uuid4().hex[:12]}"
+    writer.option("path", path).mode("errorifexists").saveAsTable(fresh)
     _drop_own_table(spark, table)
-    writer.option("path", path).mode("errorifexists").saveAsTable(table)
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
     return spark.table(table).select(*df.columns)

@@ -13,14 +13,9 @@ Folder layout under ``out``: ``table`` (main output), ``quarantine`` or
 
 from __future__ import annotations
 
-import datetime
-
-import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from almanac.operators.pairing import mean_pair_fahrenheit, pair_rows_unsplit
 from almanac.plans.feed import LATEST_COLUMNS, OBSERVATION_KEY
@@ -29,7 +24,7 @@ from almanac.sources.labor import classify_series_value_lines
 from almanac.sources.observations import OBSERVATION_COLUMNS, RAW_COLUMNS, TMAX, TMIN, with_day
 from almanac.sources.tables import LINE_SCHEMA, OBSERVATION_SCHEMA
 from almanac.sources.weather_files import REJECTED, STATUS_OK, classify_weather_lines
-from almanac.streaming.sinks import read_appended, read_current, start_append, start_upsert
+from almanac.streaming.sinks import read_appended, read_partials, start_append, start_partials
 
 
 def _file_stream(spark: SparkSession, schema, folder: str, files_per_batch: int | None) -> DataFrame:
@@ -82,50 +77,59 @@ def observation_stream_ingest_result(spark: SparkSession, out: str) -> DataFrame
 # Upsert of current readings ------------------------------------------------------
 
 
+def _latest_readings(rows: DataFrame, versions) -> DataFrame:
+    best = F.struct(F.col("received_at").alias("_r0"), F.col("value").alias("_r1"), F.struct(*LATEST_COLUMNS).alias("_row"))
+    current = rows.groupBy(*OBSERVATION_KEY).agg(F.max(best).alias("_best"), versions.alias("versions"))
+    return current.select(*OBSERVATION_KEY, *[F.col(f"_best._row.{c}").alias(c) for c in LATEST_COLUMNS], "versions")
+
+
 def observation_stream_upsert(feed: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Keep the current reading per (sid, day, element) as rows stream in."""
-    current = _good_days(feed).groupBy(*OBSERVATION_KEY).agg(
-        F.max(F.struct(F.col("received_at").alias("_r0"), F.col("value").alias("_r1"), F.struct(*LATEST_COLUMNS).alias("_row"))).alias(
-            "_best"
-        ),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    flat = current.select(*OBSERVATION_KEY, *[F.col(f"_best._row.{c}").alias(c) for c in LATEST_COLUMNS], "versions")
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        return _latest_readings(batch, F.count(F.lit(1)))
+
     return [
-        start_upsert(flat, _sub(out, "table"), _sub(checkpoint, "table")),
+        start_partials(_good_days(feed), reduce, _sub(out, "table"), _sub(checkpoint, "table")),
         start_append(_bad_days(feed), _sub(out, "quarantine"), _sub(checkpoint, "quarantine")),
     ]
 
 
 def observation_stream_upsert_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_current(spark, _sub(out, "table"), OBSERVATION_KEY).select(*OBSERVATION_KEY, *LATEST_COLUMNS, "versions")
+    return _latest_readings(read_partials(spark, _sub(out, "table")), F.sum("versions"))
 
 
 # Station mean temperature --------------------------------------------------------
 
 
+DAY_SUMS = ["x_n", "x_total", "y_n", "y_total", "x_rows", "y_rows"]
+
+
 def station_mean_temperature_stream(feed: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Keep per-day TMAX and TMIN counts and sums as rows stream in.
 
-    A day's state holds everything its pairs need, whichever side arrives
-    first and however late, so unpaired readings wait in the state until
-    their partner arrives.
+    They hold everything a day's pairs need, whichever side arrives first and
+    however late.
     """
     readings = _good_days(feed).where(F.col("element").isin(TMAX, TMIN))
     hi, lo, v = F.col("element") == TMAX, F.col("element") == TMIN, F.col("value")
-    days = readings.groupBy("sid", "date").agg(
-        F.count_if(hi & v.isNotNull()).alias("x_n"),
-        F.sum(F.when(hi, v)).alias("x_total"),
-        F.count_if(lo & v.isNotNull()).alias("y_n"),
-        F.sum(F.when(lo, v)).alias("y_total"),
-        F.count_if(hi).alias("x_rows"),
-        F.count_if(lo).alias("y_rows"),
-    )
-    return [start_upsert(days, _sub(out, "days"), _sub(checkpoint, "days"))]
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("sid", "date").agg(
+            F.count_if(hi & v.isNotNull()).alias("x_n"),
+            F.sum(F.when(hi, v)).alias("x_total"),
+            F.count_if(lo & v.isNotNull()).alias("y_n"),
+            F.sum(F.when(lo, v)).alias("y_total"),
+            F.count_if(hi).alias("x_rows"),
+            F.count_if(lo).alias("y_rows"),
+        )
+
+    return [start_partials(readings, reduce, _sub(out, "days"), _sub(checkpoint, "days"))]
 
 
 def station_mean_temperature_stream_result(spark: SparkSession, out: str, stations: DataFrame) -> DataFrame:
-    days = read_current(spark, _sub(out, "days"), ["sid", "date"]).where((F.col("x_rows") > 0) & (F.col("y_rows") > 0))
+    days = read_partials(spark, _sub(out, "days")).groupBy("sid", "date").agg(*[F.sum(c).alias(c) for c in DAY_SUMS])
+    days = days.where((F.col("x_rows") > 0) & (F.col("y_rows") > 0))
     pair_sum = F.coalesce(F.col("y_n") * F.col("x_total"), F.lit(0.0)) + F.coalesce(F.col("x_n") * F.col("y_total"), F.lit(0.0))
     means = days.groupBy("sid").agg(mean_pair_fahrenheit(F.sum(F.col("x_n") * F.col("y_n")), F.sum(pair_sum)).alias("tave"))
     return means.join(stations.select("sid", "lat", "lon", "name"), "sid").select("sid", "tave", "lat", "lon", "name")
@@ -152,9 +156,6 @@ def daily_pairs_stream_result(spark: SparkSession, out: str) -> DataFrame:
 # On-time daily counts ---------------------------------------------------------------
 
 ON_TIME_LAG_DAYS = 7
-MS_PER_DAY = 86_400_000
-ON_TIME_OUTPUT = "date date, element string, rows long, stations long"
-ON_TIME_STATE = "elements array<struct<element: string, rows: long, sids: array<string>>>"
 
 
 def on_time(date, received_at, lag_days: int):
@@ -162,125 +163,79 @@ def on_time(date, received_at, lag_days: int):
     return received_at < F.date_add(date, 1 + lag_days).cast("timestamp_ntz")
 
 
-def arrival_time(received_at):
-    """The arrival wall-clock time as an event-time timestamp.
-
-    Watermarks need a TIMESTAMP column; the feed's TIMESTAMP_NTZ is carried
-    over by its microseconds since 1970-01-01, independent of any time zone.
-    """
-    epoch = F.lit(datetime.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, received_at))
-
-
-def _on_time_counter(lag_days: int):
-    """State per day: for each element, on-time rows and their stations.
-
-    Each call adds the batch's rows, emits the current counts of the
-    elements it touched and sets the state to expire at the day's deadline;
-    once the arrival watermark passes it, no on-time row can still come, so
-    the state is dropped. Keying by day keeps the number of calls per batch
-    to the days present.
-    """
-
-    def count(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        per_element = {}
-        if state.exists:
-            for entry in state.get[0]:
-                per_element[entry[0]] = [entry[1], set(entry[2])]
-        touched = set()
-        for batch in batches:
-            for element, rows in batch.groupby("element", sort=False):
-                counts = per_element.setdefault(element, [0, set()])
-                counts[0] += len(rows)
-                counts[1].update(rows["sid"].tolist())
-                touched.add(element)
-        state.update(([(e, n, sorted(sids)) for e, (n, sids) in per_element.items()],))
-        day = key[0]
-        days_since_epoch = (day - datetime.date(1970, 1, 1)).days
-        state.setTimeoutTimestamp((days_since_epoch + 1 + lag_days) * MS_PER_DAY)
-        emitted = sorted(touched)
-        yield pd.DataFrame(
-            {
-                "date": [day] * len(emitted),
-                "element": emitted,
-                "rows": [per_element[e][0] for e in emitted],
-                "stations": [len(per_element[e][1]) for e in emitted],
-            }
-        )
-
-    return count
-
-
 def on_time_daily_counts_stream(
-    feed: DataFrame, out: str, checkpoint: str, lag_days: int = ON_TIME_LAG_DAYS, disorder: str = "0 seconds"
+    feed: DataFrame, out: str, checkpoint: str, lag_days: int = ON_TIME_LAG_DAYS
 ) -> list[StreamingQuery]:
     """Count on-time rows and their stations per (day, element); late rows go
-    to a side output.
-
-    The feed arrives in received_at order (``disorder`` allows that much
-    reordering), so the arrival watermark closes a day at its deadline and
-    its state is dropped: state holds only days still open.
-    """
+    to a side output. Whether a row is on time depends on the row alone, so
+    rows may arrive in any order."""
     rows = _good_days(feed).withColumn("_on_time", on_time(F.col("date"), F.col("received_at"), lag_days))
-    timely = (
-        rows.where("_on_time")
-        .select("date", "element", "sid", arrival_time(F.col("received_at")).alias("_arrival"))
-        .withWatermark("_arrival", disorder)
-    )
-    counts = timely.groupBy("date").applyInPandasWithState(
-        _on_time_counter(lag_days), ON_TIME_OUTPUT, ON_TIME_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("date", "element", "sid").agg(F.count(F.lit(1)).alias("rows"))
+
     late = rows.where(~F.col("_on_time")).select(*OBSERVATION_COLUMNS)
     return [
-        start_upsert(counts, _sub(out, "counts"), _sub(checkpoint, "counts")),
+        start_partials(rows.where("_on_time"), reduce, _sub(out, "counts"), _sub(checkpoint, "counts")),
         start_append(late, _sub(out, "late"), _sub(checkpoint, "late")),
     ]
 
 
 def on_time_daily_counts_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_current(spark, _sub(out, "counts"), ["date", "element"]).select("date", "element", "rows", "stations")
+    stations = read_partials(spark, _sub(out, "counts")).groupBy("date", "element", "sid").agg(F.sum("rows").alias("rows"))
+    return stations.groupBy("date", "element").agg(F.sum("rows").alias("rows"), F.count("sid").alias("stations"))
 
 
 # Weather summary ------------------------------------------------------------------
 
+SUMMARY_MEASURES = ["tmax", "tmin", "tave"]
+
+
 def weather_summary_stream(lines: DataFrame, out: str, checkpoint: str, rain: float = RAINY_INCHES) -> list[StreamingQuery]:
     """Keep the per-file weather summary current as history lines stream in."""
     classified = classify_weather_lines(lines)
     days = classified.where(F.col("status") == STATUS_OK)
     rainy = F.col("precip") >= F.lit(rain)
-    summary = days.groupBy("source").agg(
-        F.count(F.lit(1)).alias("days"),
-        F.max("tmax").alias("max_tmax"),
-        F.count_if(rainy).alias("rainy_days"),
-        F.avg(F.when(rainy, F.col("tmax"))).alias("rainy_mean_tmax"),
-        F.stddev_pop("tmax").alias("tmax_sd"),
-        F.stddev_pop("tmin").alias("tmin_sd"),
-        F.stddev_pop("tave").alias("tave_sd"),
-    )
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        sums = [F.sum(c).alias(f"{c}_sum") for c in SUMMARY_MEASURES]
+        squares = [F.sum(F.col(c) * F.col(c)).alias(f"{c}_squares") for c in SUMMARY_MEASURES]
+        return batch.groupBy("source").agg(
+            F.count(F.lit(1)).alias("days"),
+            F.max("tmax").alias("max_tmax"),
+            F.count_if(rainy).alias("rainy_days"),
+            F.sum(F.when(rainy, F.col("tmax"))).alias("rainy_tmax_sum"),
+            *sums,
+            *squares,
+        )
+
     rejects = classified.where(F.col("status").isin(*REJECTED)).select(
         "source", "line_no", "line", F.col("status").alias("reason")
     )
     return [
-        start_upsert(summary, _sub(out, "table"), _sub(checkpoint, "table")),
+        start_partials(days, reduce, _sub(out, "table"), _sub(checkpoint, "table")),
         start_append(rejects, _sub(out, "quarantine"), _sub(checkpoint, "quarantine")),
     ]
 
 
 def weather_summary_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    s = read_current(spark, _sub(out, "table"), ["source"])
+    partials = read_partials(spark, _sub(out, "table"))
+    summed = [c for c in partials.columns if c not in ("source", "max_tmax")]
+    s = partials.groupBy("source").agg(F.max("max_tmax").alias("max_tmax"), *[F.sum(c).alias(c) for c in summed])
+
+    def spread(measure: str):
+        mean = F.col(f"{measure}_sum") / F.col("days")
+        variance = F.col(f"{measure}_squares") / F.col("days") - mean * mean
+        return F.sqrt(F.greatest(variance, F.lit(0.0))).alias(f"{measure}_sd")
+
     return s.select(
         "source",
         "days",
         "max_tmax",
         "rainy_days",
         (F.lit(100.0) * F.col("rainy_days") / F.col("days")).alias("rainy_pct"),
-        "rainy_mean_tmax",
-        "tmax_sd",
-        "tmin_sd",
-        "tave_sd",
+        F.expr("try_divide(rainy_tmax_sum, rainy_days)").alias("rainy_mean_tmax"),
+        *[spread(c) for c in SUMMARY_MEASURES],
     )
 
 
@@ -289,28 +244,31 @@ def weather_summary_stream_result(spark: SparkSession, out: str) -> DataFrame:
 SERIES_VALUE_KEY = ["source", "series_id", "year", "period"]
 
 
+def _latest_values(rows: DataFrame, versions) -> DataFrame:
+    best = F.max(F.struct(F.col("line_no").alias("_r0"), F.col("value").alias("_v")))
+    found = rows.groupBy(*SERIES_VALUE_KEY).agg(best.alias("_best"), versions.alias("versions"))
+    return found.select(*SERIES_VALUE_KEY, F.col("_best._v").alias("value"), F.col("_best._r0").alias("line_no"), "versions")
+
+
 def series_value_stream_latest(lines: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Keep the current value per (source, series, year, period): the line
     with the highest line number wins; malformed lines are quarantined."""
     classified = classify_series_value_lines(lines)
-    rows = classified.where(F.col("status") == "ok")
-    latest = rows.groupBy(*SERIES_VALUE_KEY).agg(
-        F.max(F.struct(F.col("line_no").alias("_r0"), F.col("value").alias("_v"))).alias("_best"),
-        F.count(F.lit(1)).alias("versions"),
-    ).select(*SERIES_VALUE_KEY, F.col("_best._v").alias("value"), F.col("_best._r0").alias("line_no"), "versions")
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        return _latest_values(batch, F.count(F.lit(1)))
+
     rejects = classified.where(F.col("status").isin("too_few_fields", "bad_year_or_period")).select(
         "source", "line_no", "line", F.col("status").alias("reason")
     )
     return [
-        start_upsert(latest, _sub(out, "table"), _sub(checkpoint, "table")),
+        start_partials(classified.where(F.col("status") == "ok"), reduce, _sub(out, "table"), _sub(checkpoint, "table")),
         start_append(rejects, _sub(out, "quarantine"), _sub(checkpoint, "quarantine")),
     ]
 
 
 def series_value_stream_latest_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_current(spark, _sub(out, "table"), SERIES_VALUE_KEY).select(
-        *SERIES_VALUE_KEY, "value", "line_no", "versions"
-    )
+    return _latest_values(read_partials(spark, _sub(out, "table")), F.sum("versions"))
 
 
 def run_to_completion(queries: list[StreamingQuery]) -> None:

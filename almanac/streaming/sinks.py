@@ -5,24 +5,23 @@ Two kinds of output table are used:
 - append tables: Spark's file sink. Its metadata log records which files each
   micro-batch committed, so a batch re-run after a failure never shows up
   twice, and readers of the folder see committed files only.
-- keyed current-state tables: a streaming aggregation in update mode emits,
-  for every key it touched in a micro-batch, the key's complete current
-  aggregate. The sink appends those rows tagged with the batch id (a change
-  log); the current table is, per key, the row of the highest batch id.
-  Replaying a batch writes identical rows under the same batch id, so the
-  read is unchanged: the sink is idempotent, and the aggregation state itself
-  is restored from the checkpoint, so nothing is counted twice.
+- keyed tables: each micro-batch reduces its own rows with ordinary aggregates
+  and writes the result to a folder of its own; no state is kept between
+  batches. Reading merges what the batches have written. A batch that runs
+  again after a failure writes a new attempt, and only the last attempt of
+  each batch counts, so no input is lost or counted twice.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from almanac.operators.extremes import best_row
-
-BATCH = "_batch"
+BATCH, ATTEMPT = "_batch", "_attempt"
 
 
 def start_append(
@@ -45,19 +44,20 @@ def start_append(
     return writer.start()
 
 
-def start_upsert(
-    aggregated: DataFrame,
+def start_partials(
+    stream: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
     path: str,
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Keep a keyed current-state table from a streaming aggregation."""
+    """Write ``reduce`` of the rows of each micro-batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        reduce(batch).write.parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={time.time_ns()}")
 
-    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(write_batch)
     if name:
         writer = writer.queryName(name)
@@ -66,11 +66,11 @@ def start_upsert(
     return writer.start()
 
 
-def read_current(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The current row of every key of a change log written by ``start_upsert``."""
-    log = spark.read.parquet(path)
-    columns = [c for c in log.columns if c not in key and c != BATCH]
-    return best_row(log, key, [F.col(BATCH)], columns).select(*key, *columns)
+def read_partials(spark: SparkSession, path: str) -> DataFrame:
+    """What the last attempt of every batch has written by ``start_partials``."""
+    written = spark.read.parquet(path)
+    last = written.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return written.join(last, [BATCH, ATTEMPT], "left_semi").drop(BATCH, ATTEMPT)
 
 
 def read_appended(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

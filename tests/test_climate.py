@@ -220,18 +220,3 @@ def test_climate_regions_match_duckdb_for_fixed_assignment(spark):
     con.close()
     assert len(want) > 0
     assert_same_rows(got, want, rel=1e-7)
-
-
-def test_blockwise_assignment_equals_single_array(spark):
-    from almanac.operators.clustering import assign_nearest
-
-    root = data_dir("sf0.01")
-    stations = cl._stations(cl.RawTables(spark, root)).select(*cl.STATION_POINT_COLUMNS)
-    centres = spark.createDataFrame(
-        [(i, -60.0 + 7.5 * (i % 17), -180.0 + 13.0 * (i // 17)) for i in range(60)] + [(60, 40.0, -90.0), (61, 40.0, -90.0)],
-        "cluster int, centre_lat double, centre_lon double",
-    )
-    cols = ("lat", "lon"), ("centre_lat", "centre_lon")
-    whole = spark_rows(assign_nearest(stations, centres, *cols, key=["source", "line_no"]))
-    blocks = spark_rows(assign_nearest(stations, centres, *cols, key=["source", "line_no"], max_centres=7))
-    assert sorted(whole) == sorted(blocks)

@@ -154,3 +154,22 @@ def test_pair_rows_splits_hot_keys_without_losing_pairs(spark):
     rows = sorted((r.sid, r.date, r.tmax, r.tmin) for r in got.collect())
     want = sorted((h[0], h[1], h[2], lo[2]) for h in highs for lo in lows if h[:2] == lo[:2])
     assert rows == want
+
+
+def test_numbering_of_many_rows_is_complete(spark):
+    rows = spark.range(2_000_000).select(
+        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("x"), F.sha2(F.col("id").cast("string"), 256).alias("payload")
+    )
+    found = sequence_within_groups(rows, ["g"], ["x"])
+    per_group = found.groupBy("g").agg(
+        F.count("*").alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high"), F.countDistinct("seq").alias("distinct")
+    )
+    counts = per_group.collect()
+    assert sum(r["n"] for r in counts) == 2_000_000
+    assert all((r["low"], r["high"], r["distinct"]) == (1, r["n"], r["n"]) for r in counts)
+
+
+def test_lines_of_a_large_file_keep_their_numbers(spark, tmp_path):
+    (tmp_path / "long.txt").write_text("".join(f"line {i} of a file that several tasks read\n" for i in range(1, 3_000_001)))
+    wrong = read_text_lines(spark, str(tmp_path)).where("line NOT LIKE concat('line ', line_no, ' of%')").count()
+    assert wrong == 0
