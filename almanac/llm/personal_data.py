@@ -7,8 +7,9 @@ Gradient boosted trees judge these by their form and by the words before them.
 They learn from the candidates themselves: those that a strict rule confirms
 are the positive examples, all others the negative ones, and the rule's own
 test (a checksum, a number range) is never a feature. Each kind has its own
-threshold, set on candidates that the trees did not see. A span above it that
-overlaps no strict one is added.
+threshold, set on candidates that the trees did not see. A span above it is
+added unless it overlaps another one; it may hold strict ones, as an access
+token may hold what looks like a card number.
 """
 
 from __future__ import annotations
@@ -242,14 +243,15 @@ def all_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
     found = [(*span, True) for span in strict]
     proposed = [s for s in candidates(text) if s.kind in model.thresholds]
     if proposed:
-        covered = np.zeros(len(text) + 1, dtype=bool)
-        for span in strict:
-            covered[span.start : span.end] = True
+        taken = list(strict)
         chances = model.trees.chances(np.array([features(text, s) for s in proposed], dtype=float))
         for k in np.argsort(-chances, kind="stable"):
             span = proposed[k]
-            if chances[k] >= model.thresholds[span.kind] and not covered[span.start : span.end].any():
-                covered[span.start : span.end] = True
+            if chances[k] < model.thresholds[span.kind]:
+                continue
+            met = [t for t in taken if t.start < span.end and span.start < t.end]
+            if all(span.start <= t.start and t.end <= span.end and t[1:] != span[1:] for t in met):
+                taken.append(span)
                 found.append((*span, False))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -22,7 +22,7 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 
 TREES = 100
-TREE_ROWS = 256
+TREE_ROWS = 128
 DEPTH = 8
 #: Anomaly scores are compared in steps of one in so many.
 STEPS = 1_000
@@ -142,9 +142,9 @@ class Forest:
 
     @classmethod
     def grow(cls, rows: np.ndarray, seed: int = 0) -> Forest:
-        """One tree for each run of ``TREE_ROWS`` rows, at most ``TREES``."""
+        """``TREES`` trees, each on ``TREE_ROWS`` of the rows chosen at random."""
         random = np.random.default_rng(seed)
-        samples = [rows[k : k + TREE_ROWS] for k in range(0, min(len(rows), TREES * TREE_ROWS), TREE_ROWS)] or [rows]
+        samples = [random.permutation(rows)[:TREE_ROWS] for _ in range(TREES)]
         size = 2 ** (DEPTH + 1) - 1
         feature = np.full((len(samples), size), -1)
         split, path = np.zeros((len(samples), size)), np.zeros((len(samples), size))
