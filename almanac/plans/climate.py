@@ -13,7 +13,6 @@ are all ordinary aggregates, so the job count does not grow with k.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from almanac.functions.dates import day_of_year_angle
 from almanac.operators.clustering import assign_nearest, centres_table, fit_kmeans
 from almanac.operators.seasonal import harmonic_coefficients, harmonic_moments
-from almanac.session import TABLE_PREFIX, save_table
+from almanac.session import folder_table, save_table, stored_table
 from almanac.sources.observations import PRCP, TMAX, TMIN, VALID_OBSERVATIONS_DUCKDB_SQL, element_rows, with_day
 from almanac.sources.stations import parse_station_lines
 from almanac.sources.tables import RawTables
@@ -157,25 +156,18 @@ def _stations(tables: RawTables) -> DataFrame:
     return parse_station_lines(tables.station_lines).rows
 
 
-def _centres_name(data_dir: str) -> str:
-    """The centres table of one data folder."""
-    return f"{CENTRES_TABLE}_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
-
-
 def _stored_centres(spark: SparkSession, tables: RawTables) -> DataFrame:
     """The centres of the folder's last clustering, fitted and written if none."""
-    name = TABLE_PREFIX + _centres_name(tables.data_dir)
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    centres = fit_station_centres(spark, _stations(tables))
-    return save_table(centres, _centres_name(tables.data_dir))
+    name = folder_table(CENTRES_TABLE, tables.data_dir)
+    stored = stored_table(spark, name)
+    return stored if stored is not None else save_table(fit_station_centres(spark, _stations(tables)), name)
 
 
 def station_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the clusters, write the centres table, return the labelled stations."""
     t = RawTables(spark, data_dir)
     stations = _stations(t)
-    centres = save_table(fit_station_centres(spark, stations), _centres_name(data_dir))
+    centres = save_table(fit_station_centres(spark, stations), folder_table(CENTRES_TABLE, data_dir))
     return cluster_assign(stations, centres)
 
 

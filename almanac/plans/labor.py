@@ -20,7 +20,7 @@ from almanac.functions.text import drop_ends
 from almanac.functions.units import decade_of
 from almanac.operators.extremes import best_row
 from almanac.operators.substring_join import join_on_contained
-from almanac.session import save_table
+from almanac.session import folder_table, save_table, stored_table
 from almanac.sources.labor import (
     VALUE_MARKER,
     classify_series_value_lines,
@@ -36,6 +36,7 @@ COUNTY_PREFIX = "LAUCN"
 SNAPSHOT_YEAR, SNAPSHOT_PERIOD = 2016, "M10"
 # Rank error allowed to the approximate percentiles, as a share of the rows.
 PERCENTILE_ACCURACY = 10_000
+VALUE_KEY = ["source", "series_id", "year", "period"]
 CENTROID_COLUMNS = ["county", "state", "lat", "lon", "zips"]
 
 
@@ -158,30 +159,22 @@ def unmatched_county_centroids(centroids: DataFrame, series: DataFrame) -> DataF
 def series_value_latest(values: DataFrame) -> DataFrame:
     """Current value per (source, series, year, period): the line with the
     highest line number wins, null values included; versions counts lines."""
-    return best_row(
-        values,
-        ["source", "series_id", "year", "period"],
-        [F.col("line_no")],
-        ["value", "line_no"],
-        count_as="versions",
-    ).select("source", "series_id", "year", "period", "value", "line_no", "versions")
+    return best_row(values, VALUE_KEY, [F.col("line_no")], ["value", "line_no"], count_as="versions")
 
 
-def merge_series_value_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge newly parsed value rows into a current-value table.
+def merge_series_value_latest(current: DataFrame, values: DataFrame) -> DataFrame:
+    """Merge parsed value rows into a table of ``series_value_latest``.
 
-    The winner of a key is the row with the highest line number across both;
-    versions add up. Re-merging the same updates is not idempotent, so each
-    batch of updates is merged once.
+    Files only grow, so rows up to the line that the table holds for their key
+    have been merged before and are skipped. Merging the same rows again
+    changes nothing.
     """
-    fresh = series_value_latest(updates)
-    both = current.unionByName(fresh)
-    return best_row(
-        both, ["source", "series_id", "year", "period"], [F.col("line_no")], ["value", "line_no"], count_as=None
-    ).join(
-        both.groupBy("source", "series_id", "year", "period").agg(F.sum("versions").alias("versions")),
-        ["source", "series_id", "year", "period"],
-    ).select("source", "series_id", "year", "period", "value", "line_no", "versions")
+    merged = current.select(*VALUE_KEY, F.col("line_no").alias("_merged"))
+    new = values.join(merged, VALUE_KEY, "left").where(F.col("_merged").isNull() | (F.col("line_no") > F.col("_merged")))
+    both = current.unionByName(series_value_latest(new))
+    return both.groupBy(*VALUE_KEY).agg(
+        F.max_by("value", "line_no").alias("value"), F.max("line_no").alias("line_no"), F.sum("versions").alias("versions")
+    )
 
 
 def rate_percentiles_approx(values: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -315,9 +308,12 @@ def unmatched_county_centroids_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def series_value_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the current values as a table keyed by series, year and period."""
-    latest = series_value_latest(_values(RawTables(spark, data_dir)))
-    return save_table(latest, "series_value_latest", key=["series_id", "year", "period"])
+    """Merges the folder's lines into its table of current values, which is
+    keyed by series, year and period, and returns the table."""
+    name, values = folder_table("series_value_latest", data_dir), _values(RawTables(spark, data_dir))
+    current = stored_table(spark, name)
+    latest = series_value_latest(values) if current is None else merge_series_value_latest(current, values)
+    return save_table(latest, name, key=["series_id", "year", "period"])
 
 
 def rate_percentiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:

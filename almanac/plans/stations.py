@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.extremes import best_row
-from almanac.session import save_table
+from almanac.session import folder_table, save_table, stored_table
 from almanac.sources.stations import STATION_CATALOG_DUCKDB_SQL, parse_station_lines
 from almanac.sources.tables import RawTables
 
@@ -21,20 +21,43 @@ def station_latest_metadata(stations: DataFrame) -> DataFrame:
     ).select("sid", *METADATA_COLUMNS, "listings")
 
 
-def merge_station_latest_metadata(current: DataFrame, listings: DataFrame) -> DataFrame:
-    """Merge newly parsed station listings into a current-metadata table.
+def station_table(stations: DataFrame) -> DataFrame:
+    """``station_latest_metadata`` with what later merges need: the winning
+    listing's source and line_no, and ``merged_to``, the last line of the sid
+    in each source."""
+    per_source = stations.groupBy("sid", "source").agg(
+        F.max(F.struct("line_no", *METADATA_COLUMNS)).alias("_last"), F.count(F.lit(1)).alias("_rows")
+    )
+    per_sid = per_source.groupBy("sid").agg(
+        F.max(F.struct("source", "_last")).alias("_best"),
+        F.sum("_rows").alias("listings"),
+        F.map_from_entries(F.collect_list(F.struct("source", "_last.line_no"))).alias("merged_to"),
+    )
+    return per_sid.select("sid", "_best.source", "_best._last.*", "listings", "merged_to")
+
 
-    ``current`` carries the winning listing's source and line_no beside the
-    metadata; the winner across both is the greatest (source, line_no), and
-    listings add up. Each batch of listings is merged once.
+def merge_station_table(current: DataFrame, stations: DataFrame) -> DataFrame:
+    """Merge parsed station listings into a table of ``station_table``.
+
+    The greatest (source, line_no) wins and listings add up. Listings up to
+    the line that the table has merged for their sid and source are skipped,
+    so merging the same ones again changes nothing.
     """
-    fresh = best_row(
-        listings, ["sid"], [F.col("source"), F.col("line_no")], ["source", "line_no", *METADATA_COLUMNS], count_as="listings"
-    )
-    both = current.select(*fresh.columns).unionByName(fresh)
-    winners = best_row(both, ["sid"], [F.col("source"), F.col("line_no")], ["source", "line_no", *METADATA_COLUMNS])
-    totals = both.groupBy("sid").agg(F.sum("listings").alias("listings"))
-    return winners.join(totals, "sid").select("sid", "source", "line_no", *METADATA_COLUMNS, "listings")
+    known = stations.join(current.select("sid", "merged_to"), "sid", "left")
+    merged_to = F.try_element_at("merged_to", F.col("source"))
+    fresh = station_table(known.where(merged_to.isNull() | (F.col("line_no") > merged_to)))
+
+    old, new = current.alias("old"), fresh.alias("new")
+    fields = ["source", "line_no", *METADATA_COLUMNS]
+    # A side without the sid has nulls only, which are the smallest.
+    winner = F.greatest(*[F.struct(*[F.col(f"{side}.{f}").alias(f) for f in fields]) for side in ("old", "new")])
+    merged = F.map_zip_with("old.merged_to", "new.merged_to", lambda _, a, b: F.greatest(a, b))
+    return old.join(new, "sid", "full").select(
+        "sid",
+        winner.alias("_winner"),
+        (F.coalesce("old.listings", F.lit(0)) + F.coalesce("new.listings", F.lit(0))).alias("listings"),
+        F.coalesce(merged, "old.merged_to", "new.merged_to").alias("merged_to"),
+    ).select("sid", "_winner.*", "listings", "merged_to")
 
 
 def station_catalog_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +68,12 @@ def station_catalog_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_latest_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the current metadata as a station table keyed by sid."""
-    latest = station_latest_metadata(parse_station_lines(RawTables(spark, data_dir).station_lines).rows)
-    return save_table(latest, "station_latest_metadata", key=["sid"])
+    """Merges the folder's listings into its station table, keyed by sid, and
+    returns the current metadata."""
+    name, stations = folder_table("station_latest_metadata", data_dir), parse_station_lines(RawTables(spark, data_dir).station_lines).rows
+    current = stored_table(spark, name)
+    latest = station_table(stations) if current is None else merge_station_table(current, stations)
+    return save_table(latest, name, key=["sid"]).select("sid", *METADATA_COLUMNS, "listings")
 
 
 STATION_LATEST_METADATA_DUCKDB_SQL = f"""WITH st AS ({STATION_CATALOG_DUCKDB_SQL})

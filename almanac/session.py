@@ -10,6 +10,7 @@ removed.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -46,6 +47,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/almanac/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_table(name: str, data_dir: str) -> str:
+    """Name for a table that lasts between runs over one data folder."""
+    return f"{name}_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def stored_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """What ``save_table`` last wrote under this name, if anything."""
+    table = TABLE_PREFIX + name
+    return spark.table(table) if spark.catalog.tableExists(table) else None
+
+
 def _drop_own_table(spark: SparkSession, table: str) -> None:
     """Unregister a previous external table of ours with this name.
 

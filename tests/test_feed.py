@@ -85,8 +85,16 @@ def test_merging_later_listings_equals_one_pass(spark):
     from almanac.sources.tables import read_table
 
     rows = parse_station_lines(read_table(spark, data_dir("odd"), "station_lines")).rows
-    first = rows.where(F.col("line_no") <= 20)
-    current = st.merge_station_latest_metadata(first.limit(0).select("sid", "source", "line_no", *st.METADATA_COLUMNS, F.lit(0).cast("long").alias("listings")), first)
-    merged = st.merge_station_latest_metadata(current, rows.where(F.col("line_no") > 20))
-    got = merged.select("sid", *st.METADATA_COLUMNS, "listings")
-    assert_same_rows(spark_rows(got), spark_rows(st.station_latest_metadata(rows)))
+    # The list again under another name, as a station can stand in several.
+    rows = rows.unionByName(rows.where("line_no % 3 = 0").withColumn("source", F.lit("a_later_list.txt")))
+    merged = st.merge_station_table(st.station_table(rows.where(F.col("line_no") <= 20)), rows)
+    again = st.merge_station_table(merged, rows)
+    for table in (merged, again):
+        got = table.select("sid", *st.METADATA_COLUMNS, "listings")
+        assert_same_rows(spark_rows(got), spark_rows(st.station_latest_metadata(rows)))
+
+
+def test_station_table_keeps_its_counts_when_the_job_runs_again(spark):
+    first, again = (spark_rows(st.station_latest_metadata_job(spark, data_dir("odd"))) for _ in range(2))
+    assert_same_rows(again, first)
+    assert_same_rows(again, duck_rows(data_dir("odd"), st.STATION_LATEST_METADATA_DUCKDB_SQL))

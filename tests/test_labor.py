@@ -115,5 +115,19 @@ def test_merging_later_lines_equals_one_pass(spark):
     rows = parse_series_value_lines(read_table(spark, data_dir("odd"), "series_value_lines")).rows
     cut = rows.approxQuantile("line_no", [0.5], 0.01)[0]
     first = lb.series_value_latest(rows.where(F.col("line_no") < cut))
-    merged = lb.merge_series_value_latest(first, rows.where(F.col("line_no") >= cut))
-    assert_same_rows(spark_rows(merged), spark_rows(lb.series_value_latest(rows)))
+    merged = lb.merge_series_value_latest(first, rows)
+    for table in (merged, lb.merge_series_value_latest(merged, rows)):
+        assert_same_rows(spark_rows(table), spark_rows(lb.series_value_latest(rows)))
+
+
+def test_lines_added_to_a_folder_update_its_table(spark, tmp_path):
+    from almanac.sources.tables import LINE_SCHEMA, table_path
+
+    def add(*lines):
+        rows = [("values.txt", number, line) for number, line in lines]
+        spark.createDataFrame(rows, LINE_SCHEMA).write.mode("append").parquet(table_path(str(tmp_path), "series_value_lines"))
+        return sorted(tuple(r)[1:] for r in lb.series_value_latest_job(spark, str(tmp_path)).collect())
+
+    first = add((1, "series_id\tyear\tperiod\tvalue"), (2, "S1\t2020\tM01\t5.0"), (3, "S2\t2020\tM01\t6.0"))
+    assert first == [("S1", 2020, 1, 5.0, 2, 1), ("S2", 2020, 1, 6.0, 3, 1)]
+    assert add((4, "S1\t2020\tM01\t-")) == [("S1", 2020, 1, None, 4, 2), ("S2", 2020, 1, 6.0, 3, 1)]
