@@ -23,7 +23,7 @@ from the pair mean is n' * M2(x) + m' * M2(y).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.functions.units import midrange_fahrenheit
@@ -54,15 +54,20 @@ def split_plan(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task
     return hot.select(*key, splits.alias("_splits"))
 
 
-def pair_rows_unsplit(highs: DataFrame, lows: DataFrame, key: list[str]) -> DataFrame:
+def pair_arriving_rows(highs: DataFrame, lows: DataFrame, key: list[str], identity: list[str], salts: int = 4) -> DataFrame:
     """Every high with every low of the same key, as a plain equi-join.
 
     For streams, where per-key counts are not known in advance; the join
-    state keeps both sides until their partners arrive.
+    state keeps both sides until their partners arrive. The highs of a key are
+    spread over ``salts`` by their columns ``identity``, and its lows are
+    copied to each, so that many tasks share a repeated key. A high has the
+    same salt whenever it is read, also after a failure.
     """
-    hi = highs.select(*key, F.col("value").alias("tmax"))
-    lo = lows.select(*key, F.col("value").alias("tmin"))
-    return hi.join(lo, key).select(*key, "tmax", "tmin", midrange_fahrenheit(F.col("tmax"), F.col("tmin")).alias("tave_f"))
+    salt = F.pmod(F.xxhash64(*identity), F.lit(salts)).cast("int")
+    hi = highs.select(*key, F.col("value").alias("tmax"), salt.alias("_salt"))
+    lo = lows.select(*key, F.col("value").alias("tmin"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    pairs = hi.join(lo, [*key, "_salt"])
+    return pairs.select(*key, "tmax", "tmin", midrange_fahrenheit(F.col("tmax"), F.col("tmin")).alias("tave_f"))
 
 
 def pair_rows(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
@@ -142,9 +147,12 @@ def pooled_spread(
 ) -> DataFrame:
     """Population standard deviations pooled from per-part statistics.
 
-    ``specs`` maps an output name to (weight, mean, m2) of each part. Uses the
-    two-pass form: pooled mean first, then sum(m2 + w * (mean - pooled)^2),
-    which stays accurate where raw sums of squares would cancel. Output is 0
+    ``specs`` maps an output name to (weight, mean, m2) of each part. The
+    pooled mean is laid beside the parts by a window over each group, and then
+    sum(m2 + w * (mean - pooled)^2) is taken, which stays accurate where raw
+    sums of squares would cancel. The parts are computed and shuffled once;
+    all parts of a group meet in one task, so they must be few (one per day,
+    say). Output is 0
     for a single value and null when the total weight is 0. ``extra`` are
     further aggregates over the parts (name -> aggregate), returned alongside.
     """
@@ -154,25 +162,19 @@ def pooled_spread(
         *[F.col(c) for c in parts.columns if c not in group],
         *[e.alias(f"_{name}_{k}") for name, triple in specs.items() for k, e in zip(("w", "mu", "m2"), triple)],
     )
-    first = named.groupBy(*group).agg(
-        *[F.sum(F.col(f"_{n}_w")).alias(f"_{n}_wsum") for n in specs],
-        *[F.sum(F.col(f"_{n}_w") * F.col(f"_{n}_mu")).alias(f"_{n}_musum") for n in specs],
-        *[e.alias(f"_x_{name}") for name, e in extra.items()],
+    whole = Window.partitionBy(*group)
+    pooled = named.withColumns(
+        {f"_{n}_pooled": F.try_divide(F.sum(F.col(f"_{n}_w") * F.col(f"_{n}_mu")).over(whole), F.sum(f"_{n}_w").over(whole)) for n in specs}
     )
-    joined = named.join(first, group)
-    second = joined.groupBy(*group).agg(
+    second = pooled.groupBy(*group).agg(
         *[
             F.sum(
-                F.when(
-                    F.col(f"_{n}_w") > 0,
-                    F.col(f"_{n}_m2")
-                    + F.col(f"_{n}_w") * F.pow(F.col(f"_{n}_mu") - F.col(f"_{n}_musum") / F.col(f"_{n}_wsum"), 2),
-                )
+                F.when(F.col(f"_{n}_w") > 0, F.col(f"_{n}_m2") + F.col(f"_{n}_w") * F.pow(F.col(f"_{n}_mu") - F.col(f"_{n}_pooled"), 2))
             ).alias(f"_{n}_m2sum")
             for n in specs
         ],
-        *[F.max(F.col(f"_{n}_wsum")).alias(f"_{n}_wsum") for n in specs],
-        *[F.max(F.col(f"_x_{name}")).alias(name) for name in extra],
+        *[F.sum(f"_{n}_w").alias(f"_{n}_wsum") for n in specs],
+        *[e.alias(name) for name, e in extra.items()],
     )
     return second.select(
         *group,

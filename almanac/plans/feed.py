@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.extremes import latest_by_key
-from almanac.session import save_table
+from almanac.session import save_table, save_with_rejects
 from almanac.sources.observations import (
     OBSERVATION_COLUMNS,
     PRCP,
@@ -29,7 +29,6 @@ from almanac.sources.observations import (
     TMIN,
     VALID_OBSERVATIONS_DUCKDB_SQL,
     element_rows,
-    load_observations,
     valid_observations,
     with_day,
 )
@@ -185,12 +184,12 @@ def _stations(tables: RawTables) -> DataFrame:
 
 
 def observations_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed into a table partitioned by year; invalid days go to a
-    quarantine table with reason bad_date. Returns the loaded table."""
-    loaded = load_observations(RawTables(spark, data_dir).observations)
-    save_table(loaded.rejects, "observations_quarantine")
-    table = save_table(loaded.rows.withColumn("year", F.year("date")), "observations_by_year", partition_by=["year"])
-    return table.select(*OBSERVATION_COLUMNS)
+    """Load the feed into a table partitioned by year; rows with invalid days
+    are kept apart with reason bad_date. Returns the loaded rows."""
+    dated = with_day(RawTables(spark, data_dir).observations)
+    status = F.when(F.col("date").isNull(), "bad_date").otherwise("ok")
+    marked = dated.withColumns({"status": status, "year": F.year("date")})
+    return save_with_rejects(marked, "observations_by_year", RAW_COLUMNS, partition_by=["year"]).select(*OBSERVATION_COLUMNS)
 
 
 def observation_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

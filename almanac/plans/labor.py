@@ -20,7 +20,7 @@ from almanac.functions.text import drop_ends
 from almanac.functions.units import decade_of
 from almanac.operators.extremes import best_row
 from almanac.operators.substring_join import join_on_contained
-from almanac.session import folder_table, save_table, stored_table
+from almanac.session import folder_table, save_table, save_with_rejects, stored_table
 from almanac.sources.labor import (
     VALUE_MARKER,
     classify_series_value_lines,
@@ -29,6 +29,7 @@ from almanac.sources.labor import (
     parse_series_value_lines,
     read_series_value_csv_lines,
 )
+from almanac.sources.parsed import REJECT_COLUMNS
 from almanac.sources.tables import RawTables
 
 RATE_SUFFIX = "03"
@@ -244,9 +245,11 @@ def series_lines_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_value_lines_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = parse_series_value_lines(RawTables(spark, data_dir).series_value_lines)
-    save_table(parsed.rejects, "series_value_lines_quarantine")
-    return parsed.rows
+    """Parse the monthly values into a table that keeps rejected lines apart."""
+    classified = classify_series_value_lines(RawTables(spark, data_dir).series_value_lines)
+    marked = classified.where(F.col("status") != "header").withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
+    rows = save_with_rejects(marked, "series_value_lines", REJECT_COLUMNS)
+    return rows.select("source", "line_no", "series_id", "year", "period", "value")
 
 
 def series_value_csv_read_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,7 +156,8 @@ def paired_daily_temperatures(observations: DataFrame) -> DataFrame:
 def station_temperature_spread(observations: DataFrame) -> DataFrame:
     """Population standard deviation of highs, lows and midranges per
     station, over all its paired station-days (repeated pairs counted)."""
-    days = paired_days(element_rows(observations, TMAX, TMIN), ["sid", "date"], spread=True)
+    readings = element_rows(observations, TMAX, TMIN).where(F.col("sid").isNotNull())
+    days = paired_days(readings, ["sid", "date"], spread=True)
     x_n, y_n = F.col("x_n"), F.col("y_n")
     x_rows, y_rows = F.col("x_rows"), F.col("y_rows")
     spreads = pooled_spread(

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from almanac.operators.extremes import best_row, rows_at_group_max
 from almanac.operators.histogram import unit_histogram
 from almanac.operators.ordering import sequence_within_groups
-from almanac.session import save_table
+from almanac.session import save_with_rejects
+from almanac.sources.parsed import REJECT_COLUMNS
 from almanac.sources.tables import RawTables
 from almanac.sources.weather_files import (
     HEADER_MARKER,
@@ -122,10 +123,11 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_lines_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the history files; rejected lines are written to a quarantine table."""
-    parsed = parse_weather_lines(RawTables(spark, data_dir).weather_lines)
-    save_table(parsed.rejects, "weather_lines_quarantine")
-    return parsed.rows
+    """Parse the history files into a table that keeps rejected lines apart."""
+    classified = classify_weather_lines(RawTables(spark, data_dir).weather_lines)
+    rows = classified.where(F.col("status").isin(STATUS_OK, *REJECTED))
+    rows = rows.withColumn("line", F.when(F.col("status") != STATUS_OK, F.col("line")))
+    return save_with_rejects(rows, "weather_lines", REJECT_COLUMNS, good=STATUS_OK).select(*WEATHER_COLUMNS)
 
 
 def weather_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 TABLE_PREFIX = "almanac_"
@@ -88,25 +89,43 @@ def save_table(
     """Write ``df`` as a named external table in a fresh shared folder.
 
     ``partition_by`` gives a directory-partitioned table (for example by
-    year). ``key`` gives a table bucketed and sorted by those columns, so that
+    year). Rows are brought together by those columns first, so each folder
+    gets a few files of normal size; large folders are still written by many
+    tasks. ``key`` gives a table bucketed and sorted by those columns, so that
     later joins and aggregations on the key read it without a shuffle. Returns
     the table as read back from storage, which also cuts the lineage.
     """
     spark = df.sparkSession
     table = TABLE_PREFIX + name
     path = fresh_path(spark, name)
-    writer_df = df
     if key:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        writer_df = df.repartition(n, *key)
-        writer = writer_df.write.format("parquet").bucketBy(n, *key).sortBy(*key)
+        writer = df.repartition(n, *key).write.bucketBy(n, *key).sortBy(*key)
+    elif partition_by:
+        writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
     else:
-        writer = writer_df.write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.write
     # The old table stays readable until the new one is complete.
     fresh = f"{table}_{uuid.uuid4().hex[:12]}"
-    writer.option("path", path).mode("errorifexists").saveAsTable(fresh)
+    writer.format("parquet").option("path", path).mode("errorifexists").saveAsTable(fresh)
     _drop_own_table(spark, table)
     spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
     return spark.table(table).select(*df.columns)
+
+
+def save_with_rejects(
+    df: DataFrame, name: str, rejected: list[str], *, good: str = "ok", partition_by: list[str] | None = None
+) -> DataFrame:
+    """Write accepted and refused rows in one pass and return the accepted.
+
+    ``df`` has a column ``status``: ``good``, or why a row was refused. The
+    table is partitioned by it, so reading one part never touches the other.
+    The view ``<name>_quarantine`` shows the columns ``rejected`` of the
+    refused rows and their ``reason``.
+    """
+    saved = save_table(df, name, partition_by=["status", *(partition_by or [])])
+    shown = ", ".join([*rejected, "status AS reason"])
+    df.sparkSession.sql(
+        f"CREATE OR REPLACE VIEW {TABLE_PREFIX}{name}_quarantine AS SELECT {shown} FROM {TABLE_PREFIX}{name} WHERE status <> '{good}'"
+    )
+    return saved.where(F.col("status") == good).drop("status")

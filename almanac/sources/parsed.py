@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+#: What is kept of a refused line, beside the reason.
+REJECT_COLUMNS = ["source", "line_no", "line"]
+
 
 @dataclass(frozen=True)
 class Parsed:

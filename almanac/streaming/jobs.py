@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from almanac.operators.pairing import mean_pair_fahrenheit, pair_rows_unsplit
+from almanac.operators.pairing import mean_pair_fahrenheit, pair_arriving_rows
 from almanac.plans.feed import LATEST_COLUMNS, OBSERVATION_KEY
 from almanac.plans.weather_files import RAINY_INCHES
 from almanac.sources.labor import classify_series_value_lines
@@ -83,6 +83,10 @@ def _latest_readings(rows: DataFrame, versions) -> DataFrame:
     return current.select(*OBSERVATION_KEY, *[F.col(f"_best._row.{c}").alias(c) for c in LATEST_COLUMNS], "versions")
 
 
+def _merged_readings(rows: DataFrame) -> DataFrame:
+    return _latest_readings(rows, F.sum("versions"))
+
+
 def observation_stream_upsert(feed: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Keep the current reading per (sid, day, element) as rows stream in."""
 
@@ -90,13 +94,13 @@ def observation_stream_upsert(feed: DataFrame, out: str, checkpoint: str) -> lis
         return _latest_readings(batch, F.count(F.lit(1)))
 
     return [
-        start_partials(_good_days(feed), reduce, _sub(out, "table"), _sub(checkpoint, "table")),
+        start_partials(_good_days(feed), reduce, _merged_readings, _sub(out, "table"), _sub(checkpoint, "table")),
         start_append(_bad_days(feed), _sub(out, "quarantine"), _sub(checkpoint, "quarantine")),
     ]
 
 
 def observation_stream_upsert_result(spark: SparkSession, out: str) -> DataFrame:
-    return _latest_readings(read_partials(spark, _sub(out, "table")), F.sum("versions"))
+    return read_partials(spark, _sub(out, "table"), _merged_readings)
 
 
 # Station mean temperature --------------------------------------------------------
@@ -105,6 +109,10 @@ def observation_stream_upsert_result(spark: SparkSession, out: str) -> DataFrame
 DAY_SUMS = ["x_n", "x_total", "y_n", "y_total", "x_rows", "y_rows"]
 
 
+def _merged_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sid", "date").agg(*[F.sum(c).alias(c) for c in DAY_SUMS])
+
+
 def station_mean_temperature_stream(feed: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Keep per-day TMAX and TMIN counts and sums as rows stream in.
 
@@ -124,11 +132,11 @@ def station_mean_temperature_stream(feed: DataFrame, out: str, checkpoint: str)
             F.count_if(lo).alias("y_rows"),
         )
 
-    return [start_partials(readings, reduce, _sub(out, "days"), _sub(checkpoint, "days"))]
+    return [start_partials(readings, reduce, _merged_days, _sub(out, "days"), _sub(checkpoint, "days"))]
 
 
 def station_mean_temperature_stream_result(spark: SparkSession, out: str, stations: DataFrame) -> DataFrame:
-    days = read_partials(spark, _sub(out, "days")).groupBy("sid", "date").agg(*[F.sum(c).alias(c) for c in DAY_SUMS])
+    days = read_partials(spark, _sub(out, "days"), _merged_days)
     days = days.where((F.col("x_rows") > 0) & (F.col("y_rows") > 0))
     pair_sum = F.coalesce(F.col("y_n") * F.col("x_total"), F.lit(0.0)) + F.coalesce(F.col("x_n") * F.col("y_total"), F.lit(0.0))
     means = days.groupBy("sid").agg(mean_pair_fahrenheit(F.sum(F.col("x_n") * F.col("y_n")), F.sum(pair_sum)).alias("tave"))
@@ -145,7 +153,7 @@ def daily_pairs_stream(feed: DataFrame, out: str, checkpoint: str) -> list[Strea
     readings = _good_days(feed)
     highs = readings.where(F.col("element") == TMAX)
     lows = readings.where(F.col("element") == TMIN)
-    pairs = pair_rows_unsplit(highs, lows, ["sid", "date"])
+    pairs = pair_arriving_rows(highs, lows, ["sid", "date"], ["value", "received_at", "obs_time"])
     return [start_append(pairs, _sub(out, "table"), _sub(checkpoint, "table"))]
 
 
@@ -163,6 +171,10 @@ def on_time(date, received_at, lag_days: int):
     return received_at < F.date_add(date, 1 + lag_days).cast("timestamp_ntz")
 
 
+def _merged_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date", "element", "sid").agg(F.sum("rows").alias("rows"))
+
+
 def on_time_daily_counts_stream(
     feed: DataFrame, out: str, checkpoint: str, lag_days: int = ON_TIME_LAG_DAYS
 ) -> list[StreamingQuery]:
@@ -176,13 +188,13 @@ def on_time_daily_counts_stream(
 
     late = rows.where(~F.col("_on_time")).select(*OBSERVATION_COLUMNS)
     return [
-        start_partials(rows.where("_on_time"), reduce, _sub(out, "counts"), _sub(checkpoint, "counts")),
+        start_partials(rows.where("_on_time"), reduce, _merged_counts, _sub(out, "counts"), _sub(checkpoint, "counts")),
         start_append(late, _sub(out, "late"), _sub(checkpoint, "late")),
     ]
 
 
 def on_time_daily_counts_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    stations = read_partials(spark, _sub(out, "counts")).groupBy("date", "element", "sid").agg(F.sum("rows").alias("rows"))
+    stations = read_partials(spark, _sub(out, "counts"), _merged_counts)
     return stations.groupBy("date", "element").agg(F.sum("rows").alias("rows"), F.count("sid").alias("stations"))
 
 
@@ -191,6 +203,12 @@ def on_time_daily_counts_stream_result(spark: SparkSession, out: str) -> DataFra
 SUMMARY_MEASURES = ["tmax", "tmin", "tave"]
 
 
+def _merged_sums(rows: DataFrame) -> DataFrame:
+    summed = [c for c in rows.columns if c not in ("source", "max_tmax")]
+    merged = rows.groupBy("source").agg(F.max("max_tmax").alias("max_tmax"), *[F.sum(c).alias(c) for c in summed])
+    return merged.select(*rows.columns)
+
+
 def weather_summary_stream(lines: DataFrame, out: str, checkpoint: str, rain: float = RAINY_INCHES) -> list[StreamingQuery]:
     """Keep the per-file weather summary current as history lines stream in."""
     classified = classify_weather_lines(lines)
@@ -213,15 +231,13 @@ def weather_summary_stream(lines: DataFrame, out: str, checkpoint: str, rain: fl
         "source", "line_no", "line", F.col("status").alias("reason")
     )
     return [
-        start_partials(days, reduce, _sub(out, "table"), _sub(checkpoint, "table")),
+        start_partials(days, reduce, _merged_sums, _sub(out, "table"), _sub(checkpoint, "table")),
         start_append(rejects, _sub(out, "quarantine"), _sub(checkpoint, "quarantine")),
     ]
 
 
 def weather_summary_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    partials = read_partials(spark, _sub(out, "table"))
-    summed = [c for c in partials.columns if c not in ("source", "max_tmax")]
-    s = partials.groupBy("source").agg(F.max("max_tmax").alias("max_tmax"), *[F.sum(c).alias(c) for c in summed])
+    s = read_partials(spark, _sub(out, "table"), _merged_sums)
 
     def spread(measure: str):
         mean = F.col(f"{measure}_sum") / F.col("days")
@@ -250,6 +266,10 @@ def _latest_values(rows: DataFrame, versions) -> DataFrame:
     return found.select(*SERIES_VALUE_KEY, F.col("_best._v").alias("value"), F.col("_best._r0").alias("line_no"), "versions")
 
 
+def _merged_values(rows: DataFrame) -> DataFrame:
+    return _latest_values(rows, F.sum("versions"))
+
+
 def series_value_stream_latest(lines: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Keep the current value per (source, series, year, period): the line
     with the highest line number wins; malformed lines are quarantined."""
@@ -262,13 +282,15 @@ def series_value_stream_latest(lines: DataFrame, out: str, checkpoint: str) -> l
         "source", "line_no", "line", F.col("status").alias("reason")
     )
     return [
-        start_partials(classified.where(F.col("status") == "ok"), reduce, _sub(out, "table"), _sub(checkpoint, "table")),
+        start_partials(
+            classified.where(F.col("status") == "ok"), reduce, _merged_values, _sub(out, "table"), _sub(checkpoint, "table")
+        ),
         start_append(rejects, _sub(out, "quarantine"), _sub(checkpoint, "quarantine")),
     ]
 
 
 def series_value_stream_latest_result(spark: SparkSession, out: str) -> DataFrame:
-    return _latest_values(read_partials(spark, _sub(out, "table")), F.sum("versions"))
+    return read_partials(spark, _sub(out, "table"), _merged_values)
 
 
 def run_to_completion(queries: list[StreamingQuery]) -> None:

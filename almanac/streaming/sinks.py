@@ -7,9 +7,11 @@ Two kinds of output table are used:
   twice, and readers of the folder see committed files only.
 - keyed tables: each micro-batch reduces its own rows with ordinary aggregates
   and writes the result to a folder of its own; no state is kept between
-  batches. Reading merges what the batches have written. A batch that runs
-  again after a failure writes a new attempt, and only the last attempt of
-  each batch counts, so no input is lost or counted twice.
+  batches. Every so many batches, all earlier results are merged into one
+  table first. Reading merges the last such table with what came after it. A
+  batch that runs again after a failure writes a new attempt, and only the
+  last attempt of each batch counts, so no input is lost or counted twice.
+  Folders of batches before the last merged table are no longer read.
 """
 
 from __future__ import annotations
@@ -21,7 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH, ATTEMPT = "_batch", "_attempt"
+BATCH, ATTEMPT, PART = "_batch", "_attempt", "_part"
+#: Parts of a batch's output: all batches before it merged, and its own rows.
+BEFORE, OWN = "before", "own"
+#: Batches between two merges.
+MERGE_EVERY = 16
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def start_append(
@@ -46,16 +54,25 @@ def start_append(
 
 def start_partials(
     stream: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
+    reduce: Step,
+    merge: Step,
     path: str,
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
-    """Write ``reduce`` of the rows of each micro-batch."""
+    """Write ``reduce`` of the rows of each micro-batch.
+
+    ``merge`` brings the results of several batches down to one row per key,
+    with the same columns."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={time.time_ns()}")
+        folder = f"{path}/{BATCH}={batch_id}/{ATTEMPT}={time.time_ns()}"
+        if batch_id and batch_id % merge_every == 0:
+            read_partials(batch.sparkSession, path, merge).write.parquet(f"{folder}/{PART}={BEFORE}")
+        # Written last: a merged table counts only once this stands beside it.
+        reduce(batch).write.parquet(f"{folder}/{PART}={OWN}")
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(write_batch)
@@ -66,11 +83,16 @@ def start_partials(
     return writer.start()
 
 
-def read_partials(spark: SparkSession, path: str) -> DataFrame:
-    """What the last attempt of every batch has written by ``start_partials``."""
+def read_partials(spark: SparkSession, path: str, merge: Step) -> DataFrame:
+    """The current table of ``start_partials``: one row per key."""
     written = spark.read.parquet(path)
-    last = written.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    return written.join(last, [BATCH, ATTEMPT], "left_semi").drop(BATCH, ATTEMPT)
+    # One row per folder, as Spark has just listed them.
+    folders = {tuple(row) for row in written.select(BATCH, ATTEMPT, PART).distinct().collect()}
+    last = dict(sorted((batch, attempt) for batch, attempt, part in folders if part == OWN))
+    base = max((batch for batch, attempt in last.items() if (batch, attempt, BEFORE) in folders), default=-1)
+    attempts = [attempt for batch, attempt in last.items() if batch >= base]
+    counts = F.col(ATTEMPT).isin(attempts) & ((F.col(PART) == OWN) | (F.col(BATCH) == base))
+    return merge(written.where(counts).drop(BATCH, ATTEMPT, PART))
 
 
 def read_appended(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
