@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almanac.llm.samples import lowest_hashes
 from almanac.llm.text_arrays import in_chunks, mixed, range_hashes, texts_of, word_ranges
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -202,8 +203,8 @@ def fit_rules(stats: DataFrame, labels: DataFrame, *, key: str = "doc_id", label
     threshold weighs all labelled rows (1 good, 0 bad) that the base rules
     pass. Without such rows no text is rejected. Null labels are left out.
     """
-    order = [F.xxhash64(key), F.col(key)]
-    sample = stats.orderBy(*order).limit(TREES * TREE_ROWS).select(*[f.alias(f"f{k}") for k, f in enumerate(_features())])
+    chosen = lowest_hashes(stats, key, TREES * TREE_ROWS, *STATISTICS)
+    sample = chosen.select(*[f.alias(f"f{k}") for k, f in enumerate(_features())])
     rows = np.array([tuple(row) for row in sample.collect()], dtype=float).reshape(-1, len(_features()))
     forest = Forest.grow(rows)
     marked = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
