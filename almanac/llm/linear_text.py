@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almanac.llm.samples import lowest_hashes
 from almanac.llm.text_arrays import chunks, in_chunks, sums_by_text
 
 #: Buckets of all features of a chunk of texts and the text of each, in order.
@@ -76,12 +77,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
     often it is read. Rows without a label or without a document count for
     nothing. The result is checkpointed: fitting reads it more than once.
     """
-    chosen = (
-        labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
-        .select(F.col(key).alias("_key"), F.col(label).cast("double").alias("label"))
-        .orderBy(F.xxhash64("_key"), "_key", "label")
-        .limit(rows)
-    )
+    marked = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+    marked = marked.select(F.col(key).alias("_key"), F.col(label).cast("double").alias("label"))
+    chosen = lowest_hashes(marked, "_key", rows, "label")
     # At most `rows` pairs of numbers, so the broadcast has a fixed bound.
     found = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), "_key")
     found = found.select("text", "label", F.xxhash64("_key").alias("place")).checkpoint()
