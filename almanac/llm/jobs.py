@@ -85,15 +85,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The place of every piece of every document in training sequences."""
-    pieces = packing.cut_documents(docs.select("doc_id", "text"), tokenizer_path())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = packing.cut_documents(docs, tokenizer_path())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def token_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almanac.llm import decontamination, personal_data, quality_classifier, simhash_dedup
-from almanac.llm.jobs import packed_pieces
+from almanac.llm import decontamination, packing, personal_data, quality_classifier, simhash_dedup
+from almanac.llm.jobs import tokenizer_path
 from almanac.session import fresh_path
 from almanac.sources.tables import read_table
 
@@ -35,7 +35,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packed_pieces(docs)
+    """Every piece of every document with its token ids and its place."""
+    return packing.pack(packing.cut_documents(docs.select("doc_id", "text"), tokenizer_path()))
 
 
 STAGES = [

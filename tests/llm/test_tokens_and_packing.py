@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from almanac.llm import packing, token_counts
 
 PIECES = ["ab", "B", " ", " ", "  ", "\n", "#", "é", "\t", "'s", "1", "<|endoftext|>", "́", "中", "😀", "　", ".", ",", "don't "]
@@ -64,6 +65,15 @@ def test_packed_pieces_give_back_every_document(spark):
     assert len(sequences) <= _best_fit_decreasing([r["length"] for r in placed], 512)
 
 
+def test_the_pipeline_ends_with_the_token_ids(spark):
+    rows, docs = _docs(spark)
+    library = Tokenizer.from_file(_path("word_bpe_49k.json"))
+    ids = defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect():
+        ids[r["doc_id"]] += np.frombuffer(bytes(r["ids"]), "<u4").tolist()
+    assert ids == {i: [*library.encode(t, add_special_tokens=False).ids, 0] for i, t, _ in rows} | {999: [0]}
+
+
 def test_repeated_rows_and_empty_tables_are_packed(spark):
     same = spark.range(50).select(F.lit(1).alias("doc_id"), F.lit(300).alias("length"), F.lit("x").alias("offset"))
     placed = packing.pack(same, capacity=1000)
