@@ -8,10 +8,11 @@ is similar enough to it, measured exactly over the shingles and their counts.
    windows in which that shingle stands where it does in the item; all other
    text is left out from here on.
 2. Windows and items get 64-bit SimHash fingerprints, cut into four blocks of
-   16 bits. If two fingerprints differ in at most 15 bits, some block differs
-   in at most three, so an item listed under all blocks within two bits of its
-   own and a window looked up under all within one bit are sure to meet.
-3. What meets within 15 bits is checked by the exact similarity.
+   16 bits. If two fingerprints differ in at most 23 bits, some block differs
+   in at most five, so an item listed under all blocks within four bits of its
+   own and a window looked up under all within one bit are sure to meet. Of
+   windows just similar enough, about one in 200,000 differs in more bits.
+3. What meets within 23 bits is checked by the exact similarity.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-RADIUS = 15
+RADIUS = 23
 BLOCKS = 4
 BLOCK_BITS = 16
-ITEM_BITS, WINDOW_BITS = 2, 1
+ITEM_BITS, WINDOW_BITS = 4, 1
 
 
 def _shingles(text: Column) -> Column:

@@ -80,6 +80,19 @@ def test_benchmark_matches_equal_brute_force(spark):
     assert decontamination.benchmark_matches(table.limit(0), benchmark).count() == 0
 
 
+def test_items_with_a_changed_word_are_found_in_every_document(spark):
+    rng = random.Random(3)
+    items = [" ".join(rng.choices([f"w{i}" for i in range(5000)], k=50)) for _ in range(20)]
+    docs = []
+    for i in range(1000):  # 41 of 51 shingles are left, a similarity just above 0.8
+        passage = items[i % 20].split()
+        passage[rng.randrange(4, 46)] = f"changed{i}"
+        docs.append((i, " ".join(passage)))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 20) for i in range(1000)}
+
+
 _MAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 
