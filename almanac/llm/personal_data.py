@@ -7,15 +7,16 @@ Gradient boosted trees judge these by their form and by the words before them.
 They learn from the candidates themselves: those that a strict rule confirms
 are the positive examples, all others the negative ones, and the rule's own
 test (a checksum, a number range) is never a feature. Each kind has its own
-threshold, set on candidates that the trees did not see. A span above it is
-added unless it overlaps another one; it may hold strict ones, as an access
-token may hold what looks like a card number.
+threshold, set on the candidates of all documents that the trees did not learn
+from. A span above it is added unless it overlaps another one; it may hold
+strict ones, as an access token may hold what looks like a card number.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -28,11 +29,17 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "array<struct<kind: string, start: int, end: int, strict: boolean>>"
 
-#: Most documents that the trees are fitted on.
-TRAINING_DOCS = 20_000
+#: About how many documents the trees are fitted on for each kind and label.
+TRAINING_DOCS = 3_000
+#: Most examples that one document gives for each of these.
+EXAMPLES = 4
 ROUNDS, DEPTH, RATE = 40, 3, 0.3
 #: Least share of true spans above a threshold, and candidates needed to set one.
 PRECISION, LEAST_SEEN = 0.98, 30
+#: The threshold of a kind with fewer candidates.
+USUAL_THRESHOLD = 0.9
+#: Chances are counted in steps of one in so many.
+STEPS = 1_000
 
 _MAIL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -192,47 +199,90 @@ class SpanModel:
     thresholds: dict[str, float]
 
 
+def _labelled(text: str | None) -> dict[tuple[int, bool], list[Span]]:
+    """The candidates of a text by the number of their kind and their label."""
+    found: dict[tuple[int, bool], list[Span]] = defaultdict(list)
+    if text and _ANYTHING.search(text):
+        strict = set(strict_spans(text))
+        for span in candidates(text):
+            found[KINDS.index(span.kind), _confirmed(text, span, strict)].append(span)
+    return found
+
+
 def fit_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", max_docs: int = TRAINING_DOCS) -> SpanModel:
-    """Fit the trees and their thresholds on the candidates of at most
-    ``max_docs`` documents that hold a digit or an @, chosen by the hash of
-    their key. A kind with few candidates is never added to; without any
-    candidate only the strict patterns count."""
+    """Fit the trees and their thresholds.
+
+    For each kind, the trees learn from confirmed and from other candidates of
+    about ``max_docs`` documents each, chosen by the hash of their key among
+    all that have some, so that rare kinds are learned too. The thresholds
+    weigh the candidates of all other documents. Without any candidate only the
+    strict patterns count."""
+    docs = docs.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_hash"), F.col(text).alias("_text"))
+
+    @F.arrow_udf("array<struct<kind: int, label: boolean>>")
+    def groups(texts: pa.Array) -> pa.Array:
+        rows = [[{"kind": kind, "label": label} for kind, label in _labelled(t.as_py())] for t in texts]
+        return pa.array(rows, pa.list_(pa.struct([("kind", pa.int32()), ("label", pa.bool_())])))
+
+    held = docs.select(F.explode(groups("_text")).alias("g")).groupBy("g.kind", "g.label").count().collect()
+    if not held:
+        return SpanModel(None, {})
+    # Documents with a hash up to this one are examples of their group.
+    last = {(r["kind"], r["label"]): int(min(1, max_docs / r["count"]) * ((1 << 64) - 1)) - (1 << 63) for r in held}
+
+    def is_example(group: tuple[int, bool], hashed: int) -> bool:
+        # Every fourth document is left for the thresholds.
+        return hashed % 4 != 0 and hashed <= last[group]
 
     @F.arrow_udf("array<struct<row: array<double>, label: boolean>>")
-    def examples(texts: pa.Array) -> pa.Array:
+    def examples(texts: pa.Array, hashes: pa.Array) -> pa.Array:
         out = []
-        for one in texts.to_pylist():
-            strict = set(strict_spans(one))
-            # A few of each text, spread over it, keep the sample small.
-            found = candidates(one)
-            found = found[:: -(-len(found) // 20) or 1]
-            out.append([{"row": features(one, s), "label": _confirmed(one, s, strict)} for s in found])
+        for one, hashed in zip(texts, hashes.to_pylist(), strict=True):
+            own = []
+            if hashed % 4 != 0 and hashed <= max(last.values()):
+                whole = one.as_py()
+                for group, spans in _labelled(whole).items():
+                    if is_example(group, hashed):
+                        # A few of each text, spread over it, keep the sample small.
+                        few = spans[:: -(-len(spans) // EXAMPLES)]
+                        own += [{"row": features(whole, s), "label": group[1]} for s in few]
+            out.append(own)
         return pa.array(out, pa.list_(pa.struct([("row", pa.list_(pa.float64())), ("label", pa.bool_())])))
 
-    hinted = docs.where(F.col(text).rlike("[0-9@]") & F.col(key).isNotNull()).select(key, F.xxhash64(key).alias("_hash"))
-    # At most `max_docs` pairs of numbers, so the broadcast has a fixed bound.
-    chosen = hinted.orderBy("_hash", key).limit(max_docs)
-    sample = docs.join(F.broadcast(chosen), key).select("_hash", F.explode(examples(F.col(text))).alias("e"))
-    found = sample.select("_hash", "e.*").orderBy("_hash", "row").collect()
+    found = sorted(docs.select("_hash", F.explode(examples("_text", "_hash")).alias("e")).select("_hash", "e.*").collect())
     if not found:
         return SpanModel(None, {})
-    rows = np.array([r["row"] for r in found])
-    labels = np.array([r["label"] for r in found], dtype=float)
-    unseen = np.array([r["_hash"] % 4 == 0 for r in found])
-    trees = Trees.fit(rows[~unseen], labels[~unseen])
-    chances, thresholds = trees.chances(rows[unseen]), {}
-    for number, kind in enumerate(KINDS):
-        own = rows[unseen, 0] == number
-        if own.sum() < LEAST_SEEN:
-            continue
-        order = np.argsort(-chances[own], kind="stable")
-        ranked, true = chances[own][order], labels[unseen][own][order]
-        share = np.cumsum(true) / np.arange(1, len(true) + 1)
-        last_of_equal = np.append(ranked[1:] != ranked[:-1], True)
-        good = np.flatnonzero((share >= PRECISION) & last_of_equal)
-        if len(good):
-            thresholds[kind] = max(0.5, float(ranked[good[-1]]))
-    return SpanModel(trees, thresholds)
+    trees = Trees.fit(np.array([r["row"] for r in found]), np.array([r["label"] for r in found], dtype=float))
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    @F.arrow_udf("array<struct<kind: int, step: int, label: boolean>>")
+    def judged(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+        out = []
+        for one, hashed in zip(texts, hashes.to_pylist(), strict=True):
+            whole = one.as_py()
+            own = [(g, s) for g, spans in _labelled(whole).items() if not is_example(g, hashed) for s in spans]
+            chances = shared.value.chances(np.array([features(whole, s) for _, s in own])) if own else []
+            steps = [int(chance * STEPS) for chance in chances]
+            out.append([{"kind": g[0], "step": step, "label": g[1]} for (g, _), step in zip(own, steps, strict=True)])
+        kind = pa.struct([("kind", pa.int32()), ("step", pa.int32()), ("label", pa.bool_())])
+        return pa.array(out, pa.list_(kind))
+
+    seen = docs.select(F.explode(judged("_text", "_hash")).alias("c")).groupBy("c.kind", "c.step", "c.label").count()
+    counts = np.zeros((len(KINDS), 2, STEPS + 1))
+    for r in seen.collect():
+        counts[r["kind"], int(r["label"]), r["step"]] = r["count"]
+    found_thresholds = {kind: _threshold(*counts[number]) for number, kind in enumerate(KINDS)}
+    return SpanModel(trees, {kind: least for kind, least in found_thresholds.items() if least is not None})
+
+
+def _threshold(false: np.ndarray, true: np.ndarray) -> float | None:
+    """The lowest chance from which on nearly all candidates are true, given
+    how many of each there are at every step; none if that holds nowhere."""
+    true_above, all_above = np.cumsum(true[::-1])[::-1], np.cumsum((true + false)[::-1])[::-1]
+    good = np.flatnonzero((true_above >= PRECISION * all_above) & (true + false > 0))
+    if all_above[0] < LEAST_SEEN:
+        return USUAL_THRESHOLD
+    return max(0.5, float(good[0]) / STEPS) if len(good) else None
 
 
 def all_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:

@@ -126,3 +126,14 @@ def test_personal_data_is_found_and_replaced(spark):
     assert [clean[i] for i in range(3)] == [None, "", rows[2][1]]
     assert clean[9] == 'é write to <email> or <phone>, token = "<secret>" since 2019'
     assert personal_data.fit_spans(docs.limit(0)).trees is None
+
+
+def test_a_few_tokens_are_replaced_in_a_small_corpus(spark):
+    rng = random.Random(9)
+    # Made-up access tokens, and identifiers that are none.
+    codes = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(12)]
+    rows = [(i, f'set token = "{code}" here') for i, code in enumerate(codes)]
+    rows += [(i, f"see chapter-{i}-of-the-long-guide for more") for i in range(12, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(docs, personal_data.fit_spans(docs)).collect()}
+    assert clean == {i: 'set token = "<secret>" here' if i < 12 else text for i, text in rows}
