@@ -38,6 +38,8 @@ ROUNDS, DEPTH, RATE = 40, 3, 0.3
 PRECISION, LEAST_SEEN = 0.98, 30
 #: The threshold of a kind with fewer candidates.
 USUAL_THRESHOLD = 0.9
+#: Characters of a span that its form is taken from.
+LONGEST_FORM = 320
 #: Chances are counted in steps of one in so many.
 STEPS = 1_000
 
@@ -50,7 +52,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ANYTHING = re.compile(r"[0-9@]")
 _LOOSE_NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])+")
 _LOOSE_MAIL = re.compile(r"[^\s@<>()\[\]\"',;]{1,64}@[^\s@<>()\[\]\"',;]{1,255}")
-_CODE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,512}(?![A-Za-z0-9_-])")
+# Of any length; the parts of a signed web token are joined by dots.
+_CODE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+(?:\.[A-Za-z0-9_-]{16,}+)*+")
 _NAMED_CODE = re.compile(r"(?:token|secret|password|passwd|api_?key|access_?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?$", re.IGNORECASE)
 
 
@@ -125,14 +128,15 @@ def _confirmed(text: str, span: Span, strict: set[Span]) -> bool:
 
 def features(text: str, span: Span) -> list[float]:
     """Form of a span and what stands around it, without any checksum."""
-    own = text[span.start : span.end]
+    # The start of a long code tells as much as all of it.
+    own = text[span.start : min(span.end, span.start + LONGEST_FORM)]
     size = len(own)
     digits = sum("0" <= c <= "9" for c in own)
     letters = sum(c.isalpha() for c in own)
     groups = re.findall(r"[0-9]+", own)
     before, after = text[max(0, span.start - 2) : span.start], text[span.end : span.end + 1]
     return [
-        KINDS.index(span.kind), size, digits, letters / size, len(set(own)) / size,
+        KINDS.index(span.kind), size, digits, letters / size, len(set(own[:40])) / min(size, 40),
         own.count("."), own.count("-") + own.count(" "), own.count("(") + own.count(")"), len(groups),
         max(map(len, groups), default=0), own[0] == "+", before.endswith("+"), '"' in before or "'" in before,
         before[-1:].isalnum(), after.isalnum(), own.rpartition("@")[2].count("."),

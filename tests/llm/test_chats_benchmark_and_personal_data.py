@@ -137,3 +137,15 @@ def test_a_few_tokens_are_replaced_in_a_small_corpus(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     clean = {r["doc_id"]: r["text"] for r in personal_data.redact(docs, personal_data.fit_spans(docs)).collect()}
     assert clean == {i: 'set token = "<secret>" here' if i < 12 else text for i, text in rows}
+
+
+def test_long_tokens_are_replaced_whole(spark):
+    rng = random.Random(10)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-"
+    rows = []
+    for i in range(60):  # made-up signed web tokens with payloads of up to 3,000 characters
+        token = ".".join("".join(rng.choices(letters, k=k)) for k in (36, rng.choice([200, 3000]), 43))
+        rows.append((i, f'token = "{token}" ends' if i % 2 else f"see chapter-{i}-of-the-long-guide for more"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(docs, personal_data.fit_spans(docs)).collect()}
+    assert clean == {i: 'token = "<secret>" ends' if i % 2 else text for i, text in rows}
