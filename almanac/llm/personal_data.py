@@ -4,9 +4,10 @@ Strict patterns find e-mail addresses, IP addresses, card and phone numbers.
 Loose generators propose many more spans, which may overlap: runs of digits in
 any grouping, anything around an @, and long codes such as access tokens.
 Gradient boosted trees judge these by their form and by the words before them.
-They learn from the candidates themselves: those that a strict rule confirms
-are the positive examples, all others the negative ones, and the rule's own
-test (a checksum, a number range) is never a feature. Each kind has its own
+They learn from the candidates themselves: those that a strict rule, a telling
+word right before them (``call``, ``token =``) or the usual form of a phone
+number confirms are the positive examples, all others the negative ones. A
+rule's own test (a checksum, a number range) is never a feature. Each kind has its own
 threshold, set on the candidates of all documents that the trees did not learn
 from. A span above it is added unless it overlaps another one; it may hold
 strict ones, as an access token may hold what looks like a card number.
@@ -56,6 +57,16 @@ _LOOSE_MAIL = re.compile(r"[^\s@<>()\[\]\"',;]{1,64}@[^\s@<>()\[\]\"',;]{1,255}"
 _CODE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+(?:\.[A-Za-z0-9_-]{16,}+)*+")
 _NAMED_CODE = re.compile(r"(?:token|secret|password|passwd|api_?key|access_?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?$", re.IGNORECASE)
 
+_LINK = r"(?:\s+(?:me|us|at|is|on|no\.?|number))*[\s:=#.]{1,3}$"
+_TOLD = {
+    "email": re.compile(r"\b(?:e-?)?mail" + _LINK, re.IGNORECASE),
+    "card": re.compile(r"\b(?:card|visa|mastercard|amex)" + _LINK, re.IGNORECASE),
+    "phone": re.compile(r"\b(?:(?:tele)?phone|tel|mobile|fax|call)" + _LINK, re.IGNORECASE),
+    "secret": _NAMED_CODE,
+}
+_NEAR = re.compile(r"\b(?:e-?mails?|cards?|visa|(?:tele)?phones?|tel|mobile|fax|call)\b", re.IGNORECASE)
+_GROUPED_PHONE = re.compile(r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}")
+
 
 class Span(NamedTuple):
     kind: str
@@ -121,9 +132,12 @@ def candidates(text: str) -> list[Span]:
 
 
 def _confirmed(text: str, span: Span, strict: set[Span]) -> bool:
-    if span.kind == "secret":
-        return bool(_NAMED_CODE.search(text, max(0, span.start - 24), span.start))
-    return span in strict
+    if span in strict:
+        return True
+    if span.kind == "phone" and _GROUPED_PHONE.fullmatch(text, span.start, span.end):
+        return True
+    told = _TOLD.get(span.kind)
+    return told is not None and bool(told.search(text, max(0, span.start - 32), span.start))
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -135,12 +149,17 @@ def features(text: str, span: Span) -> list[float]:
     letters = sum(c.isalpha() for c in own)
     groups = re.findall(r"[0-9]+", own)
     before, after = text[max(0, span.start - 2) : span.start], text[span.end : span.end + 1]
+    lead, tail = text[max(0, span.start - 60) : span.start], text[span.end : span.end + 30]
+    words = lead.split()
+    # Secrets are confirmed by such words alone, so there they would be the rule's own test.
+    near = span.kind != "secret" and bool(_NEAR.search(lead) or _NEAR.search(tail))
     return [
         KINDS.index(span.kind), size, digits, letters / size, len(set(own[:40])) / min(size, 40),
         own.count("."), own.count("-") + own.count(" "), own.count("(") + own.count(")"), len(groups),
         max(map(len, groups), default=0), own[0] == "+", before.endswith("+"), '"' in before or "'" in before,
         before[-1:].isalnum(), after.isalnum(), own.rpartition("@")[2].count("."),
         sum(c in "ghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ" for c in own) / size,
+        near, len(words[-1]) if words else 0, sum("0" <= c <= "9" for c in lead), sum("0" <= c <= "9" for c in tail),
     ]
 
 

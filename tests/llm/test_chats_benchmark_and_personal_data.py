@@ -149,3 +149,15 @@ def test_long_tokens_are_replaced_whole(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     clean = {r["doc_id"]: r["text"] for r in personal_data.redact(docs, personal_data.fit_spans(docs)).collect()}
     assert clean == {i: 'token = "<secret>" ends' if i % 2 else text for i, text in rows}
+
+
+def test_phone_numbers_without_a_plus_sign_are_replaced(spark):
+    # Made-up phone numbers, and order numbers that are none.
+    rows = [(i, f"please call (555) 010-{i:04d} today") for i in range(100)]
+    rows += [(i, f"you can reach them under 555-010-{i:04d} today") for i in range(100, 200)]
+    rows += [(i, f"order {i * 7919:09d} was sent") for i in range(200, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(docs, personal_data.fit_spans(docs)).collect()}
+    assert {clean[i] for i in range(100)} == {"please call <phone> today"}
+    assert {clean[i] for i in range(100, 200)} == {"you can reach them under <phone> today"}
+    assert all(clean[i] == text for i, text in rows[200:])
