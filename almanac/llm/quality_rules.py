@@ -1,13 +1,16 @@
-"""Quality rules: an isolation forest over simple statistics of a text.
+"""Quality rules: isolation forests over simple statistics of a text.
 
 Each text is described by counts of words, symbols, repeated lines and words
 in repeated passages. A forest of random splits over these statistics gives
 every text an anomaly score: the fewer splits set it apart, the odder it is.
-The score above which a text is rejected comes from labelled rows.
+One forest looks at the symbols and word lengths, another one at repetition and
+length, as either would hide what is odd to the other. The scores above which a
+text is rejected come from labelled rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -118,11 +121,16 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def _features() -> list[Column]:
-    """What the forest splits on: shares, which do not depend on length.
-    Repetition is left to the base rules, as some of it is normal."""
-    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
-    return [F.col("n_symbols") / chars, F.col("word_chars") / words]
+def _form() -> list[Column]:
+    """Symbols per character and characters per word."""
+    return [F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), F.col("word_chars") / F.greatest("n_words", F.lit(1))]
+
+
+def _repetition() -> list[Column]:
+    """Shares of repeated lines and of words in repeated passages, and the
+    logarithm of the length, as some repetition is normal in long texts."""
+    words = F.greatest("n_words", F.lit(1))
+    return [F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), F.col("n_repeat_words") / words, F.log(words)]
 
 
 def _usual_path(rows: np.ndarray | float) -> np.ndarray:
@@ -182,9 +190,11 @@ class Forest:
 class RuleModel:
     forest: Forest
     threshold: float
+    repetition: Forest
+    repetition_threshold: float
 
 
-def anomaly(stats: DataFrame, forest: Forest) -> Column:
+def anomaly(stats: DataFrame, forest: Forest, features: list[Column]) -> Column:
     """Anomaly score of rows that have the columns of ``with_statistics``."""
     shared = stats.sparkSession.sparkContext.broadcast(forest)
 
@@ -192,36 +202,58 @@ def anomaly(stats: DataFrame, forest: Forest) -> Column:
     def scores(*columns: pa.Array) -> pa.Array:
         return pa.array(shared.value.scores(np.stack([c.to_numpy(zero_copy_only=False) for c in columns], axis=1)))
 
-    return scores(*_features())
+    return scores(*features)
+
+
+def _best_step(counts: Counter[tuple[int, int]]) -> int:
+    """The highest step above which rejecting everything does the least harm,
+    given how many rows there are by step and label."""
+    # What rejecting all scores above a step would get wrong.
+    good_lost = [sum(n for (step, good), n in counts.items() if good and step > k) for k in range(STEPS + 1)]
+    bad_kept = [sum(n for (step, good), n in counts.items() if not good and step <= k) for k in range(STEPS + 1)]
+    wrong = [GOOD_LOST * lost + kept for lost, kept in zip(good_lost, bad_kept, strict=True)]
+    return max(k for k, w in enumerate(wrong) if w == min(wrong))
 
 
 def fit_rules(stats: DataFrame, labels: DataFrame, *, key: str = "doc_id", label: str = "quality") -> RuleModel:
-    """Grow the forest and set its threshold.
+    """Grow the forests and set their thresholds.
 
-    ``stats`` has the columns of ``with_statistics``. The forest grows on
+    ``stats`` has the columns of ``with_statistics``. The forests grow on
     ``TREES`` times ``TREE_ROWS`` rows with the lowest hashes of their key; the
-    threshold weighs all labelled rows (1 good, 0 bad) that the base rules
-    pass. Without such rows no text is rejected. Null labels are left out.
+    thresholds weigh all labelled rows (1 good, 0 bad) that the base rules
+    pass, that of repetition those that the first forest passes too. Without
+    such rows no text is rejected. Null labels are left out.
     """
     chosen = lowest_hashes(stats, key, TREES * TREE_ROWS, *STATISTICS)
-    sample = chosen.select(*[f.alias(f"f{k}") for k, f in enumerate(_features())])
-    rows = np.array([tuple(row) for row in sample.collect()], dtype=float).reshape(-1, len(_features()))
-    forest = Forest.grow(rows)
+    sample = chosen.select(*[f.alias(f"f{k}") for k, f in enumerate(_form() + _repetition())])
+    rows = np.array([tuple(row) for row in sample.collect()], dtype=float).reshape(-1, len(_form() + _repetition()))
+    forest, repetition = Forest.grow(rows[:, : len(_form())]), Forest.grow(rows[:, len(_form()) :])
     marked = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
-    judged = stats.where(~base_failed()).withColumn("_step", F.ceil(anomaly(stats, forest) * STEPS))
-    joined = judged.select(F.col(key).alias("_key"), "_step").join(marked, "_key")
-    counts = {(r["_step"], r["_label"]): r["count"] for r in joined.groupBy("_step", "_label").count().collect()}
-    # What rejecting all scores above a step would get wrong.
-    good_lost = [sum(n for (step, good), n in counts.items() if good and step > k) for k in range(STEPS + 1)]
-    bad_kept = [sum(n for (step, good), n in counts.items() if not good and step <= k) for k in range(STEPS + 1)]
-    wrong = [GOOD_LOST * lost + kept for lost, kept in zip(good_lost, bad_kept, strict=True)]
-    best = max(k for k, w in enumerate(wrong) if w == min(wrong))
-    return RuleModel(forest, best / STEPS)
+    steps = {
+        "_step": F.ceil(anomaly(stats, forest, _form()) * STEPS),
+        "_again": F.ceil(anomaly(stats, repetition, _repetition()) * STEPS),
+    }
+    judged = stats.where(~base_failed()).withColumns(steps).select(F.col(key).alias("_key"), *steps)
+    found = judged.join(marked, "_key").groupBy("_step", "_again", "_label").count().collect()
+    first, second = Counter(), Counter()
+    for r in found:
+        first[r["_step"], r["_label"]] += r["count"]
+    best = _best_step(first)
+    for r in found:
+        if r["_step"] <= best:
+            second[r["_again"], r["_label"]] += r["count"]
+    return RuleModel(forest, best / STEPS, repetition, _best_step(second) / STEPS)
 
 
 def judge(stats: DataFrame, model: RuleModel) -> DataFrame:
-    """Add ``base_failed``, ``anomaly`` and ``kept`` to rows that have the
-    columns of ``with_statistics``. Every row stays; equal texts get equal
-    verdicts. A text that fails the base rules is never kept."""
-    scored = stats.withColumns({"base_failed": base_failed(), "anomaly": anomaly(stats, model.forest)})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= F.lit(model.threshold)))
+    """Add ``base_failed``, ``anomaly`` (of symbols and word lengths),
+    ``repetition`` (the anomaly of repetition and length) and ``kept`` to rows
+    that have the columns of ``with_statistics``. Every row stays; equal texts
+    get equal verdicts. A text that fails the base rules is never kept."""
+    scores = {
+        "base_failed": base_failed(),
+        "anomaly": anomaly(stats, model.forest, _form()),
+        "repetition": anomaly(stats, model.repetition, _repetition()),
+    }
+    usual = (F.col("anomaly") <= model.threshold) & (F.col("repetition") <= model.repetition_threshold)
+    return stats.withColumns(scores).withColumn("kept", ~F.col("base_failed") & usual)

@@ -29,6 +29,20 @@ def test_statistics_equal_brute_force():
     assert rules.text_statistics(pa.array(texts)).to_pylist() == [_statistics(t) for t in texts]
 
 
+def test_pages_with_many_repeated_lines_can_be_rejected(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdeilnorst", k=rng.randint(2, 9))) for _ in range(400)]
+    made = []  # (doc_id, text, good)
+    for i in range(600):
+        bad = i % 20 == 0
+        lines = [" ".join(rng.sample(words, 9)) for _ in range(rng.randint(8, 12))]
+        made.append((i, ("\nreply\n" if bad else "\n").join(lines), int(not bad)))
+    docs = spark.createDataFrame(made, "doc_id long, text string, quality int")
+    stats = rules.with_statistics(docs).checkpoint()
+    judged = rules.judge(stats, rules.fit_rules(stats, docs.select("doc_id", "quality")))
+    assert {r["doc_id"] for r in judged.where("not kept").collect()} == set(range(0, 600, 20))
+
+
 def test_odd_texts_are_rejected_and_ordinary_ones_kept(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdeilnorst", k=rng.randint(2, 9))) for _ in range(400)]
