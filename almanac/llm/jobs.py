@@ -17,6 +17,7 @@ from almanac.llm import (
     decontamination,
     packing,
     personal_data,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     sharding,
@@ -85,6 +86,17 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the trie of all conversations, each with a digest of the
+    conversations that end there."""
+    paths = prefix_trie.conversation_paths(turns, conversations).checkpoint()
+    ended = prefix_trie.prefix_trie(paths).join(prefix_trie.end_digests(paths), "node", "left")
+    return ended.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def packed_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
