@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from almanac.llm import (
     chat_format,
     decontamination,
+    language_id,
     packing,
     personal_data,
     prefix_trie,
@@ -61,6 +62,14 @@ def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the ids is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit_languages(docs.where(~_held_out(5, 0)))
+    found = language_id.identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", _held_out(5, 0).alias("held_out"), F.col("language").alias("lang_pred"), "score", "certain")
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = simhash_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
