@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from almanac.llm import (
     chat_format,
+    collocations,
     decontamination,
     language_id,
     packing,
@@ -95,6 +96,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language in all documents."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
 def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """The nodes of the trie of all conversations, each with a digest of the
     conversations that end there."""
