@@ -24,6 +24,8 @@ from almanac.sources.tables import RawTables
 HEAT_EXCESS = 50.0
 HEAT_DAYS = 3
 CELL_DEGREES = 5
+# Highs outside this range, in tenths of a degree Celsius, are impossible.
+COLDEST, HOTTEST = -900.0, 600.0
 
 
 def daily_highs(observations: DataFrame) -> DataFrame:
@@ -35,6 +37,12 @@ def daily_highs(observations: DataFrame) -> DataFrame:
     return valid_observations(observations.where(usable)).groupBy("sid", "date").agg(latest.value.alias("tmax"))
 
 
+def possible_highs(observations: DataFrame) -> DataFrame:
+    """Observations without impossible temperatures, which would distort means
+    and extremes."""
+    return observations.where(F.col("value").between(COLDEST, HOTTEST))
+
+
 def station_normals_anomaly(observations: DataFrame) -> DataFrame:
     """Each daily high beside its station's mean high for the calendar month,
     pooled over all years."""
@@ -61,7 +69,7 @@ def station_heat_waves(anomalies: DataFrame, excess: float = HEAT_EXCESS, min_da
     return runs.where(F.col("days") >= min_days).drop("_run")
 
 
-def _median(values: Column) -> Column:
+def median(values: Column) -> Column:
     """Exact median of an array, null if it is empty."""
     ordered, size = F.array_sort(values), F.size(values)
     return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
@@ -84,7 +92,7 @@ def station_temperature_trend(anomalies: DataFrame) -> DataFrame:
         F.array_min("_years.year").alias("first_year"),
         F.array_max("_years.year").alias("last_year"),
         F.size("_years").cast("long").alias("years"),
-        (_median(F.col("_slopes")) * 10).alias("trend"),
+        (median(F.col("_slopes")) * 10).alias("trend"),
     )
 
 

@@ -6,11 +6,11 @@ import datetime
 import pytest
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 
-from almanac.plans import anomalies, labor_measures
+from almanac.plans import anomalies, labor_measures, neighbours
 
 JOBS = [
     (module, name[: -len("_job")])
-    for module in (anomalies, labor_measures)
+    for module in (anomalies, labor_measures, neighbours)
     for name in sorted(dir(module))
     if name.endswith("_job")
 ]
