@@ -76,18 +76,19 @@ def pair_rows(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task:
     A key whose pairs would overload one task is split: its highs are
     spread over ``_splits`` salts and its lows are copied to each salt, so
     the key's pairs are produced by that many tasks. Every pair is still
-    produced exactly once. The salt is a seeded random number, which gives
-    the same value when a scan split is recomputed.
+    produced exactly once. The salt comes from a seeded random number that is
+    drawn where the highs are read, so a row that is computed again after a
+    failure gets the same one.
     """
     plan = split_plan(highs, lows, key, pairs_per_task)
-    hi = highs.select(*key, F.col("value").alias("tmax")).join(plan, key, "left")
+    hi = highs.select(*key, F.col("value").alias("tmax"), F.rand(17).alias("_draw")).join(plan, key, "left")
     lo = lows.select(*key, F.col("value").alias("tmin")).join(plan, key, "left")
-    hi = hi.withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.floor(F.rand(17) * F.col("_splits"))).cast("int"))
+    hi = hi.withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.floor(F.col("_draw") * F.col("_splits"))).cast("int"))
     lo = lo.withColumn(
         "_salt",
         F.explode(F.when(F.col("_splits").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_splits") - 1))),
     )
-    pairs = hi.drop("_splits").join(lo.drop("_splits"), [*key, "_salt"])
+    pairs = hi.drop("_splits", "_draw").join(lo.drop("_splits"), [*key, "_salt"])
     return pairs.select(*key, "tmax", "tmin", midrange_fahrenheit(F.col("tmax"), F.col("tmin")).alias("tave_f"))
 
 

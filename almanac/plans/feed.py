@@ -13,10 +13,11 @@ shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.operators.extremes import latest_by_key
+from almanac.operators.ordering import running_states
 from almanac.session import save_table, save_with_rejects
 from almanac.sources.observations import (
     OBSERVATION_COLUMNS,
@@ -108,6 +109,30 @@ def observation_latest_values(observations: DataFrame) -> DataFrame:
     ).select(*OBSERVATION_KEY, *LATEST_COLUMNS, "versions")
 
 
+def observation_value_history(observations: DataFrame) -> DataFrame:
+    """Every state that each reading has had: one row per key and arrival time,
+    valid from ``known_from`` until ``known_to``.
+
+    The largest value that arrived at a time counts, null lowest. ``arrivals``
+    are the rows of the key received so far.
+    """
+    fields = [c for c in LATEST_COLUMNS if c != "received_at"]
+    states = valid_observations(observations).groupBy(*OBSERVATION_KEY, F.col("received_at").alias("known_from")).agg(
+        F.max(F.struct(*fields)).alias("_row"), F.count(F.lit(1)).alias("_rows")
+    )
+    # One reading may have been sent a large share of all rows.
+    history = running_states(states, OBSERVATION_KEY, "known_from", "_rows", "arrivals", "known_to")
+    return history.select(*OBSERVATION_KEY, "known_from", "known_to", "_row.*", "arrivals")
+
+
+def readings_known_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The readings of ``observation_value_history`` as they were known at a
+    moment, with the columns of ``observation_latest_values``."""
+    known = (F.col("known_from") <= moment) & (F.col("known_to").isNull() | (F.col("known_to") > moment))
+    renamed = history.where(known).withColumnsRenamed({"known_from": "received_at", "arrivals": "versions"})
+    return renamed.select(*OBSERVATION_KEY, *LATEST_COLUMNS, "versions")
+
+
 def lateness_days(date, received_at):
     """Days from midnight starting the day after ``date`` to the arrival."""
     next_midnight = F.date_add(date, 1).cast("timestamp_ntz")
@@ -212,6 +237,11 @@ def observation_latest_values_job(spark: SparkSession, data_dir: str) -> DataFra
     return save_table(latest, "observation_latest_values", key=OBSERVATION_KEY)
 
 
+def observation_value_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the history as a table."""
+    return save_table(observation_value_history(RawTables(spark, data_dir).observations), "observation_value_history")
+
+
 def late_observation_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_observation_counts(RawTables(spark, data_dir).observations)
 
@@ -283,6 +313,14 @@ SELECT sid, date, element, value, mflag, qflag, sflag, obs_time, received_at, ve
                                      qflag DESC NULLS LAST, sflag DESC NULLS LAST, obs_time DESC NULLS LAST) AS rn
   FROM obs) WHERE rn = 1"""
 
+OBSERVATION_VALUE_HISTORY_DUCKDB_SQL = f"""WITH states AS (
+  SELECT *, count(*) OVER (PARTITION BY sid, date, element, received_at) AS n FROM ({VALID_OBSERVATIONS_DUCKDB_SQL})
+  QUALIFY row_number() OVER (PARTITION BY sid, date, element, received_at ORDER BY value DESC NULLS LAST, mflag DESC NULLS LAST,
+    qflag DESC NULLS LAST, sflag DESC NULLS LAST, obs_time DESC NULLS LAST) = 1)
+SELECT sid, date, element, received_at AS known_from, lead(received_at) OVER w AS known_to, value, mflag, qflag, sflag, obs_time,
+       CAST(sum(n) OVER w AS BIGINT) AS arrivals
+FROM states WINDOW w AS (PARTITION BY sid, date, element ORDER BY received_at)"""
+
 LATE_OBSERVATION_COUNTS_DUCKDB_SQL = f"""WITH {_OBS},
 l AS (SELECT sid, element, (epoch_us(received_at) - epoch_us(CAST(date + 1 AS TIMESTAMP))) / 86400000000.0 AS late FROM obs)
 SELECT sid, element, count(*) AS rows, count(*) FILTER (WHERE late > 30) AS late_rows, max(late) AS max_lateness_days

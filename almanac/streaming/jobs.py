@@ -13,7 +13,7 @@ Folder layout under ``out``: ``table`` (main output), ``quarantine`` or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,10 +60,16 @@ def _good_days(feed: DataFrame) -> DataFrame:
 # Ingest into the yearly table --------------------------------------------------
 
 
+#: Tasks that share the rows of one year.
+YEAR_WRITERS = 4
+
+
 def observation_stream_ingest(feed: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Append valid rows to the table partitioned by year; bad days to the
     quarantine with reason bad_date."""
-    rows = _good_days(feed).withColumn("year", F.year("date"))
+    # Few tasks write each year, so a batch leaves few files in its folder.
+    part = F.pmod(F.xxhash64("sid", "date"), F.lit(YEAR_WRITERS))
+    rows = _good_days(feed).withColumn("year", F.year("date")).repartition("year", part)
     return [
         start_append(rows, _sub(out, "table"), _sub(checkpoint, "table"), partition_by=["year"]),
         start_append(_bad_days(feed), _sub(out, "quarantine"), _sub(checkpoint, "quarantine")),
@@ -203,10 +209,20 @@ def on_time_daily_counts_stream_result(spark: SparkSession, out: str) -> DataFra
 SUMMARY_MEASURES = ["tmax", "tmin", "tave"]
 
 
-def _merged_sums(rows: DataFrame) -> DataFrame:
-    summed = [c for c in rows.columns if c not in ("source", "max_tmax")]
-    merged = rows.groupBy("source").agg(F.max("max_tmax").alias("max_tmax"), *[F.sum(c).alias(c) for c in summed])
-    return merged.select(*rows.columns)
+def _merged_summaries(rows: DataFrame) -> DataFrame:
+    """Merge summaries of parts of a file. Squared deviations are taken from
+    the mean of the whole file, as differences of large sums would be inexact."""
+    whole = Window.partitionBy("source")  # a few parts of each file
+    means = {f"_{c}": F.sum(F.col("days") * F.col(f"{c}_mean")).over(whole) / F.sum("days").over(whole) for c in SUMMARY_MEASURES}
+    measures = []
+    for c in SUMMARY_MEASURES:
+        off = F.col(f"{c}_mean") - F.col(f"_{c}")
+        measures += [
+            F.max(f"_{c}").alias(f"{c}_mean"), F.sum(F.col(f"{c}_m2") + F.col("days") * off * off).alias(f"{c}_m2"),
+            F.min(f"{c}_min").alias(f"{c}_min"), F.max(f"{c}_max").alias(f"{c}_max"),
+        ]
+    counts = [F.sum(c).alias(c) for c in ("days", "rainy_days", "rainy_tmax_sum")]
+    return rows.withColumns(means).groupBy("source").agg(*counts, *measures).select(*rows.columns)
 
 
 def weather_summary_stream(lines: DataFrame, out: str, checkpoint: str, rain: float = RAINY_INCHES) -> list[StreamingQuery]:
@@ -216,38 +232,37 @@ def weather_summary_stream(lines: DataFrame, out: str, checkpoint: str, rain: fl
     rainy = F.col("precip") >= F.lit(rain)
 
     def reduce(batch: DataFrame) -> DataFrame:
-        sums = [F.sum(c).alias(f"{c}_sum") for c in SUMMARY_MEASURES]
-        squares = [F.sum(F.col(c) * F.col(c)).alias(f"{c}_squares") for c in SUMMARY_MEASURES]
+        measures = []
+        for c in SUMMARY_MEASURES:
+            squares = F.var_pop(c) * F.count(c)
+            measures += [F.avg(c).alias(f"{c}_mean"), squares.alias(f"{c}_m2"), F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
         return batch.groupBy("source").agg(
             F.count(F.lit(1)).alias("days"),
-            F.max("tmax").alias("max_tmax"),
             F.count_if(rainy).alias("rainy_days"),
             F.sum(F.when(rainy, F.col("tmax"))).alias("rainy_tmax_sum"),
-            *sums,
-            *squares,
+            *measures,
         )
 
     rejects = classified.where(F.col("status").isin(*REJECTED)).select(
         "source", "line_no", "line", F.col("status").alias("reason")
     )
     return [
-        start_partials(days, reduce, _merged_sums, _sub(out, "table"), _sub(checkpoint, "table")),
+        start_partials(days, reduce, _merged_summaries, _sub(out, "table"), _sub(checkpoint, "table")),
         start_append(rejects, _sub(out, "quarantine"), _sub(checkpoint, "quarantine")),
     ]
 
 
 def weather_summary_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    s = read_partials(spark, _sub(out, "table"), _merged_sums)
+    s = read_partials(spark, _sub(out, "table"), _merged_summaries)
 
     def spread(measure: str):
-        mean = F.col(f"{measure}_sum") / F.col("days")
-        variance = F.col(f"{measure}_squares") / F.col("days") - mean * mean
-        return F.sqrt(F.greatest(variance, F.lit(0.0))).alias(f"{measure}_sd")
+        same = F.col(f"{measure}_min") == F.col(f"{measure}_max")
+        return F.when(same, F.lit(0.0)).otherwise(F.sqrt(F.col(f"{measure}_m2") / F.col("days"))).alias(f"{measure}_sd")
 
     return s.select(
         "source",
         "days",
-        "max_tmax",
+        F.col("tmax_max").alias("max_tmax"),
         "rainy_days",
         (F.lit(100.0) * F.col("rainy_days") / F.col("days")).alias("rainy_pct"),
         F.expr("try_divide(rainy_tmax_sum, rainy_days)").alias("rainy_mean_tmax"),

@@ -7,11 +7,13 @@ Two kinds of output table are used:
   twice, and readers of the folder see committed files only.
 - keyed tables: each micro-batch reduces its own rows with ordinary aggregates
   and writes the result to a folder of its own; no state is kept between
-  batches. Every so many batches, all earlier results are merged into one
-  table first. Reading merges the last such table with what came after it. A
-  batch that runs again after a failure writes a new attempt, and only the
-  last attempt of each batch counts, so no input is lost or counted twice.
-  Folders of batches before the last merged table are no longer read.
+  batches. Every so many batches, the results since the last merge are merged
+  into one table; every so many merges, the merged tables are, and so on. So a
+  row is written again only a few times however long the stream runs. Reading
+  merges the few tables that together cover all batches. A batch that runs
+  again after a failure writes a new attempt from the batches before it, and
+  only the last attempt of each batch counts, so no input is lost or counted
+  twice.
 """
 
 from __future__ import annotations
@@ -23,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH, ATTEMPT, PART = "_batch", "_attempt", "_part"
-#: Parts of a batch's output: all batches before it merged, and its own rows.
-BEFORE, OWN = "before", "own"
-#: Batches between two merges.
+#: A folder holds the batches from ``START`` up to but not including ``BATCH``,
+#: or the rows of ``BATCH`` itself if the two are equal.
+BATCH, ATTEMPT, START = "_batch", "_attempt", "_start"
+#: Batches, or merged tables, that one merge takes.
 MERGE_EVERY = 16
 
 Step = Callable[[DataFrame], DataFrame]
@@ -69,10 +71,12 @@ def start_partials(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/{BATCH}={batch_id}/{ATTEMPT}={time.time_ns()}"
-        if batch_id and batch_id % merge_every == 0:
-            read_partials(batch.sparkSession, path, merge).write.parquet(f"{folder}/{PART}={BEFORE}")
+        if span := merged_span(batch_id, merge_every):
+            start = batch_id - span
+            earlier = read_partials(batch.sparkSession, path, merge, start, batch_id)
+            earlier.write.parquet(f"{folder}/{START}={start}")
         # Written last: a merged table counts only once this stands beside it.
-        reduce(batch).write.parquet(f"{folder}/{PART}={OWN}")
+        reduce(batch).write.parquet(f"{folder}/{START}={batch_id}")
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(write_batch)
@@ -83,16 +87,41 @@ def start_partials(
     return writer.start()
 
 
-def read_partials(spark: SparkSession, path: str, merge: Step) -> DataFrame:
-    """The current table of ``start_partials``: one row per key."""
+def merged_span(batch_id: int, merge_every: int) -> int:
+    """How many batches are merged before this one: the greatest power of
+    ``merge_every`` that divides its number, or 0 if none above 1 does."""
+    span = 1
+    while batch_id and batch_id % (span * merge_every) == 0:
+        span *= merge_every
+    return span if span > 1 else 0
+
+
+def covering_parts(folders: set[tuple[int, int, int]], start: int, end: int | None) -> list[tuple[int, int, int]]:
+    """The fewest folders (batch, attempt, start) that together hold the
+    batches from ``start`` up to but not including ``end``, or to the last."""
+    last = dict(sorted((batch, attempt) for batch, attempt, first in folders if first == batch))
+    complete = {(batch, attempt, first) for batch, attempt, first in folders if last.get(batch) == attempt}
+    at, found = max(last, default=-1) + 1 if end is None else end, []
+    while at > start:
+        merged = [part for part in complete if part[0] == at and start <= part[2] < at]
+        part = min(merged, key=lambda p: p[2]) if merged else (at - 1, last.get(at - 1), at - 1)
+        if part in complete:
+            found.append(part)
+        at = part[2]
+    return found
+
+
+def read_partials(spark: SparkSession, path: str, merge: Step, start: int = 0, end: int | None = None) -> DataFrame:
+    """The current table of ``start_partials``: one row per key. ``start`` and
+    ``end`` limit it to some of the batches."""
     written = spark.read.parquet(path)
     # One row per folder, as Spark has just listed them.
-    folders = {tuple(row) for row in written.select(BATCH, ATTEMPT, PART).distinct().collect()}
-    last = dict(sorted((batch, attempt) for batch, attempt, part in folders if part == OWN))
-    base = max((batch for batch, attempt in last.items() if (batch, attempt, BEFORE) in folders), default=-1)
-    attempts = [attempt for batch, attempt in last.items() if batch >= base]
-    counts = F.col(ATTEMPT).isin(attempts) & ((F.col(PART) == OWN) | (F.col(BATCH) == base))
-    return merge(written.where(counts).drop(BATCH, ATTEMPT, PART))
+    folders = {tuple(row) for row in written.select(BATCH, ATTEMPT, START).distinct().collect()}
+    parts = covering_parts(folders, start, end)
+    own = [attempt for batch, attempt, first in parts if first == batch]
+    merged = [attempt for batch, attempt, first in parts if first < batch]
+    counts = F.when(F.col(START) == F.col(BATCH), F.col(ATTEMPT).isin(own)).otherwise(F.col(ATTEMPT).isin(merged))
+    return merge(written.where(counts).drop(BATCH, ATTEMPT, START))
 
 
 def read_appended(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

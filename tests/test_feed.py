@@ -3,11 +3,14 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 
+from almanac.operators.ordering import running_states
 from almanac.plans import feed as fd
 from almanac.plans import stations as st
 from almanac.sources.stations import STATION_CATALOG_DUCKDB_SQL
+from almanac.sources.tables import read_table
 
 CASES = [
     ("observations_load", fd.observations_load_job, fd.OBSERVATIONS_LOAD_DUCKDB_SQL),
@@ -15,6 +18,7 @@ CASES = [
     ("unmatched_station_ids", fd.unmatched_station_ids_job, fd.UNMATCHED_STATION_IDS_DUCKDB_SQL),
     ("duplicate_observation_keys", fd.duplicate_observation_keys_job, fd.DUPLICATE_OBSERVATION_KEYS_DUCKDB_SQL),
     ("observation_latest_values", fd.observation_latest_values_job, fd.OBSERVATION_LATEST_VALUES_DUCKDB_SQL),
+    ("observation_value_history", fd.observation_value_history_job, fd.OBSERVATION_VALUE_HISTORY_DUCKDB_SQL),
     ("late_observation_counts", fd.late_observation_counts_job, fd.LATE_OBSERVATION_COUNTS_DUCKDB_SQL),
     ("station_element_inventory", fd.station_element_inventory_job, fd.STATION_ELEMENT_INVENTORY_DUCKDB_SQL),
     ("daily_station_wide", fd.daily_station_wide_job, fd.DAILY_STATION_WIDE_DUCKDB_SQL),
@@ -98,3 +102,25 @@ def test_station_table_keeps_its_counts_when_the_job_runs_again(spark):
     first, again = (spark_rows(st.station_latest_metadata_job(spark, data_dir("odd"))) for _ in range(2))
     assert_same_rows(again, first)
     assert_same_rows(again, duck_rows(data_dir("odd"), st.STATION_LATEST_METADATA_DUCKDB_SQL))
+
+
+def test_history_gives_the_readings_known_at_any_moment(spark):
+    feed = read_table(spark, data_dir("odd"), "observations")
+    history = fd.observation_value_history(feed).persist()
+    cuts = feed.selectExpr("min(received_at)", "mode(received_at)", "max(received_at)").first()
+    for moment in cuts:
+        known = fd.readings_known_at(history, F.lit(moment))
+        received = feed.where(F.col("received_at") <= F.lit(moment))
+        shown = ["sid", "date", "element", "value", "received_at", "versions"]
+        assert_same_rows(spark_rows(known.select(*shown)), spark_rows(fd.observation_latest_values(received).select(*shown)))
+
+
+def test_one_reading_sent_most_of_the_time(spark):
+    # Made-up feed: a single reading fills most slices of the ordered rows.
+    rows = spark.range(6000).selectExpr("if(id % 10 = 0, id, 7) AS key", "id AS at", "id % 3 + 1 AS n")
+    found = running_states(rows.repartition(8), ["key"], "at", "n", "total", "next").toPandas()
+    found = found.sort_values(["key", "at"])
+    assert len(found) == 6000
+    assert (found.groupby("key").n.cumsum() == found.total).all()
+    expected = found.groupby("key")["at"].shift(-1)
+    assert (expected.fillna(-1) == found.next.fillna(-1)).all()

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from almanac.operators.extremes import best_row, rows_at_group_max
 from almanac.operators.histogram import unit_histogram
 from almanac.operators.ordering import first_rows_by_weight, sequence_within_groups
+from almanac.operators.pairing import pair_rows
 from almanac.operators.substring_join import join_on_contained
 from almanac.sources.stations import parse_station_lines
 from almanac.sources.text_files import read_text_lines
+from almanac.streaming.sinks import covering_parts, merged_span
 
 
 def _skewed_rows(n=3000, seed=5):
@@ -145,8 +147,6 @@ def test_station_lines_keep_padding_and_quarantine_bad_lines(spark):
 
 
 def test_pair_rows_splits_hot_keys_without_losing_pairs(spark):
-    from almanac.operators.pairing import pair_rows
-
     highs = [("hot", "d", float(i)) for i in range(60)] + [("hot", "d", 5.0)] * 20 + [("cold", "d", 1.0), ("cold", "e", None)]
     lows = [("hot", "d", float(-i)) for i in range(40)] + [("cold", "d", 2.0), ("cold", "e", 3.0), ("lone", "d", 0.0)]
     schema = "sid string, date string, value double"
@@ -173,3 +173,26 @@ def test_lines_of_a_large_file_keep_their_numbers(spark, tmp_path):
     (tmp_path / "long.txt").write_text("".join(f"line {i} of a file that several tasks read\n" for i in range(1, 3_000_001)))
     wrong = read_text_lines(spark, str(tmp_path)).where("line NOT LIKE concat('line ', line_no, ' of%')").count()
     assert wrong == 0
+
+
+def test_merged_parts_cover_each_batch_once():
+    # Folders (batch, attempt, start) of 40 batches that merge by threes.
+    folders = set()
+    for batch in range(40):
+        span = merged_span(batch, 3)
+        folders |= {(batch, batch, batch)} | ({(batch, batch, batch - span)} if span else set())
+    for start, end in [(0, None), (0, 27), (9, 18), (0, 1), (27, 36)]:
+        parts = covering_parts(folders, start, end)
+        held = [b for batch, _, first in parts for b in (range(first, batch) if first < batch else [batch])]
+        assert sorted(held) == list(range(start, 40 if end is None else end))
+    assert len(covering_parts(folders, 0, None)) <= 6
+    # An attempt whose own rows were never written does not count.
+    assert covering_parts({(0, 1, 0), (1, 5, 0)}, 0, None) == [(0, 1, 0)]
+
+
+def test_salt_is_drawn_where_rows_are_read(spark):
+    rows = spark.range(50).selectExpr("'S' AS sid", "CAST(id AS DOUBLE) AS value")
+    plan = pair_rows(rows, rows, ["sid"], pairs_per_task=100)._jdf.queryExecution().optimizedPlan().toString()
+    drawn = next(line for line in plan.splitlines() if "rand(17)" in line)
+    below = plan.splitlines()[plan.splitlines().index(drawn) + 1 :]
+    assert "Join" not in drawn and "Range" in below[0]
