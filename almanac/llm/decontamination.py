@@ -4,31 +4,28 @@ A window of a document is compared with a benchmark item of as many words.
 Both are bags of five-word shingles; a document holds an item if some window
 is similar enough to it, measured exactly over the shingles and their counts.
 
-1. Such a window shares a shingle with the item. Joining on shingles gives the
-   windows in which that shingle stands where it does in the item; all other
-   text is left out from here on.
-2. Windows and items get 64-bit SimHash fingerprints, cut into four blocks of
-   16 bits. If two fingerprints differ in at most 23 bits, some block differs
-   in at most five, so an item listed under all blocks within four bits of its
-   own and a window looked up under all within one bit are sure to meet. Of
-   windows just similar enough, about one in 200,000 differs in more bits.
+1. Such a window has most of the item's shingles, in any order. Joining on
+   shingles gives the places in a document that an item knows. A window that is
+   similar enough can be moved to start at such a place, or to end at one if it
+   reaches beyond the start of the text, without losing any. Only windows with
+   enough known places are kept; all other text is left out from here on.
+2. Windows and items get 64-bit SimHash fingerprints, cut into 24 blocks. If two
+   fingerprints differ in at most 23 bits, some block is the same in both, so a
+   join on items and blocks is sure to find them. Of windows just similar
+   enough, about one in 200,000 differs in more bits.
 3. What meets within 23 bits is checked by the exact similarity.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
 RADIUS = 23
-BLOCKS = 4
-BLOCK_BITS = 16
-ITEM_BITS, WINDOW_BITS = 4, 1
+BLOCKS = RADIUS + 1
 
 
 def _shingles(text: Column) -> Column:
@@ -56,17 +53,14 @@ def _simhash(hashes: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), with_bit)
 
 
-def _block_keys(fingerprint: str, bits: int) -> Column:
-    """One row for each block and each value within ``bits`` bits of it."""
-    flips = [sum(1 << b for b in some) for n in range(bits + 1) for some in combinations(range(BLOCK_BITS), n)]
-    masks = F.from_json(F.lit(str(flips)), "array<bigint>")
-
-    def keys(block: Column) -> Column:
-        own = F.call_function("shiftright", F.col(fingerprint), block * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-        # The block's number stands above its bits.
-        return F.transform(masks, lambda mask: own.bitwiseXOR(mask) + block.cast("long") * (1 << BLOCK_BITS))
-
-    return F.explode(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), keys)))
+def _blocks(fingerprint: str) -> Column:
+    """One row for each block, with its number above its bits."""
+    starts = [64 * block // BLOCKS for block in range(BLOCKS + 1)]
+    keys = []
+    for block, (start, end) in enumerate(zip(starts, starts[1:])):
+        bits = F.shiftright(fingerprint, start).bitwiseAND(F.lit((1 << (end - start)) - 1))
+        keys.append(bits + F.lit(block << 3))
+    return F.explode(F.array(*keys))
 
 
 def _similarity(a: Column, b: Column) -> Column:
@@ -80,6 +74,26 @@ def _similarity(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
+def _likely_windows(known: DataFrame, similarity: float) -> DataFrame:
+    """_key, _item and _start of the windows in which an item knows enough
+    places. ``known`` has each such _place, the _size of the text and the
+    item's _n, both in shingles. A window may start before the text."""
+    of_pair = Window.partitionBy("_key", "_item")
+    ranked = known.withColumn("_rank", F.row_number().over(of_pair.orderBy("_place")))
+    # Places up to the end of the window that starts at each place, less those before it.
+    place, end = F.col("_place").alias("_at"), (F.col("_place") + F.col("_n") - 1).alias("_at")
+    marks = ranked.select("*", place, F.lit(0).alias("_is_end")).union(ranked.select("*", end, F.lit(1).alias("_is_end")))
+    so_far = of_pair.orderBy("_at", "_is_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = marks.withColumn("_hits", F.sum(1 - F.col("_is_end")).over(so_far) - F.col("_rank") + 1)
+    inside = counted.where("_is_end = 1").select("_key", "_item", "_n", "_size", F.col("_place").alias("_start"), "_hits")
+    before = ranked.where("_place + 1 < _n").select(
+        "_key", "_item", "_n", "_size", (F.col("_place") + 1 - F.col("_n")).alias("_start"), F.col("_rank").alias("_hits")
+    )
+    length = F.least(F.col("_start") + F.col("_n"), F.col("_size")) - F.greatest("_start", F.lit(0))
+    enough = F.col("_hits") >= similarity * (F.col("_n") + length - F.col("_hits"))
+    return inside.union(before).where(enough).select("_key", "_item", "_n", "_start").distinct()
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text", item: str = "item_id",
     item_text: str = "text", similarity: float = SIMILARITY,
@@ -96,29 +110,27 @@ def benchmark_matches(
     items = items.where(F.size("_own") > 0).withColumns({"_n": F.size("_own"), "_item_print": _simhash(F.col("_own"))})
     items = items.checkpoint()
 
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), _shingles(F.col(text)).alias("_all"))
-    # Items of one length that have a shingle at the same place ask for the same windows.
-    places = items.select("_n", F.posexplode("_own").alias("_at", "_shingle")).distinct()
-    windows = (
-        texts.select("_key", F.posexplode("_all").alias("_place", "_shingle"))
-        .join(places, "_shingle")
-        .select("_key", "_n", (F.col("_place") - F.col("_at")).alias("_start"))
-        .distinct()
-        .checkpoint()
+    keyed = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    places = keyed.select("_key", _shingles(F.col("_text")).alias("_all")).select(
+        "_key", F.size("_all").alias("_size"), F.posexplode("_all").alias("_place", "_shingle")
     )
-    held = texts.join(windows.select("_key").distinct(), "_key", "left_semi").join(windows, "_key")
-    # A window that reaches beyond the text is cut off there.
+    listed = items.select("_item", "_n", F.explode(F.array_distinct("_own")).alias("_shingle"))
+    known = places.join(listed, "_shingle").drop("_shingle").distinct()
+    windows = _likely_windows(known, similarity).checkpoint()
+
+    # Only the texts with such windows are cut into shingles again.
+    held = keyed.join(windows.select("_key").distinct(), "_key", "left_semi").select("_key", _shingles(F.col("_text")).alias("_all"))
     first = F.greatest("_start", F.lit(0))
-    own = F.slice("_all", (first + 1).cast("int"), (F.col("_n") - (first - F.col("_start"))).cast("int"))
-    held = held.select("_key", "_n", first.alias("_start"), own.alias("_window"))
+    own = F.slice("_all", first + 1, F.col("_n") - (first - F.col("_start")))
+    held = held.join(windows, "_key").select("_key", "_item", first.alias("_start"), own.alias("_window")).distinct()
     held = held.withColumn("_print", _simhash(F.col("_window"))).checkpoint()
 
-    near = held.select("_key", "_n", "_start", "_print", _block_keys("_print", WINDOW_BITS).alias("_block"))
-    listed = items.select("_item", "_n", "_item_print", _block_keys("_item_print", ITEM_BITS).alias("_block"))
+    near = held.select("_key", "_item", "_start", "_print", F.size("_window").alias("_length"), _blocks("_print").alias("_block"))
     close = F.bit_count(F.col("_print").bitwiseXOR(F.col("_item_print"))) <= RADIUS
-    met = near.join(listed, ["_block", "_n"]).where(close).select("_key", "_n", "_start", "_item").distinct()
+    met = near.join(items.select("_item", "_item_print", _blocks("_item_print").alias("_block")), ["_item", "_block"])
+    met = met.where(close).select("_key", "_item", "_start", "_length").distinct()
     checked = (
-        met.join(held.drop("_print").distinct(), ["_key", "_n", "_start"])
+        met.join(held.withColumn("_length", F.size("_window")), ["_key", "_item", "_start", "_length"])
         .join(items.select("_item", "_own"), "_item")
         .select("_key", "_item", "_start", _similarity(F.col("_window"), F.col("_own")).alias("similarity"))
         .where(F.col("similarity") >= similarity)

@@ -68,6 +68,8 @@ def test_benchmark_matches_equal_brute_force(spark):
         passage = items[i % 12].split()
         if i % 4 == 1:  # one word changed
             passage[rng.randrange(len(passage))] = "changed"
+        if i % 4 == 2:  # the halves swapped
+            passage = passage[len(passage) // 2 :] + passage[: len(passage) // 2]
         around = rng.choices(words, k=rng.choice([0, 30, 400]))
         docs[i] = " ".join([*around[:15], *(passage if i % 4 else passage[: len(passage) // 2]), *around[15:]])
     expected = {(d, i) for d, text in docs.items() for i, item in items.items() if _shingles(item) and _best(text, item) >= 0.8}
@@ -93,6 +95,24 @@ def test_items_with_a_changed_word_are_found_in_every_document(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 20) for i in range(1000)}
 
 
+def test_reordered_items_and_cut_ones_are_found(spark):
+    rng = random.Random(4)
+    items = [rng.choices([f"w{i}" for i in range(5000)], k=60) for _ in range(20)]
+    around = [f"x{i}" for i in range(100)]
+    docs = {}
+    for i, item in enumerate(items):
+        docs[i] = around + item[30:] + item[:30] + around
+        docs[100 + i] = item[8:] + around  # the text starts, or ends, inside the item
+        docs[200 + i] = around + item[:-8]
+    table = spark.createDataFrame([(d, " ".join(w)) for d, w in docs.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.benchmark_matches(table, benchmark).collect()}
+    assert set(found) == {(d, d % 100) for d in docs}
+    # A window beyond the edge of the text is cut off there: 48 of 56 shingles are left.
+    best = {d: _best(" ".join(words), " ".join(items[d % 100])) if d < 100 else 48 / 56 for d, words in docs.items()}
+    assert all(abs(s - best[d]) < 1e-9 for (d, _), s in found.items())
+
+
 _MAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 
