@@ -6,7 +6,8 @@ score is a sparse dot product with a table of weights. Weights are learned
 with follow-the-regularised-leader updates, which keep rare and useless
 buckets at exactly zero. Each shard of the labelled rows is learned in a task
 of its own and the shards' weights are averaged, so no task sees more than
-``SHARD_ROWS`` rows and only weight tables of a fixed size reach the driver.
+about ``SHARD_ROWS`` rows and ``SHARD_BYTES`` of text, and only weight tables of
+a fixed size reach the driver.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 BUCKETS = 1 << 18
 SHARD_ROWS = 5_000
+SHARD_BYTES = 24 << 20
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
     # At most `rows` pairs of numbers, so the broadcast has a fixed bound.
     found = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(F.broadcast(chosen), "_key")
     found = found.select("text", "label", F.xxhash64("_key").alias("place")).checkpoint()
-    shards = max(1, math.ceil(found.count() / SHARD_ROWS))
+    held = found.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    shards = max(1, math.ceil(held["rows"] / SHARD_ROWS), math.ceil(held["bytes"] / SHARD_BYTES))
     return found.withColumn("shard", F.pmod("place", F.lit(shards)))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.text_arrays import chunks
-from almanac.llm.token_counts import text_ids
+from almanac.llm.token_counts import SLICE_BYTES, text_ids
 
 CAPACITY = 2048
 END_ID = 0
@@ -72,7 +72,7 @@ def cut_documents(
 
     @F.arrow_udf(_PIECES)
     def pieces(texts: pa.Array) -> pa.Array:
-        parts = [_cut(part, tokenizer_path, capacity) for part in chunks(texts, 16 << 20)]
+        parts = [_cut(part, tokenizer_path, capacity) for part in chunks(texts, SLICE_BYTES)]
         return pa.concat_arrays(parts) if parts else _cut(texts, tokenizer_path, capacity)
 
     others = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids")]

@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 
 from almanac.llm.text_arrays import chunks, texts_of
 
-#: Segments looked at together, and the most that a worker remembers.
-SLICE_SEGMENTS = 4_000_000
-REMEMBERED = 1_000_000
+#: Bytes of texts looked at together, and segments of them.
+SLICE_BYTES = 2 << 20
+SLICE_SEGMENTS = 500_000
+#: About the most memory for remembered segments, and what one takes beside its text and ids.
+REMEMBERED_BYTES = 48 << 20
+ENTRY_BYTES = 200
 LONGEST_REMEMBERED = 64
 #: Texts encoded together, in bytes.
 ENCODE_BYTES = 1 << 18
@@ -79,6 +82,7 @@ class SegmentEncoder:
         # Once half of the room is used up, what was not asked for since then goes.
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._size = 0
 
     def _batches(self, segments: list[str]) -> Iterator[list[str]]:
         batch, size = [], 0
@@ -99,9 +103,12 @@ class SegmentEncoder:
             for ids in self._encode(batch):
                 found[missing[at]] = array("I", ids).tobytes()
                 at += 1
-        if len(self._known) > REMEMBERED // 2:
-            self._known, self._older = {}, self._known
-        self._known.update((s, ids) for s, ids in zip(segments, found, strict=True) if len(s) <= LONGEST_REMEMBERED)
+        for segment, ids in zip(segments, found, strict=True):
+            if len(segment) <= LONGEST_REMEMBERED and segment not in self._known:
+                self._known[segment] = ids
+                self._size += ENTRY_BYTES + len(segment) + len(ids)
+                if self._size > REMEMBERED_BYTES // 2:
+                    self._known, self._older, self._size = {}, self._known, 0
         return found
 
     def slices(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
@@ -163,7 +170,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text: str = "text", co
 
     @F.arrow_udf("long")
     def lengths(texts: pa.Array) -> pa.Array:
-        parts = [text_lengths(part, tokenizer_path) for part in chunks(texts, 16 << 20)]
+        parts = [text_lengths(part, tokenizer_path) for part in chunks(texts, SLICE_BYTES)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
 
     return docs.withColumn(count, lengths(F.col(text)))
