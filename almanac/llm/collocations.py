@@ -17,6 +17,7 @@ The two streams meet in one merge join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,6 @@ NO_LANGUAGE = "und"
 
 #: Bits of the set of phrases that may be frequent: 8 MB, whatever the input.
 SET_BITS = 26
-CHUNK_BYTES = 2 << 20
 #: Parts in which each language is ranked before its best are ranked together.
 RANK_PARTS = 64
 
@@ -86,28 +86,25 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - SET_BITS)
 
 
-def _chunk_counts(texts: pa.Array, lengths: tuple[int, ...], known: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Distinct phrases of the given lengths with their counts in a chunk.
-    ``known`` has the bits of all frequent phrases one word shorter than the
-    shortest of them."""
+def _chunk_counts(texts: pa.Array, n_words: int, known: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Distinct phrases of ``n_words`` words with their counts in a chunk.
+    ``known`` has the bits of all frequent phrases that are a word shorter."""
     words = _Words(texts)
-    for n_words in lengths:
-        hashes, inside = words.phrases(n_words)
-        if known is not None:
-            slots = _slots(words.phrases(lengths[0] - 1)[0])
-            likely = (known[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
-            for k in range(n_words - lengths[0] + 2):
-                inside = inside & likely[k : k + len(hashes)]
-        first = np.flatnonzero(inside)
-        _, at, counts = np.unique(hashes[first], return_index=True, return_counts=True)
-        yield words.texts(first[at], n_words), counts
+    hashes, inside = words.phrases(n_words)
     if known is None:
         yield pa.array([None], pa.string()), np.array([len(words.starts)])
-
-
-def _count(texts: DataFrame, lengths: tuple[int, ...], least: int, known: np.ndarray | None = None) -> DataFrame:
-    """lang, phrase and n of the phrases that occur at least ``least`` times.
-    Without ``known``, a null phrase stands for all words of a language."""
+    else:
+        slots = _slots(words.phrases(n_words - 1)[0])
+        likely = (known[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+        inside = inside & likely[: len(hashes)] & likely[1 : 1 + len(hashes)]
+    first = np.flatnonzero(inside)
+    _, at, counts = np.unique(hashes[first], return_index=True, return_counts=True)
+    yield words.texts(first[at], n_words), counts
+
+
+def _count(texts: DataFrame, n_words: int, least: int, known: np.ndarray | None = None) -> DataFrame:
+    """lang, phrase and n of the phrases of ``n_words`` words that occur at
+    least ``least`` times. Without ``known``, a null phrase stands for all words of a language."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,8 +112,8 @@ def _count(texts: DataFrame, lengths: tuple[int, ...], least: int, known: np.nda
             langs = batch["lang"].dictionary_encode()
             numbers = langs.indices.to_numpy(zero_copy_only=False)
             for number, lang in enumerate(langs.dictionary.to_pylist()):
-                for chunk in chunks(batch["text"].take(pa.array(np.flatnonzero(numbers == number))), CHUNK_BYTES):
-                    for phrases, n in _chunk_counts(chunk, lengths, shared.value):
+                for chunk in chunks(batch["text"].take(pa.array(np.flatnonzero(numbers == number)))):
+                    for phrases, n in _chunk_counts(chunk, n_words, shared.value):
                         same = pa.DictionaryArray.from_arrays(np.zeros(len(n), np.int32), [lang]).cast(pa.string())
                         yield pa.RecordBatch.from_arrays([same, phrases, pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
@@ -131,7 +128,7 @@ def _bit_set(frequent: DataFrame, n_words: int) -> np.ndarray:
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(1 << (SET_BITS - 6), dtype=np.uint64)
         for batch in batches:
-            for chunk in chunks(batch["phrase"], CHUNK_BYTES):
+            for chunk in chunks(batch["phrase"]):
                 slots = _slots(_Words(chunk).phrases(n_words)[0][::n_words])
                 np.bitwise_or.at(own, slots >> np.uint64(6), np.uint64(1) << (slots & np.uint64(63)))
         at = np.flatnonzero(own)
@@ -154,9 +151,11 @@ def frequent_phrases(docs: DataFrame, *, text: str = "text", language: str = "la
     null language as ``und``.
     """
     texts = docs.select(F.coalesce(language, F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    words = _count(texts, (1,), least)
-    pairs = _count(texts, (2,), least, _bit_set(words.where(F.col("phrase").isNotNull()), 1))
-    return words.unionByName(pairs).unionByName(_count(texts, (3, 4), least, _bit_set(pairs, 2)))
+    found = [_count(texts, 1, least)]
+    for n_words in range(2, LONGEST + 1):
+        shorter = found[-1].where(F.col("phrase").isNotNull())
+        found.append(_count(texts, n_words, least, _bit_set(shorter, n_words - 1)))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _opening_counts(counts: DataFrame, words: Column, name: str) -> DataFrame:
