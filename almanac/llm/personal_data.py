@@ -6,10 +6,11 @@ any grouping, anything around an @, and long codes such as access tokens.
 Gradient boosted trees judge these by their form and by the words before them.
 They learn from the candidates themselves: those that a strict rule, a telling
 word right before them (``call``, ``token =``) or the usual form of a phone
-number confirms are the positive examples, all others the negative ones. A
-rule's own test (a checksum, a number range) is never a feature. Each kind has its own
-threshold, set on the candidates of all documents that the trees did not learn
-from. A span above it is added unless it overlaps another one; it may hold
+number confirms are the positive examples, all others the negative ones.
+Confirmed ones are also learned in other forms, such as a phone number without
+its country code. A checksum or a number range is never a feature. Each kind has
+its own threshold: it starts from a usual one, and the candidates of all
+documents that the trees did not learn from move it, the more of them the further. A span above it is added unless it overlaps another one; it may hold
 strict ones, as an access token may hold what looks like a card number.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,12 +37,10 @@ TRAINING_DOCS = 3_000
 #: Most examples that one document gives for each of these.
 EXAMPLES = 4
 ROUNDS, DEPTH, RATE = 40, 3, 0.3
-#: Least share of true spans above a threshold, and candidates needed to set one.
-PRECISION, LEAST_SEEN = 0.98, 30
-#: The threshold of a kind with fewer candidates.
-USUAL_THRESHOLD = 0.9
-#: Characters of a span that its form is taken from.
-LONGEST_FORM = 320
+#: Least share of true spans above a threshold.
+PRECISION = 0.98
+#: The threshold of a kind without candidates, and how many candidates weigh as much as it.
+USUAL_THRESHOLD, USUAL_WEIGHT = 0.9, 30
 #: Chances are counted in steps of one in so many.
 STEPS = 1_000
 
@@ -66,6 +66,7 @@ _TOLD = {
 }
 _NEAR = re.compile(r"\b(?:e-?mails?|cards?|visa|(?:tele)?phones?|tel|mobile|fax|call)\b", re.IGNORECASE)
 _GROUPED_PHONE = re.compile(r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}")
+_COUNTRY_CODE = re.compile(r"^\+[0-9]{1,3}[\x20.-]?")
 
 
 class Span(NamedTuple):
@@ -120,7 +121,7 @@ def candidates(text: str) -> list[Span]:
     """Spans that might be personal data, many of them not; they may overlap."""
     found = [Span("email", *m.span()) for m in _LOOSE_MAIL.finditer(text)] if "@" in text else []
     for m in _LOOSE_NUMBER.finditer(text):
-        digits = len(_digits(m[0])) if m.end() - m.start() <= 64 else 0
+        digits = len(_digits(m[0]))
         if m[0].count(".") == 3 and digits <= 12:
             found.append(Span("ip", *m.span()))
         if 12 <= digits <= 19:
@@ -136,14 +137,35 @@ def _confirmed(text: str, span: Span, strict: set[Span]) -> bool:
         return True
     if span.kind == "phone" and _GROUPED_PHONE.fullmatch(text, span.start, span.end):
         return True
+    return _is_told(text, span)
+
+
+def _is_told(text: str, span: Span) -> bool:
+    """Whether a telling word stands right before the span."""
     told = _TOLD.get(span.kind)
     return told is not None and bool(told.search(text, max(0, span.start - 32), span.start))
 
 
+def _other_forms(text: str, span: Span) -> Iterator[tuple[str, Span, bool]]:
+    """A confirmed span as it might also be written, with what stands around
+    it, and whether it would be confirmed there. A code that is not named as a
+    secret may be the number of a version."""
+    before, own, after = text[max(0, span.start - 60) : span.start], text[span.start : span.end], text[span.end : span.end + 60]
+    if span.kind == "phone":
+        local = _COUNTRY_CODE.sub("", own)
+        forms = [("", local), ("call ", local)] if len(_digits(local)) >= 7 else []
+    else:
+        forms = [('API_KEY="', own), ("commit ", own)] if span.kind == "secret" else []
+    for name, form in forms:
+        start = len(before) + len(name)
+        written = f"{before}{name}{form}{after}"
+        other = Span(span.kind, start, start + len(form))
+        yield written, other, _confirmed(written, other, set())
+
+
 def features(text: str, span: Span) -> list[float]:
     """Form of a span and what stands around it, without any checksum."""
-    # The start of a long code tells as much as all of it.
-    own = text[span.start : min(span.end, span.start + LONGEST_FORM)]
+    own = text[span.start : span.end]
     size = len(own)
     digits = sum("0" <= c <= "9" for c in own)
     letters = sum(c.isalpha() for c in own)
@@ -151,15 +173,14 @@ def features(text: str, span: Span) -> list[float]:
     before, after = text[max(0, span.start - 2) : span.start], text[span.end : span.end + 1]
     lead, tail = text[max(0, span.start - 60) : span.start], text[span.end : span.end + 30]
     words = lead.split()
-    # Secrets are confirmed by such words alone, so there they would be the rule's own test.
-    near = span.kind != "secret" and bool(_NEAR.search(lead) or _NEAR.search(tail))
+    near = bool(_NEAR.search(lead) or _NEAR.search(tail))
     return [
-        KINDS.index(span.kind), size, digits, letters / size, len(set(own[:40])) / min(size, 40),
+        KINDS.index(span.kind), size, digits, letters / size, len(set(own)) / min(size, 64),
         own.count("."), own.count("-") + own.count(" "), own.count("(") + own.count(")"), len(groups),
         max(map(len, groups), default=0), own[0] == "+", before.endswith("+"), '"' in before or "'" in before,
         before[-1:].isalnum(), after.isalnum(), own.rpartition("@")[2].count("."),
         sum(c in "ghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ" for c in own) / size,
-        near, len(words[-1]) if words else 0, sum("0" <= c <= "9" for c in lead), sum("0" <= c <= "9" for c in tail),
+        near, _is_told(text, span), bool(_GROUPED_PHONE.fullmatch(own)), len(words[-1]) if words else 0, sum("0" <= c <= "9" for c in lead), sum("0" <= c <= "9" for c in tail),
     ]
 
 
@@ -269,6 +290,9 @@ def fit_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", max_d
                         # A few of each text, spread over it, keep the sample small.
                         few = spans[:: -(-len(spans) // EXAMPLES)]
                         own += [{"row": features(whole, s), "label": group[1]} for s in few]
+                        if group[1]:
+                            forms = [form for s in few for form in _other_forms(whole, s)]
+                            own += [{"row": features(written, s), "label": label} for written, s, label in forms]
             out.append(own)
         return pa.array(out, pa.list_(pa.struct([("row", pa.list_(pa.float64())), ("label", pa.bool_())])))
 
@@ -294,18 +318,46 @@ def fit_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", max_d
     counts = np.zeros((len(KINDS), 2, STEPS + 1))
     for r in seen.collect():
         counts[r["kind"], int(r["label"]), r["step"]] = r["count"]
-    found_thresholds = {kind: _threshold(*counts[number]) for number, kind in enumerate(KINDS)}
-    return SpanModel(trees, {kind: least for kind, least in found_thresholds.items() if least is not None})
+    return SpanModel(trees, {kind: _threshold(*counts[number]) for number, kind in enumerate(KINDS)})
 
 
-def _threshold(false: np.ndarray, true: np.ndarray) -> float | None:
+def _threshold(false: np.ndarray, true: np.ndarray) -> float:
     """The lowest chance from which on nearly all candidates are true, given
-    how many of each there are at every step; none if that holds nowhere."""
+    how many of each there are at every step.
+
+    Before any is seen, the share of true ones is taken to rise evenly with the
+    chance and to be just enough at the usual threshold."""
     true_above, all_above = np.cumsum(true[::-1])[::-1], np.cumsum((true + false)[::-1])[::-1]
-    good = np.flatnonzero((true_above >= PRECISION * all_above) & (true + false > 0))
-    if all_above[0] < LEAST_SEEN:
-        return USUAL_THRESHOLD
-    return max(0.5, float(good[0]) / STEPS) if len(good) else None
+    expected = 1 - (1 - np.arange(STEPS + 1) / STEPS) * (1 - PRECISION) / (1 - USUAL_THRESHOLD)
+    share = (true_above + USUAL_WEIGHT * expected) / (all_above + USUAL_WEIGHT)
+    # The last step always is good enough: a certain one needs no evidence.
+    good = np.flatnonzero(share >= PRECISION - 1e-9)
+    return max(0.5, float(good[0]) / STEPS) if len(good) else 1.0
+
+
+class _Taken:
+    """Ranges of a text that are taken: disjoint ones, in order."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        self.whole = {span[1:] for span in spans}
+        for _, start, end in sorted(spans, key=lambda s: s.start):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def add(self, span: Span) -> bool:
+        """Take a span, unless it is taken already or cuts through another."""
+        first, last = bisect_right(self.ends, span.start), bisect_left(self.starts, span.end)
+        met = first < last
+        if span[1:] in self.whole or met and (self.starts[first] < span.start or self.ends[last - 1] > span.end):
+            return False
+        self.starts[first:last], self.ends[first:last] = [span.start], [span.end]
+        self.whole.add(span[1:])
+        return True
 
 
 def all_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
@@ -316,15 +368,11 @@ def all_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
     found = [(*span, True) for span in strict]
     proposed = [s for s in candidates(text) if s.kind in model.thresholds]
     if proposed:
-        taken = list(strict)
+        taken = _Taken(strict)
         chances = model.trees.chances(np.array([features(text, s) for s in proposed], dtype=float))
         for k in np.argsort(-chances, kind="stable"):
             span = proposed[k]
-            if chances[k] < model.thresholds[span.kind]:
-                continue
-            met = [t for t in taken if t.start < span.end and span.start < t.end]
-            if all(span.start <= t.start and t.end <= span.end and t[1:] != span[1:] for t in met):
-                taken.append(span)
+            if chances[k] >= model.thresholds[span.kind] and taken.add(span):
                 found.append((*span, False))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
+from support import data_dir
 
 from almanac.llm import chat_format as chat
 from almanac.llm import decontamination, personal_data
@@ -181,3 +183,33 @@ def test_phone_numbers_without_a_plus_sign_are_replaced(spark):
     assert {clean[i] for i in range(100)} == {"please call <phone> today"}
     assert {clean[i] for i in range(100, 200)} == {"you can reach them under <phone> today"}
     assert all(clean[i] == text for i, text in rows[200:])
+
+
+def test_thresholds_start_from_the_usual_one():
+    none, some = np.zeros(personal_data.STEPS + 1), np.zeros(personal_data.STEPS + 1)
+    assert personal_data._threshold(none, none) == personal_data.USUAL_THRESHOLD
+    some[700] = 10_000
+    assert personal_data._threshold(none, some) <= 0.7
+    assert personal_data._threshold(some, none) > 0.7
+
+
+def test_same_answers_from_a_small_and_a_larger_corpus(spark):
+    # Made-up number and key.
+    texts = {"please call (555) 010-1234": "please call <phone>", 'export API_KEY="0123456789abcdef0123456789abcdef"': 'export API_KEY="<secret>"',
+             "version 12345678 of 20210304": "version 12345678 of 20210304"}
+    asked = spark.createDataFrame([(t,) for t in texts], "text string")
+    for folder in ("sf0.01", "sf0.1"):
+        model = personal_data.fit_spans(spark.read.parquet(f"{data_dir(folder)}/documents.parquet"))
+        assert {r["text"] for r in personal_data.redact(asked, model).collect()} == set(texts.values())
+
+
+def test_overlapping_spans_as_one_by_one():
+    rng = random.Random(11)
+    for _ in range(300):
+        spans = [personal_data.Span("x", s, s + rng.randint(1, 12)) for s in rng.choices(range(60), k=25)]
+        own, plain = personal_data._Taken(spans[:6]), list(spans[:6])
+        for span in spans[6:]:
+            met = [t for t in plain if t.start < span.end and span.start < t.end]
+            fits = all(span.start <= t.start and t.end <= span.end and t[1:] != span[1:] for t in met)
+            assert own.add(span) == fits
+            plain += [span] if fits else []
