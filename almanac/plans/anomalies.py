@@ -28,13 +28,18 @@ CELL_DEGREES = 5
 COLDEST, HOTTEST = -900.0, 600.0
 
 
-def daily_highs(observations: DataFrame) -> DataFrame:
-    """One high per station and valid day: the usable reading with the latest
-    arrival, the largest one among ties. Missing values, the missing marker
-    and readings that failed a quality check are not usable."""
-    usable = (F.col("element") == TMAX) & (F.col("value") != SENTINEL) & F.col("qflag").isNull()
+def daily_values(observations: DataFrame, element: str) -> DataFrame:
+    """One value per station and valid day: the usable reading of the element
+    with the latest arrival, the largest one among ties. Missing values, the
+    missing marker and readings that failed a quality check are not usable."""
+    usable = (F.col("element") == element) & (F.col("value") != SENTINEL) & F.col("qflag").isNull()
     latest = F.max(F.struct("received_at", "value"))
-    return valid_observations(observations.where(usable)).groupBy("sid", "date").agg(latest.value.alias("tmax"))
+    return valid_observations(observations.where(usable)).groupBy("sid", "date").agg(latest.value.alias("value"))
+
+
+def daily_highs(observations: DataFrame) -> DataFrame:
+    """One high per station and valid day."""
+    return daily_values(observations, TMAX).withColumnRenamed("value", "tmax")
 
 
 def possible_highs(observations: DataFrame) -> DataFrame:
