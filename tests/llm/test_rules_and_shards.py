@@ -79,3 +79,20 @@ def test_shards_are_even_gapless_and_whole_with_a_hot_text(spark):
         assert set(sizes) == set(range(7)) and max(sizes.values()) - min(sizes.values()) <= 400
         assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert sharding.assign_shards(docs.limit(0), 7).count() == 0
+
+
+def test_groups_of_equal_texts_stay_whole(spark):
+    # Groups of 1 to 60 copies, a few of them nearly as large as a shard.
+    made = [(f"{group} " + "word " * (group % 7 * 9), copy) for group in range(300) for copy in range(60 if group % 50 == 3 else group % 4 + 1)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(made)], "doc_id long, text string")
+    for range_bytes in (1 << 30, 2_000):
+        rows = sharding.assign_shards(docs, 9, range_bytes=range_bytes).collect()
+        assert sorted((r["doc_id"], r["text"]) for r in rows) == [(i, text) for i, (text, _) in enumerate(made)]
+        shards, sizes, slots = {}, Counter(), {}
+        for r in rows:
+            shards.setdefault(r["text"], set()).add(r["shard"])
+            sizes[r["shard"]] += r["size"]
+            slots.setdefault(r["shard"], []).append(r["slot"])
+        assert all(len(own) == 1 for own in shards.values())
+        assert max(sizes.values()) - min(sizes.values()) <= 700 and len(sizes) == 9
+        assert all(sorted(own) == list(range(len(own))) for own in slots.values())
