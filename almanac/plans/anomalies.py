@@ -106,8 +106,8 @@ def _cell(degrees: Column) -> Column:
     return F.floor(degrees / CELL_DEGREES) * CELL_DEGREES
 
 
-def gridded_temperature_anomalies(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
-    """Worldwide mean departure per month, over grid cells weighted by area.
+def cell_departures(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
+    """Mean departure of the stations of each grid cell per month.
 
     ``stations`` has one row per sid. Stations without a location on the globe
     are left out. The northernmost cells include the pole.
@@ -120,11 +120,15 @@ def gridded_temperature_anomalies(anomalies: DataFrame, stations: DataFrame) ->
     per_station = anomalies.groupBy("sid", F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.avg("anomaly").alias("departure")
     )
-    cells = per_station.join(placed, "sid").groupBy("year", "month", "_south", "_west").agg(
+    return per_station.join(placed, "sid").groupBy("year", "month", "_south", "_west").agg(
         F.avg("departure").alias("departure"), F.count(F.lit(1)).alias("_stations")
     )
+
+
+def gridded_temperature_anomalies(anomalies: DataFrame, stations: DataFrame) -> DataFrame:
+    """Worldwide mean departure per month, over grid cells weighted by area."""
     weight = F.cos(F.radians(F.col("_south") + CELL_DEGREES / 2))
-    return cells.groupBy("year", "month").agg(
+    return cell_departures(anomalies, stations).groupBy("year", "month").agg(
         (F.sum(F.col("departure") * weight) / F.sum(weight)).alias("anomaly"),
         F.count(F.lit(1)).alias("cells"),
         F.sum("_stations").alias("stations"),

@@ -13,6 +13,8 @@ Folder layout under ``out``: ``table`` (main output), ``quarantine`` or
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -204,6 +206,55 @@ def on_time_daily_counts_stream_result(spark: SparkSession, out: str) -> DataFra
     return stations.groupBy("date", "element").agg(F.sum("rows").alias("rows"), F.count("sid").alias("stations"))
 
 
+# Silent stations ----------------------------------------------------------------------
+
+SILENT_DAYS = 14
+
+
+def merged_runs(rows: DataFrame, silence: int = SILENT_DAYS) -> DataFrame:
+    """Join a station's runs of reporting days (sid, first_day, last_day) that
+    overlap or lie at most ``silence`` days apart. The result is the same in
+    whatever order and however often runs are joined."""
+    in_order = Window.partitionBy("sid").orderBy("first_day", "last_day")
+    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.date_diff("first_day", reached) > silence, F.lit(False))
+    run = F.count_if("_apart").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = rows.withColumn("_apart", apart).withColumn("_run", run)
+    return numbered.groupBy("sid", "_run").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")).drop("_run")
+
+
+def station_outages_stream(
+    feed: DataFrame, out: str, checkpoint: str, silence: int = SILENT_DAYS, lag_days: int = ON_TIME_LAG_DAYS
+) -> list[StreamingQuery]:
+    """Keep the runs of days on which each station reported, without a pause of
+    more than ``silence`` days. Rows that arrive before their day or after the
+    lag limit don't count."""
+    rows = _good_days(feed)
+    arrived = F.col("received_at") >= F.col("date").cast("timestamp_ntz")
+    merge = partial(merged_runs, silence=silence)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        days = batch.select("sid", "date").distinct()
+        return merge(days.select("sid", F.col("date").alias("first_day"), F.col("date").alias("last_day")))
+
+    counted = rows.where(arrived & on_time(F.col("date"), F.col("received_at"), lag_days))
+    return [start_partials(counted, reduce, merge, _sub(out, "runs"), _sub(checkpoint, "runs"))]
+
+
+def station_outages_stream_result(spark: SparkSession, out: str, silence: int = SILENT_DAYS) -> DataFrame:
+    """One row per outage, the pause between two runs. One that still lasts, as
+    seen from the latest day of all stations, has no ``next_day`` yet."""
+    runs = read_partials(spark, _sub(out, "runs"), partial(merged_runs, silence=silence))
+    latest = runs.select(F.max("last_day")).scalar()
+    pauses = runs.select("sid", "last_day", F.lead("first_day").over(Window.partitionBy("sid").orderBy("first_day")).alias("next_day"))
+    known = pauses.withColumn("_latest", latest)
+    ended = F.date_diff("next_day", "last_day") - 1
+    lasting = F.date_diff("_latest", "last_day")
+    return known.where(F.col("next_day").isNotNull() | (lasting > silence)).select(
+        "sid", "last_day", "next_day", F.coalesce(ended, lasting).cast("long").alias("silent_days")
+    )
+
+
 # Weather summary ------------------------------------------------------------------
 
 SUMMARY_MEASURES = ["tmax", "tmin", "tave"]
@@ -332,6 +383,8 @@ __all__ = [
     "series_value_stream_latest_result",
     "station_mean_temperature_stream",
     "station_mean_temperature_stream_result",
+    "station_outages_stream",
+    "station_outages_stream_result",
     "weather_summary_stream",
     "weather_summary_stream_result",
 ]
@@ -349,3 +402,14 @@ FROM (
 WHERE received_at < CAST(date + {1 + ON_TIME_LAG_DAYS} AS TIMESTAMP)
 GROUP BY date, element
 """
+
+# The same for outages.
+STATION_OUTAGES_DUCKDB_SQL = f"""WITH days AS (
+  SELECT DISTINCT sid, date FROM (
+    SELECT sid, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS date, received_at FROM observations
+    WHERE regexp_full_match(obs_date, '[0-9]{{8}}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL)
+  WHERE received_at >= CAST(date AS TIMESTAMP) AND received_at < CAST(date + {1 + ON_TIME_LAG_DAYS} AS TIMESTAMP)),
+pauses AS (SELECT sid, date AS last_day, lead(date) OVER (PARTITION BY sid ORDER BY date) AS next_day,
+                  (SELECT max(date) FROM days) AS latest FROM days)
+SELECT sid, last_day, next_day, CAST(coalesce(next_day - last_day - 1, latest - last_day) AS BIGINT) AS silent_days
+FROM pauses WHERE coalesce(next_day, latest) - last_day > {SILENT_DAYS}"""
