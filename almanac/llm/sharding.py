@@ -119,7 +119,6 @@ def assign_shards(
     Rows that repeat both key and text always share a shard. An empty table
     stays empty, and columns that have the new names are replaced.
     """
-    spark = docs.sparkSession
     size = (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long")
     order = text_then_id(text, key)
     # Counted several times, so the two numbers of each document are kept.
@@ -128,7 +127,7 @@ def assign_shards(
     allowed = max(1.0, tolerance * share)
     shard_of, groups, room = _whole_groups(keyed, shards, share, allowed)
 
-    placed = F.broadcast(spark.createDataFrame([(t,) for t in shard_of], "_text long"))
+    placed = F.broadcast(docs.sparkSession.range(1).select(F.explode(_literal(list(shard_of))).alias("_text")))
     others = keyed.join(placed, F.shiftright("_key", COPY_BITS) == F.col("_text"), "left_anti")
     bounds = list(accumulate(room))
     ranges = _divide(others, _count(others, [_Range(0, KEY_BITS, 0, 0)], KEY_BITS - ROUND_BITS), bounds, range_bytes, allowed)
