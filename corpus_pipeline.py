@@ -18,19 +18,24 @@ from almanac.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the classifier takes for good ones. It learns from the
+    labelled documents; those without a label are judged like all others."""
     model = quality_classifier.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return quality_classifier.drop_low_quality(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, that with the smallest id, of each group of near duplicates."""
     return simhash_dedup.drop_near_duplicates(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item, nor a slightly changed one."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data in their texts replaced by its kind."""
     return personal_data.redact(docs, personal_data.fit_spans(docs))
 
 
