@@ -6,11 +6,11 @@ import datetime
 import pytest
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 
-from almanac.plans import anomalies, county_names, labor_measures, neighbours
+from almanac.plans import anomalies, county_names, county_weather, labor_measures, neighbours
 
 JOBS = [
     (module, name[: -len("_job")])
-    for module in (anomalies, county_names, labor_measures, neighbours)
+    for module in (anomalies, county_names, county_weather, labor_measures, neighbours)
     for name in sorted(dir(module))
     if name.endswith("_job")
 ]
