@@ -54,22 +54,6 @@ def split_plan(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task
     return hot.select(*key, splits.alias("_splits"))
 
 
-def pair_arriving_rows(highs: DataFrame, lows: DataFrame, key: list[str], identity: list[str], salts: int = 4) -> DataFrame:
-    """Every high with every low of the same key, as a plain equi-join.
-
-    For streams, where per-key counts are not known in advance; the join
-    state keeps both sides until their partners arrive. The highs of a key are
-    spread over ``salts`` by their columns ``identity``, and its lows are
-    copied to each, so that many tasks share a repeated key. A high has the
-    same salt whenever it is read, also after a failure.
-    """
-    salt = F.pmod(F.xxhash64(*identity), F.lit(salts)).cast("int")
-    hi = highs.select(*key, F.col("value").alias("tmax"), salt.alias("_salt"))
-    lo = lows.select(*key, F.col("value").alias("tmin"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-    pairs = hi.join(lo, [*key, "_salt"])
-    return pairs.select(*key, "tmax", "tmin", midrange_fahrenheit(F.col("tmax"), F.col("tmin")).alias("tave_f"))
-
-
 def pair_rows(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Every high with every low of the same key: key, tmax, tmin, tave_f.
 
@@ -92,6 +76,19 @@ def pair_rows(highs: DataFrame, lows: DataFrame, key: list[str], pairs_per_task:
     return pairs.select(*key, "tmax", "tmin", midrange_fahrenheit(F.col("tmax"), F.col("tmin")).alias("tave_f"))
 
 
+def pair_arriving_rows(arrived: DataFrame, earlier: DataFrame, key: list[str]) -> DataFrame:
+    """The pairs that newly arrived readings complete: their highs with every
+    low of the same key, and the earlier highs with their lows.
+
+    Both tables have ``key``, ``element`` and ``value``. Over a feed that
+    arrives in parts, each pair comes up once, with the later of its rows.
+    """
+    high, low = F.col("element") == TMAX, F.col("element") == TMIN
+    known = arrived.unionByName(earlier)
+    completed = pair_rows(arrived.where(high), known.where(low), key)
+    return completed.unionByName(pair_rows(earlier.where(high), arrived.where(low), key))
+
+
 def paired_days(readings: DataFrame, key: list[str], weight: str | None = None, spread: bool = False) -> DataFrame:
     """One row per key having both a TMAX and a TMIN reading.
 

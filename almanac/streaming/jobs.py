@@ -13,7 +13,8 @@ Folder layout under ``out``: ``table`` (main output), ``quarantine`` or
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from almanac.sources.labor import classify_series_value_lines
 from almanac.sources.observations import OBSERVATION_COLUMNS, RAW_COLUMNS, TMAX, TMIN, with_day
 from almanac.sources.tables import LINE_SCHEMA, OBSERVATION_SCHEMA
 from almanac.sources.weather_files import REJECTED, STATUS_OK, classify_weather_lines
-from almanac.streaming.sinks import read_appended, read_partials, start_append, start_partials
+from almanac.streaming.sinks import read_appended, read_emitted, read_partials, start_append, start_partials
 
 
 def _file_stream(spark: SparkSession, schema, folder: str, files_per_batch: int | None) -> DataFrame:
@@ -154,19 +155,35 @@ def station_mean_temperature_stream_result(spark: SparkSession, out: str, statio
 # Daily pairs ------------------------------------------------------------------------
 
 
+def _completed_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    # Most rows arrive soon after their day, so few files hold the years of a batch.
+    years = [row[0] for row in arrived.select(F.year("date")).distinct().collect()]
+    spans = [F.col("date").between(F.make_date(F.lit(y), F.lit(1), F.lit(1)), F.make_date(F.lit(y), F.lit(12), F.lit(31))) for y in years]
+    return pair_arriving_rows(arrived, earlier.where(reduce(or_, spans, F.lit(False))), ["sid", "date"])
+
+
 def daily_pairs_stream(feed: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Emit each (TMAX row, TMIN row) pair of a station-day once both have
-    arrived. Both sides stay in the join state, as a partner may arrive
+    arrived. The readings stay in a table of their own, as a partner may arrive
     arbitrarily late."""
-    readings = _good_days(feed)
-    highs = readings.where(F.col("element") == TMAX)
-    lows = readings.where(F.col("element") == TMIN)
-    pairs = pair_arriving_rows(highs, lows, ["sid", "date"], ["value", "received_at", "obs_time"])
-    return [start_append(pairs, _sub(out, "table"), _sub(checkpoint, "table"))]
+    readings = _good_days(feed).where(F.col("element").isin(TMAX, TMIN)).select("sid", "date", "element", "value")
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("date")
+
+    def all_rows(rows: DataFrame) -> DataFrame:
+        return rows
+
+    return [
+        start_partials(
+            readings, in_order, all_rows, _sub(out, "readings"), _sub(checkpoint, "table"),
+            emit=_completed_pairs, emitted=_sub(out, "table"),
+        )
+    ]
 
 
 def daily_pairs_stream_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_appended(spark, _sub(out, "table"), ["sid", "date", "tmax", "tmin", "tave_f"])
+    return read_emitted(spark, _sub(out, "table")).select("sid", "date", "tmax", "tmin", "tave_f")
 
 
 # On-time daily counts ---------------------------------------------------------------

@@ -63,20 +63,29 @@ def start_partials(
     available_now: bool = True,
     name: str | None = None,
     merge_every: int = MERGE_EVERY,
+    emit: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    emitted: str | None = None,
 ) -> StreamingQuery:
     """Write ``reduce`` of the rows of each micro-batch.
 
     ``merge`` brings the results of several batches down to one row per key,
-    with the same columns."""
+    with the same columns. ``emit`` gets the result of a batch and that of all
+    batches before it; what it returns is added to the folder ``emitted``, to
+    be read by ``read_emitted``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{path}/{BATCH}={batch_id}/{ATTEMPT}={time.time_ns()}"
+        attempt = f"{BATCH}={batch_id}/{ATTEMPT}={time.time_ns()}"
+        folder = f"{path}/{attempt}"
         if span := merged_span(batch_id, merge_every):
             start = batch_id - span
             earlier = read_partials(batch.sparkSession, path, merge, start, batch_id)
             earlier.write.parquet(f"{folder}/{START}={start}")
         # Written last: a merged table counts only once this stands beside it.
         reduce(batch).write.parquet(f"{folder}/{START}={batch_id}")
+        if emit:
+            written = batch.sparkSession.read.parquet(f"{folder}/{START}={batch_id}")
+            earlier = read_partials(batch.sparkSession, path, merge, 0, batch_id)
+            emit(written, earlier).write.parquet(f"{emitted}/{attempt}")
 
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(write_batch)
@@ -124,6 +133,13 @@ def read_partials(spark: SparkSession, path: str, merge: Step, start: int = 0, e
     return merge(written.where(counts).drop(BATCH, ATTEMPT, START))
 
 
+def read_emitted(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that the batches of ``start_partials`` have emitted."""
+    written = spark.read.parquet(path)
+    last = dict(sorted(tuple(row) for row in written.select(BATCH, ATTEMPT).distinct().collect()))
+    return written.where(F.col(ATTEMPT).isin(list(last.values()))).drop(BATCH, ATTEMPT)
+
+
 def read_appended(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Committed rows of a folder written by ``start_append``."""
     return spark.read.parquet(path).select(*columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from almanac.operators.extremes import best_row, rows_at_group_max
 from almanac.operators.histogram import unit_histogram
 from almanac.operators.ordering import first_rows_by_weight, sequence_within_groups
-from almanac.operators.pairing import pair_rows
+from almanac.operators.pairing import pair_arriving_rows, pair_rows
 from almanac.operators.substring_join import join_on_contained
 from almanac.sources.stations import parse_station_lines
 from almanac.sources.text_files import read_text_lines
@@ -196,3 +196,16 @@ def test_salt_is_drawn_where_rows_are_read(spark):
     drawn = next(line for line in plan.splitlines() if "rand(17)" in line)
     below = plan.splitlines()[plan.splitlines().index(drawn) + 1 :]
     assert "Join" not in drawn and "Range" in below[0]
+
+
+def test_readings_that_arrive_in_parts_give_each_pair_once(spark):
+    # Made-up readings of two days; the value tells each apart.
+    columns = "day int, element string, value double"
+    rows = [(d, e, float(10 * k + d)) for k in range(6) for d in (1, 2) for e in ("TMAX", "TMIN")]
+    found, earlier = [], []
+    for part in (rows[:3], rows[3:4], rows[4:15], rows[15:]):
+        arrived = spark.createDataFrame(part, columns)
+        found += pair_arriving_rows(arrived, spark.createDataFrame(earlier, columns), ["day"]).collect()
+        earlier += part
+    highs, lows = ([r for r in rows if r[1] == e] for e in ("TMAX", "TMIN"))
+    assert sorted(r[:3] for r in found) == sorted((h[0], h[2], v[2]) for h in highs for v in lows if h[0] == v[0])
