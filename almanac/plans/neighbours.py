@@ -6,13 +6,11 @@ hundred kilometres, so the stations around one tell what its high should be.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almanac.operators.nearby import with_nearby
-from almanac.plans.anomalies import STATION_NORMALS_ANOMALY_DUCKDB_SQL, median, possible_highs, station_normals_anomaly
+from almanac.operators.nearby import daily_median, daily_weighted_mean, with_nearby
+from almanac.plans.anomalies import STATION_NORMALS_ANOMALY_DUCKDB_SQL, possible_highs, station_normals_anomaly
 from almanac.plans.stations import STATION_LATEST_METADATA_DUCKDB_SQL, station_latest_metadata
 from almanac.sources.stations import parse_station_lines
 from almanac.sources.tables import RawTables
@@ -26,8 +24,8 @@ def station_neighbour_check(anomalies: DataFrame, stations: DataFrame, radius_km
 
     ``stations`` has one row per sid, with lat and lon."""
     rows = anomalies.select("sid", "date", "anomaly")
-    near = with_nearby(rows, rows.withColumnRenamed("anomaly", "value"), stations, radius_km)
-    found = near.withColumns({"neighbours": F.size("nearby").cast("long"), "neighbour_anomaly": median(F.col("nearby.value"))})
+    near = with_nearby(rows, rows.withColumnRenamed("anomaly", "value"), stations, radius_km, daily_median)
+    found = near.withColumns({"neighbours": F.col("nearby.neighbours"), "neighbour_anomaly": F.col("nearby.figure")})
     return found.drop("nearby").withColumn("difference", F.col("anomaly") - F.col("neighbour_anomaly"))
 
 
@@ -50,19 +48,10 @@ def station_daily_highs_filled(anomalies: DataFrame, stations: DataFrame, radius
     usual = F.try_divide(F.col("_sum") - F.coalesce("observed", F.lit(0.0)), others)
     asked = calendar.select("sid", "date", "observed", usual.alias("usual"))
 
-    near = with_nearby(asked, anomalies.select("sid", "date", F.col("anomaly").alias("value")), stations, radius_km)
-    # Stations less than a kilometre away count as if they were that far.
-    weighted = F.transform("nearby", lambda r: F.struct((1 / F.greatest(r.km * r.km, F.lit(1.0))).alias("w"), r.value.alias("value")))
-
-    def total(of: Callable[[Column], Column]) -> Column:
-        return F.aggregate("weighted", F.lit(0.0), lambda found, r: found + of(r))
-
-    departure = F.try_divide(total(lambda r: r.w * r.value), total(lambda r: r.w))
-    filled = near.withColumn("weighted", weighted).withColumn("estimate", F.col("usual") + departure)
-    return filled.select(
-        "sid", "date", F.coalesce("observed", "estimate").alias("tmax"), "observed", "estimate",
-        F.size("nearby").cast("long").alias("neighbours"),
-    )
+    values = anomalies.select("sid", "date", F.col("anomaly").alias("value"))
+    near = with_nearby(asked, values, stations, radius_km, daily_weighted_mean)
+    filled = near.withColumn("estimate", F.col("usual") + F.col("nearby.figure"))
+    return filled.select("sid", "date", F.coalesce("observed", "estimate").alias("tmax"), "observed", "estimate", "nearby.neighbours")
 
 
 # Jobs over a data folder ------------------------------------------------------
