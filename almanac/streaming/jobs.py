@@ -63,16 +63,11 @@ def _good_days(feed: DataFrame) -> DataFrame:
 # Ingest into the yearly table --------------------------------------------------
 
 
-#: Tasks that share the rows of one year.
-YEAR_WRITERS = 4
-
-
 def observation_stream_ingest(feed: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
     """Append valid rows to the table partitioned by year; bad days to the
     quarantine with reason bad_date."""
-    # Few tasks write each year, so a batch leaves few files in its folder.
-    part = F.pmod(F.xxhash64("sid", "date"), F.lit(YEAR_WRITERS))
-    rows = _good_days(feed).withColumn("year", F.year("date")).repartition("year", part)
+    # Few tasks write each year, so a batch leaves few files in its folder; large years are split.
+    rows = _good_days(feed).withColumn("year", F.year("date")).hint("rebalance", F.col("year"))
     return [
         start_append(rows, _sub(out, "table"), _sub(checkpoint, "table"), partition_by=["year"]),
         start_append(_bad_days(feed), _sub(out, "quarantine"), _sub(checkpoint, "quarantine")),
