@@ -44,6 +44,8 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 17
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
+#: Rows that one task compares to find repeated ones.
+DISTINCT_ROWS = 1_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -55,7 +57,9 @@ def observation_quality_report(observations: DataFrame, stations: DataFrame) ->
     """Per element text: rows, null values, sentinels, bad days, failed
     quality flags, unlisted stations and exact repeats (all nine columns
     equal, nulls equal)."""
-    distinct_rows = observations.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # Nearly all rows differ, so each task gets a bounded number of them to tell apart.
+    tasks = max(int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions")), observations.count() // DISTINCT_ROWS)
+    distinct_rows = observations.repartition(tasks, *RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     listed = _listed_sids(stations).withColumn("_listed", F.lit(True))
     marked = with_day(distinct_rows.join(listed, "sid", "left"))
     n = F.col("_n")
@@ -117,11 +121,9 @@ def observation_value_history(observations: DataFrame) -> DataFrame:
     are the rows of the key received so far.
     """
     fields = [c for c in LATEST_COLUMNS if c != "received_at"]
-    states = valid_observations(observations).groupBy(*OBSERVATION_KEY, F.col("received_at").alias("known_from")).agg(
-        F.max(F.struct(*fields)).alias("_row"), F.count(F.lit(1)).alias("_rows")
-    )
-    # One reading may have been sent a large share of all rows.
-    history = running_states(states, OBSERVATION_KEY, "known_from", "_rows", "arrivals", "known_to")
+    rows = valid_observations(observations).withColumnRenamed("received_at", "known_from")
+    state = [F.max(F.struct(*fields)).alias("_row"), F.count(F.lit(1)).alias("_rows")]
+    history = running_states(rows, OBSERVATION_KEY, "known_from", "_rows", "arrivals", "known_to", combined=state)
     return history.select(*OBSERVATION_KEY, "known_from", "known_to", "_row.*", "arrivals")
 
 

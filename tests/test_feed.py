@@ -124,3 +124,20 @@ def test_one_reading_sent_most_of_the_time(spark):
     assert (found.groupby("key").n.cumsum() == found.total).all()
     expected = found.groupby("key")["at"].shift(-1)
     assert (expected.fillna(-1) == found.next.fillna(-1)).all()
+
+
+def test_states_of_large_and_small_groups(spark):
+    # Made-up feed: every row comes twice, and one group is too large for a task.
+    rows = spark.range(4000).selectExpr("if(id % 8 = 0, id, 7) AS key", "id AS at").crossJoin(spark.range(2).select())
+    combined = [F.count(F.lit(1)).alias("n")]
+    found = running_states(rows, ["key"], "at", "n", "total", "next", combined=combined, fold_rows=500).toPandas()
+    found = found.sort_values(["key", "at"])
+    assert len(found) == 4000 and (found.n == 2).all()
+    assert (found.groupby("key").n.cumsum() == found.total).all()
+    assert (found.groupby("key")["at"].shift(-1).fillna(-1) == found.next.fillna(-1)).all()
+
+
+def test_repeats_are_counted_with_few_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(fd, "DISTINCT_ROWS", 100)
+    root = data_dir("odd")
+    assert_same_rows(spark_rows(fd.observation_quality_report_job(spark, root)), duck_rows(root, fd.OBSERVATION_QUALITY_REPORT_DUCKDB_SQL))
