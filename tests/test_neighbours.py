@@ -5,7 +5,7 @@ import math
 import random
 import statistics
 
-from almanac.operators.nearby import EARTH_KM, with_nearby
+from almanac.operators.nearby import EARTH_KM, daily_weighted_mean, with_nearby
 from almanac.plans.neighbours import station_daily_highs_filled, station_neighbour_check
 
 DAY = datetime.date(2020, 1, 5)
@@ -77,3 +77,18 @@ def test_withheld_days_are_estimated_well(spark):
     errors = [abs(filled[k].tmax - high[k]) for k in withheld]
     assert all(filled[k].observed is None for k in withheld) and statistics.mean(errors) < 8
     assert all(filled[s, d].tmax == v for s, d, v, _ in rows)
+
+
+def test_figures_of_nearby_readings_equal_those_of_the_listed_ones(spark):
+    places, rng = _places(), random.Random(11)
+    stations = spark.createDataFrame([(s, *map(float, p)) for s, p in places.items()], PLACES)
+    rows = [(s, DAY + datetime.timedelta(d), rng.uniform(-50, 50)) for s in places for d in (0, 1, 300) if rng.random() < 0.7]
+    readings = spark.createDataFrame(rows, "sid string, date date, value double")
+    asked = readings.drop("value")
+    listed = {(r.sid, r.date): r.nearby for r in with_nearby(asked, readings, stations, 800.0).collect()}
+    for r in with_nearby(asked, readings, stations, 800.0, daily_weighted_mean).collect():
+        near = listed[r.sid, r.date]
+        assert r.nearby.neighbours == len(near)
+        weights = [1 / max(n.km**2, 1) for n in near]
+        expected = sum(w * n.value for w, n in zip(weights, near, strict=True)) / sum(weights) if near else None
+        assert r.nearby.figure == expected or abs(r.nearby.figure - expected) < 1e-9
