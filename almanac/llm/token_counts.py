@@ -15,26 +15,29 @@ may hold a space or a sentence mark.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.text_arrays import chunks, texts_of
+from almanac.llm.text_arrays import chunks, range_hashes, texts_of
 
 #: Bytes of texts looked at together, and segments of them.
 SLICE_BYTES = 2 << 20
 SLICE_SEGMENTS = 500_000
-#: About the most memory for remembered segments, and what one takes beside its text and ids.
+#: About the most memory for remembered segments, what one takes beside its text and ids, and its longest text.
 REMEMBERED_BYTES = 48 << 20
-ENTRY_BYTES = 200
+ENTRY_BYTES = 13
 LONGEST_REMEMBERED = 64
 #: Texts encoded together, in bytes.
 ENCODE_BYTES = 1 << 18
 
+_IDS = pa.list_(pa.uint32())
+
 
 def _may_follow_cut() -> np.ndarray:
     """First bytes of characters that are neither white space nor marks which
@@ -73,47 +76,73 @@ def _library_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     return lambda texts: [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _hashes(segments: pa.Array) -> np.ndarray:
+    data, bounds = texts_of(segments)
+    return range_hashes(data, bounds[:-1], bounds[1:])
+
+
 class SegmentEncoder:
-    """Encodes segments and remembers the short ones. A segment's ids are kept
-    as the bytes of little-endian unsigned 32-bit numbers."""
+    """Encodes segments and remembers the short ones. They stay in Arrow arrays,
+    which hold several times as many in the same memory as Python objects do,
+    and are found by their hash."""
 
     def __init__(self, path: str):
         self._encode = _library_encoder(path)
-        # Once half of the room is used up, what was not asked for since then goes.
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._size = 0
-
-    def _batches(self, segments: list[str]) -> Iterator[list[str]]:
-        batch, size = [], 0
-        for segment in segments:
-            batch.append(segment)
-            size += len(segment)
-            if size >= ENCODE_BYTES:
-                yield batch
-                batch, size = [], 0
-        if batch:
-            yield batch
-
-    def ids(self, segments: list[str]) -> list[bytes]:
-        found = [self._known.get(s) or self._older.get(s) for s in segments]
-        missing = [k for k, ids in enumerate(found) if ids is None]
-        at = 0
-        for batch in self._batches([segments[k] for k in missing]):
-            for ids in self._encode(batch):
-                found[missing[at]] = array("I", ids).tobytes()
-                at += 1
-        for segment, ids in zip(segments, found, strict=True):
-            if len(segment) <= LONGEST_REMEMBERED and segment not in self._known:
-                self._known[segment] = ids
-                self._size += ENTRY_BYTES + len(segment) + len(ids)
-                if self._size > REMEMBERED_BYTES // 2:
-                    self._known, self._older, self._size = {}, self._known, 0
+        # The empty segment is always there, so that no lookup meets an empty table.
+        self._segments, self._ids = pa.array([""]), pa.array([[]], _IDS)
+        self._hashes, self._entries = _hashes(self._segments), np.zeros(1, dtype=np.int32)
+        self._asked = np.ones(1, dtype=bool)
+
+    def _encoded(self, segments: pa.Array) -> pa.Array:
+        parts = [pa.array([], _IDS)]
+        for batch in chunks(segments, ENCODE_BYTES):
+            ids = self._encode(batch.to_pylist())
+            ends = np.cumsum([0, *map(len, ids)])
+            flat = np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=ends[-1])
+            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)))
+        return pa.concat_arrays(parts)
+
+    def _short_ids(self, segments: pa.Array) -> pa.Array:
+        hashes = _hashes(segments)
+        at = np.searchsorted(self._hashes, hashes)
+        entry = self._entries[np.minimum(at, len(self._entries) - 1)]
+        known = pc.equal(self._segments.take(pa.array(entry)), segments).to_numpy(zero_copy_only=False)
+        self._asked[entry[known]] = True
+
+        new = np.flatnonzero(~known)
+        new = new[np.argsort(hashes[new])]
+        entry[new] = len(self._segments) + np.arange(len(new))
+        added = segments.take(pa.array(new))
+        self._segments = pa.concat_arrays([self._segments, added])
+        self._ids = pa.concat_arrays([self._ids, self._encoded(added)])
+        self._hashes = np.insert(self._hashes, at[new], hashes[new])
+        self._entries = np.insert(self._entries, at[new], entry[new])
+        self._asked = np.concatenate([self._asked, np.zeros(len(new), dtype=bool)])
+        found = self._ids.take(pa.array(entry))
+        if self._segments.nbytes + self._ids.nbytes + len(self._entries) * ENTRY_BYTES > REMEMBERED_BYTES:
+            self._forget()
         return found
 
-    def slices(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+    def _forget(self) -> None:
+        """Keep what was asked for again since the last time, half of all at most."""
+        asked = np.flatnonzero(self._asked[1:]) + 1
+        kept = np.concatenate([[0], asked[max(0, len(asked) - len(self._asked) // 2) :]])
+        place = np.full(len(self._asked), -1, dtype=np.int32)
+        place[kept] = np.arange(len(kept))
+        entries = place[self._entries]
+        self._hashes, self._entries = self._hashes[entries >= 0], entries[entries >= 0]
+        self._segments, self._ids = self._segments.take(pa.array(kept)), self._ids.take(pa.array(kept))
+        self._asked = np.zeros(len(kept), dtype=bool)
+
+    def ids(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment, as lists. The segments must differ."""
+        short = pc.less_equal(pc.binary_length(segments), LONGEST_REMEMBERED)
+        found = [self._short_ids(segments.filter(short)), self._encoded(segments.filter(pc.invert(short)))]
+        return pa.concat_arrays(found).take(pa.array(np.argsort(np.argsort(~short.to_numpy(zero_copy_only=False), kind="stable"))))
+
+    def slices(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For slices of the segments of ``texts``: the text and the entry of
-        each segment, and the number of ids and the ids of each entry."""
+        each segment, the number of ids of each entry, and all their ids."""
         data, bounds = texts_of(texts)
         cuts = segment_cuts(data, bounds)
         text = np.searchsorted(bounds, cuts[:-1], side="right") - 1
@@ -121,9 +150,9 @@ class SegmentEncoder:
         segments = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
         for start in range(0, len(segments), SLICE_SEGMENTS):
             part = segments.slice(start, SLICE_SEGMENTS).dictionary_encode()
-            ids = self.ids(part.dictionary.to_pylist())
-            sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-            yield text[start : start + SLICE_SEGMENTS], part.indices.to_numpy(), sizes, ids
+            ids = self.ids(part.dictionary)
+            sizes = pc.list_value_length(ids).to_numpy().astype(np.int64)
+            yield text[start : start + SLICE_SEGMENTS], part.indices.to_numpy(), sizes, pc.list_flatten(ids).to_numpy()
 
 
 _ENCODERS: dict[str, SegmentEncoder] = {}
@@ -148,9 +177,8 @@ def text_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and each text's number of ids."""
     counts = np.zeros(len(texts), dtype=np.int64)
     parts = [np.zeros(0, dtype="<u4")]
-    for text, entry, sizes, ids in encoder(path).slices(texts):
+    for text, entry, sizes, pool in encoder(path).slices(texts):
         counts += np.bincount(text, weights=sizes[entry], minlength=len(texts)).astype(np.int64)
-        pool = np.frombuffer(b"".join(ids), dtype="<u4")
         own = sizes[entry]
         # Where each segment's ids start in the pool, less where they go.
         shift = (np.cumsum(sizes) - sizes)[entry] - (np.cumsum(own) - own)

@@ -5,12 +5,14 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from almanac.llm import packing, token_counts
+from almanac.llm.text_arrays import chunks
 
 PIECES = ["ab", "B", " ", " ", "  ", "\n", "#", "é", "\t", "'s", "1", "<|endoftext|>", "́", "中", "😀", "　", ".", ",", "don't "]
 SCHEMA = "doc_id long, text string, piece string"
@@ -47,6 +49,32 @@ def test_counts_equal_the_library(spark, name):
     assert token_counts.count_tokens(docs.limit(0), _path(name)).count() == 0
 
 
+def test_many_different_words_are_encoded_once():
+    encoder = token_counts.SegmentEncoder(_path("word_bpe_49k.json"))
+    asked = []
+    encoder._encode = lambda segments: asked.extend(segments) or [[len(s)] for s in segments]
+    texts = pa.array([" ".join(f"w{k}" for k in range(start, start + 1000)) for start in range(0, 500_000, 1000)])
+    for _ in range(2):
+        for part in chunks(texts, token_counts.SLICE_BYTES):
+            for _, entry, sizes, _ in encoder.slices(part):
+                assert (sizes[entry] == 1).all()
+    assert len(asked) == len(set(asked)) >= 500_000
+
+
+def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_counts, "REMEMBERED_BYTES", 3000)
+    name = _path("word_bpe_49k.json")
+    monkeypatch.setattr(token_counts, "_ENCODERS", {})
+    library, rng = Tokenizer.from_file(name), random.Random(7)
+    for _ in range(30):
+        texts = [" ".join(f"w{rng.randrange(300)}" * rng.choice([1, 1, 1, 30]) for _ in range(rng.randrange(60))) for _ in range(5)]
+        ids, counts = token_counts.text_ids(pa.array(texts), name)
+        expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(e) for e in expected]
+        kept = token_counts.encoder(name)
+        assert len(kept._segments) == len(kept._entries) == len(kept._hashes) < 300
+
+
 def test_packed_pieces_give_back_every_document(spark):
     rows, docs = _docs(spark)
     name = _path("word_bpe_49k.json")
